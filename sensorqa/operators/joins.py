@@ -9,14 +9,13 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Materialises ``df`` once and marks it for broadcast when it has at most ``max_rows`` rows.
+    """Marks ``df`` for broadcast when a count shows at most ``max_rows`` rows.
 
-    The side is checkpointed (to the session's checkpoint folder) so counting
-    it and joining it read the same rows without computing them twice.  A
-    larger side is returned unmarked and Spark plans a shuffle join, with
-    adaptive execution splitting skewed partitions.
+    Meant for sides derived from small planning tables, which are cheap to
+    count and to compute again for the broadcast.  A larger side is returned
+    unmarked and Spark plans a shuffle join, with adaptive execution
+    splitting skewed partitions.
     """
-    materialised = df.checkpoint(eager=True)
-    if materialised.count() <= max_rows:
-        return F.broadcast(materialised)
-    return materialised
+    if df.count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -9,11 +9,11 @@ The textbook form windows over ``partitionBy(key)``, which puts every row of a
 key into one task.  A key can hold a large share of all rows, so busy keys are
 split into time segments first:
 
-1. A small pre-pass counts rows per key and day.  Keys over ``target_rows``
-   get a segment width so that a segment holds about ``target_rows`` rows;
-   all other keys form a single segment.  The width table has at most
-   ``total_rows / target_rows`` rows and is broadcast only below a checked
-   row count.
+1. A small pre-pass counts rows per key.  Keys over ``target_rows`` get a
+   segment width (from their rows per reporting day) so that a segment
+   holds about ``target_rows`` rows; all other keys form a single segment.
+   The busy-key table has at most ``total_rows / target_rows`` rows and is
+   broadcast only below a counted row limit.
 2. Rows are windowed per ``(key, segment)``: local start markers, local run
    ids and local run lengths.  This is the only shuffle of the full data.
 3. Per segment, a summary (first and last value, start count, first and last
@@ -107,12 +107,20 @@ def busy_key_widths(df: DataFrame, key: str, time: str, target_rows: int) -> Dat
 
 def assign_segments(df: DataFrame, key: str, time: str, target_rows: int | None = None,
                     max_broadcast_keys: int = DEFAULT_MAX_BROADCAST_KEYS) -> tuple[DataFrame, bool]:
-    """Adds the segment column; returns the frame and whether any key was split."""
+    """Adds the segment column; returns the frame and whether any key was split.
+
+    The common case (no key over ``target_rows``) costs one aggregation of the
+    key column.  Only when busy keys exist are their per-day counts computed,
+    restricted to those keys.
+    """
     target = int(target_rows or DEFAULT_SEGMENT_ROWS)
-    widths = busy_key_widths(df, key, time, target).checkpoint(eager=True)
-    n_busy = widths.count()
+    busy = df.groupBy(F.col(key).alias("_seg_key")).count().where(F.col("count") > F.lit(target)).select("_seg_key")
+    n_busy = busy.count()
     if n_busy == 0:
         return df.withColumn(_SEG, F.lit(0).cast("long")), False
+    busy_side = F.broadcast(busy) if n_busy <= max_broadcast_keys else busy
+    busy_rows = df.join(busy_side, df[key].eqNullSafe(busy_side["_seg_key"]), "left_semi")
+    widths = busy_key_widths(busy_rows, key, time, target)
     side = F.broadcast(widths) if n_busy <= max_broadcast_keys else widths
     joined = df.join(side, df[key].eqNullSafe(side["_seg_key"]), "left")
     seg = F.when(F.col("_seg_width").isNull(), F.lit(0).cast("long")).otherwise(

@@ -210,3 +210,50 @@ def fault_injection_check(spark: SparkSession, folder: str) -> DataFrame:
 def anomaly_series(spark: SparkSession, folder: str) -> DataFrame:
     """Chart-ready series of the configured panels."""
     return charts.anomaly_series(_telemetry(spark, folder), tables.read_table(spark, folder, tables.CHART_PANELS))
+
+
+# Jobs that write: each uses fresh scratch locations under the checkpoint folder.
+
+def csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Exports the staging table to CSV and reads it back through the strict upload path."""
+    from sensorqa.sources import export
+    from sensorqa.workspace import scratch_path
+
+    path = scratch_path(spark, "csv-roundtrip")
+    export.write_readings_csv(_telemetry(spark, folder), path)
+    return export.read_readings_csv(spark, path)
+
+
+def clustered_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores the readings bucketed by probe and sorted by probe and time; returns the table."""
+    from sensorqa.plans import publish
+    from sensorqa.workspace import scratch_database
+
+    table = f"{scratch_database(spark)}.staging_clustered"
+    return publish.write_clustered(_telemetry(spark, folder), table)
+
+
+def publish_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Publishes the clean view under its fixed name and reads it through that name."""
+    from sensorqa.plans import publish
+
+    return publish.publish_view(spark, _telemetry(spark, folder))
+
+
+def csv_export_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes both quality summaries as CSV; returns the per-probe one read back."""
+    from sensorqa.plans import publish
+    from sensorqa.workspace import scratch_path
+
+    out = scratch_path(spark, "reports")
+    _, probe_path = publish.export_reports(clean.clean_view(_telemetry(spark, folder)), out)
+    return publish.read_probe_summary(spark, probe_path)
+
+
+def clean_table_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Materialises the clean layer keyed by ingestion id; returns the table read back."""
+    from sensorqa.plans import publish
+    from sensorqa.workspace import scratch_database
+
+    table = f"{scratch_database(spark)}.clean_readings"
+    return publish.write_clean_table(_telemetry(spark, folder), table)
