@@ -122,6 +122,7 @@ def settle_open_intents(spark: SparkSession, table: str, log_path: str) -> None:
     side = broadcast_if_small(open_intents)
     if side.count() == 0:
         return
+    spark.catalog.refreshTable(table)
     ids = spark.table(table).select("ingestion_id")
     found = ids.join(side, (ids["ingestion_id"] >= side["first_id"]) & (ids["ingestion_id"] <= side["last_id"])) \
         .groupBy("run_id", "file_name").agg(F.count(F.lit(1)).alias("_found"))
@@ -191,6 +192,7 @@ def load_lines(spark: SparkSession, table: str, lines: DataFrame, log_path: str
                 F.lit(run_id).alias("run_id"), "file_name", F.lit(None).alias("first_id"),
                 F.lit(None).alias("last_id"), F.col("data_lines").alias("rows"),
                 F.lit("committed").alias("status")), log_path)
+    spark.catalog.refreshTable(table)
     return files
 
 
