@@ -79,7 +79,7 @@ def plan_load(lines: DataFrame) -> LoadPlan:
         F.coalesce(F.col("bad_lines") == 0, F.lit(True)).alias("accepted"),
         F.when(F.col("bad_lines").isNull(), F.col("data_lines")).otherwise(F.lit(0)).cast("long").alias("appended_rows"),
         F.col("first_bad_line").cast("long"),
-    )
+    ).checkpoint(eager=True)
     accepted = files.where(F.col("accepted")).select(F.col("file_name").alias("_af"))
     rows = conform.conform_types(typed)
     side = broadcast_if_small(accepted)
@@ -91,10 +91,11 @@ def number_rows(accepted_rows: DataFrame, files: DataFrame, after_id: int) -> Da
     """Ingestion ids ``after_id + n`` for the n-th accepted row (from 1) in file-name, line order.
 
     Data lines of an accepted file are lines 2..N, so a row's rank in its file
-    is ``line_no - 1``; files get their offsets from a parallel prefix sum.
+    is ``line_no - 1``; files get their offsets from a parallel prefix sum
+    (or bring them as ``_offset``).
     """
-    offsets = exclusive_prefix_sum(files.select("file_name", "data_lines"), ["file_name"], ["data_lines"],
-                                   ["_offset"])
+    offsets = files if "_offset" in files.columns else exclusive_prefix_sum(
+        files.select("file_name", "data_lines"), ["file_name"], ["data_lines"], ["_offset"])
     side = broadcast_if_small(offsets.select(F.col("file_name").alias("_of"), "_offset"))
     joined = accepted_rows.join(side, accepted_rows["file_name"] == side["_of"])
     ident = (F.lit(after_id) + F.col("_offset") + F.col("line_no") - F.lit(1)).cast("long")
@@ -154,7 +155,7 @@ def load_lines(spark: SparkSession, table: str, lines: DataFrame, log_path: str
     if log_path:
         settle_open_intents(spark, table, log_path)
     plan = plan_load(lines)
-    files = plan.files.checkpoint(eager=True)
+    files = plan.files
     if rejects_path:
         refused = files.where(~F.col("accepted")).select(F.col("file_name").alias("_rf"))
         rejects = plan.problems.join(broadcast_if_small(refused), plan.problems["file_name"] == F.col("_rf"),
@@ -174,7 +175,7 @@ def load_lines(spark: SparkSession, table: str, lines: DataFrame, log_path: str
         return files
     after = staging.max_ingestion_id(spark, table)
     run_id = uuid.uuid4().hex
-    numbered = number_rows(plan.accepted_rows, todo.select("file_name", "data_lines"), after)
+    numbered = number_rows(plan.accepted_rows, todo.select("file_name", "data_lines", "_offset"), after)
     for g in range(int(groups) + 1):
         group_files = todo.where(F.col("_group") == g)
         if log_path:

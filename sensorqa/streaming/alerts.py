@@ -51,17 +51,6 @@ def alert_step(min_run: int, lateness_micros: int):
     Python workers by value.
     """
 
-    def _micros(series: pd.Series) -> np.ndarray:
-        values = pd.to_datetime(series, utc=True)
-        return values.dt.tz_convert(None).values.astype("datetime64[us]").astype(np.int64)
-
-    def _hundredths(series: pd.Series) -> np.ndarray:
-        out = np.full(len(series), _NULL_TEMP, dtype=np.int64)
-        for i, v in enumerate(series.tolist()):
-            if v is not None and not (isinstance(v, float) and np.isnan(v)):
-                out[i] = int(Decimal(v).scaleb(2))
-        return out
-
     def _walk_runs(probe, f_ts, f_id, f_temp, last_temp, run_len, run_start, min_run):
         """Runs over final readings in order, continuing the stored run; returns alerts and the new run state."""
         present = f_temp != _NULL_TEMP
@@ -99,9 +88,9 @@ def alert_step(min_run: int, lateness_micros: int):
             max_ts, last_temp, run_len, run_start = None, None, 0, None
             b_ts = b_id = b_temp = np.empty(0, dtype=np.int64)
         pdf = pd.concat(list(batches), ignore_index=True).sort_values("ingestion_id", kind="stable")
-        ts = _micros(pdf["timestamp_utc"])
+        ts = pdf["ts_us"].to_numpy(dtype=np.int64)
         ids = pdf["ingestion_id"].to_numpy(dtype=np.int64)
-        temps = _hundredths(pdf["raw_temp_c"])
+        temps = pdf["temp_c100"].fillna(_NULL_TEMP).to_numpy(dtype=np.int64)
 
         # Late rows: more than the allowed lateness before the largest earlier arrival.
         seen = np.maximum.accumulate(ts)
@@ -134,8 +123,15 @@ def alert_step(min_run: int, lateness_micros: int):
 
 def frozen_alerts(readings: DataFrame, min_run: int = DEFAULT_RULES.min_run,
                   lateness_micros: int = HOUR_MICROS) -> DataFrame:
-    """Streaming alerts: one row when a probe's temperature has repeated ``min_run`` times."""
-    return readings.select("probe_id", "ingestion_id", "timestamp_utc", "raw_temp_c").groupBy("probe_id") \
+    """Streaming alerts: one row when a probe's temperature has repeated ``min_run`` times.
+
+    Times go to Python as epoch microseconds and temperatures as whole
+    hundredths, so the state step works on plain integer arrays.
+    """
+    compact = readings.select(
+        "probe_id", "ingestion_id", F.unix_micros("timestamp_utc").alias("ts_us"),
+        (F.col("raw_temp_c") * F.lit(100)).cast("long").alias("temp_c100"))
+    return compact.groupBy("probe_id") \
         .applyInPandasWithState(alert_step(min_run, lateness_micros), ALERT_SCHEMA, STATE_SCHEMA, "append",
                                 GroupStateTimeout.NoTimeout)
 

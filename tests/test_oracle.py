@@ -44,6 +44,7 @@ CASES = {
     "inject_dropout": faults.INJECT_DROPOUT_SQL,
     "inject_spikes": faults.INJECT_SPIKES_SQL,
     "inject_flatline": faults.INJECT_FLATLINE_SQL,
+    "fault_injection_check": faults.FAULT_INJECTION_CHECK_SQL,
     "anomaly_series": charts.ANOMALY_SERIES_SQL,
     "csv_roundtrip": export.READINGS_ROUNDTRIP_SQL,
     "clustered_layout": publish.CLUSTERED_LAYOUT_SQL,
@@ -56,7 +57,7 @@ CASES = {
 # nulls, repeated rows and repeated keys.
 ODD_CASES = ["clean_view", "run_ids", "attach_run_length", "frozen_run_episodes", "frozen_threshold_sweep",
              "dropout_episodes", "probe_drilldown", "reload_duplicates", "timestamp_ties", "inject_dropout",
-             "inject_spikes", "anomaly_series"]
+             "inject_spikes", "anomaly_series", "fault_injection_check"]
 
 
 @pytest.fixture(scope="module")
