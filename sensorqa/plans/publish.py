@@ -58,23 +58,42 @@ def merge_clean_table(spark: SparkSession, clean_table: str, staging_table: str,
                       buckets: int = 16) -> DataFrame:
     """Appends a batch of new readings to staging and brings the clean table up to date.
 
-    Flags of a probe's old rows change only when its runs change, so only
-    probes in the batch are recomputed (over their whole history, which the
-    segmented run operator spreads across tasks).  Their buckets are
-    rewritten with dynamic partition overwrite; every other bucket is left
-    untouched on disk.
+    Flags change only where runs change.  For each probe in the batch, with
+    ``t0`` its earliest new reading, every run that ends before the last
+    *break* before ``t0`` (a NULL or a change of temperature) is untouched:
+    new rows come later and the break starts a fresh run id.  So only the
+    probe's rows from that break on, plus the batch, are recomputed; with no
+    break before ``t0`` the probe's whole history is.  The recomputed rows
+    replace their old versions in the probe buckets they touch (dynamic
+    partition overwrite); every other bucket stays untouched on disk.
     """
     staging.append_rows(batch, staging_table)
-    probes = broadcast_if_small(batch.select("probe_id").distinct().checkpoint(eager=True))
-    affected = spark.table(staging_table).join(probes, "probe_id", "left_semi")
-    fresh = clean.clean_readings(affected, keep_ingestion_id=True).withColumn(
+    starts = batch.groupBy("probe_id").agg(F.min("timestamp_utc").alias("_t0")).checkpoint(eager=True)
+    stage = spark.table(staging_table)
+    affected = stage.join(broadcast_if_small(starts), "probe_id")
+    before = affected.where(F.col("timestamp_utc") < F.col("_t0"))
+    last = before.groupBy(F.col("probe_id").alias("_lp")).agg(
+        F.max_by("raw_temp_c", F.struct("timestamp_utc", "ingestion_id")).alias("_last_temp"))
+    brk = before.join(last, before["probe_id"] == last["_lp"]).where(
+        F.col("raw_temp_c").isNull() | F.col("_last_temp").isNull() | (F.col("raw_temp_c") != F.col("_last_temp")))
+    boundary = brk.groupBy(F.col("probe_id").alias("_bp")).agg(F.max("timestamp_utc").alias("_boundary"))
+    bounds = starts.join(boundary, starts["probe_id"] == boundary["_bp"], "left").select(
+        "probe_id", "_t0", "_boundary").checkpoint(eager=True)
+    side = broadcast_if_small(bounds)
+
+    from_boundary = F.col("_boundary").isNull() | (F.col("timestamp_utc") >= F.col("_boundary"))
+    region = stage.join(side, "probe_id").where(from_boundary).select(*stage.columns)
+    fresh = clean.clean_readings(region, keep_ingestion_id=True).withColumn(
         "probe_bucket", F.pmod(F.hash("probe_id"), F.lit(buckets)))
-    touched = fresh.select("probe_bucket").distinct()
     old = spark.table(clean_table)
-    kept = old.join(touched, "probe_bucket", "left_semi").join(probes, "probe_id", "left_anti")
-    new_parts = kept.unionByName(fresh.select(*old.columns)).checkpoint(eager=True)
-    (new_parts.select(*old.columns).write.option("partitionOverwriteMode", "dynamic")
-     .insertInto(clean_table, overwrite=True))
+    touched = broadcast_if_small(bounds.select(F.pmod(F.hash("probe_id"), F.lit(buckets)).alias("probe_bucket"))
+                                 .distinct())
+    old_touched = old.join(touched, "probe_bucket", "left_semi")
+    kept = old_touched.join(side, "probe_id", "left").where(
+        F.col("_t0").isNull() | (F.col("_boundary").isNotNull() & (F.col("timestamp_utc") < F.col("_boundary"))))
+    new_parts = kept.select(*old.columns).unionByName(fresh.select(*old.columns)).checkpoint(eager=True)
+    (new_parts.write.option("partitionOverwriteMode", "dynamic").insertInto(clean_table, overwrite=True))
+    spark.catalog.refreshTable(clean_table)
     return read_clean_table(spark, clean_table)
 
 
