@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from sensorqa.operators.joins import broadcast_if_small
 from sensorqa.schema import MOISTURE_TYPE
 
+# Largest number of charted probes turned into a literal filter on the readings scan.
+MAX_PUSHED_PROBES = 1000
+
 # Reading columns a chart panel may name.
 CHART_CHANNELS = ("battery_v", "raw_moisture_pct", "raw_temp_c")
 
@@ -26,6 +29,11 @@ def anomaly_series(readings: DataFrame, panels: DataFrame) -> DataFrame:
         F.col("lower").cast(MOISTURE_TYPE).alias("lower"), F.col("upper").cast(MOISTURE_TYPE).alias("upper"),
     ).where(F.col("channel").isin(*CHART_CHANNELS))
     side = broadcast_if_small(wanted)
+    probes = wanted.select("_pp").distinct()
+    if probes.count() <= MAX_PUSHED_PROBES:
+        # A handful of charted probes: filter the scan by them so Parquet skips other row groups.
+        ids = [r["_pp"] for r in probes.collect()]
+        readings = readings.where(F.col("probe_id").isin(ids))
     joined = readings.join(side, readings["probe_id"] == side["_pp"], "inner")
     value = F.lit(None).cast(MOISTURE_TYPE)
     for ch in CHART_CHANNELS:

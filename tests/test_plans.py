@@ -45,3 +45,9 @@ def test_busy_probe_is_split_without_extra_full_shuffle(spark, sf_mid):
     plan = _plan(labels.rows)
     assert "Python" not in plan
     assert os.environ["TEST_DATA_DIR"]
+
+
+def test_chart_series_filters_the_scan_by_panel_probes(spark, sf_mid):
+    plan = _plan(q.anomaly_series(spark, sf_mid))
+    pushed = [line for line in plan.splitlines() if "PushedFilters" in line][0]
+    assert "In(probe_id" in pushed
