@@ -313,3 +313,40 @@ FROM telemetry
 GROUP BY probe_id, timestamp_utc
 HAVING COUNT(DISTINCT (raw_moisture_pct, raw_temp_c, battery_v)) >= 2
 """
+
+
+def reading_gaps(raw: DataFrame, max_gap_seconds: int = 3600, target_rows: int | None = None) -> DataFrame:
+    """Stretches where a probe's readings never arrived: consecutive readings further apart than the limit.
+
+    A battery dropout still delivers rows; a gap is the absence of rows, which
+    no flag on a row can show.  One row per gap: probe, the readings on both
+    sides, and the gap's length in seconds.  Uses the skew-safe previous-row
+    operator, so a busy probe is not one task.
+    """
+    from sensorqa.functions.timecols import epoch_micros
+    from sensorqa.operators.sequences import with_previous
+
+    rows = raw.select("probe_id", "timestamp_utc", "ingestion_id")
+    prev = with_previous(rows, ["timestamp_utc"], target_rows=target_rows)
+    gap = ((epoch_micros(prev, "timestamp_utc") - F.unix_micros(F.col("prev_timestamp_utc"))) / F.lit(1_000_000))
+    return (
+        prev.where(F.col("prev_timestamp_utc").isNotNull())
+        .select("probe_id", F.col("prev_timestamp_utc").alias("gap_start"), F.col("timestamp_utc").alias("gap_end"),
+                gap.cast("double").alias("gap_seconds"))
+        .where(F.col("gap_seconds") > F.lit(max_gap_seconds))
+        .orderBy("probe_id", "gap_start")
+    )
+
+
+READING_GAPS_SQL = """
+WITH ordered AS (
+    SELECT probe_id, timestamp_utc,
+           LAG(timestamp_utc) OVER (PARTITION BY probe_id ORDER BY timestamp_utc, ingestion_id) AS prev_ts
+    FROM telemetry
+)
+SELECT probe_id, prev_ts AS gap_start, timestamp_utc AS gap_end,
+       CAST(epoch_us(timestamp_utc) - epoch_us(prev_ts) AS DOUBLE) / 1000000 AS gap_seconds
+FROM ordered
+WHERE prev_ts IS NOT NULL AND epoch_us(timestamp_utc) - epoch_us(prev_ts) > CAST(3600 AS BIGINT) * 1000000
+ORDER BY probe_id, gap_start
+"""

@@ -294,3 +294,30 @@ def label_runs(df: DataFrame, spec: RunSpec, target_rows: int | None = None,
     edge_final = edge_runs.select(*_final_run_cols(spec, F.col("_gid")))
     runs = interior_runs.unionByName(edge_final)
     return RunLabels(rows=rows, runs=runs, split=True)
+
+
+def with_previous(df: DataFrame, columns: list[str], key: str = "probe_id", time: str = "timestamp_utc",
+                  tiebreak: str | None = "ingestion_id", prefix: str = "prev_", target_rows: int | None = None,
+                  max_broadcast_keys: int = DEFAULT_MAX_BROADCAST_KEYS) -> DataFrame:
+    """Adds ``prefix + c``: the value of ``c`` on the key's previous row in time, then tiebreak, order.
+
+    A skew-safe ``lag``: busy keys are cut into segments as in
+    :func:`label_runs`; the first row of a segment takes the previous
+    segment's last row, found from one summary row per segment.
+    """
+    seg_df, split = assign_segments(df, key, time, target_rows, max_broadcast_keys)
+    spec = RunSpec(value=columns[0], key=key, time=time, tiebreak=tiebreak)
+    part = [key, _SEG] if split else [key]
+    w = Window.partitionBy(*part).orderBy(*_order(spec))
+    local = seg_df.withColumn(_RN, F.row_number().over(w))
+    for c in columns:
+        local = local.withColumn(prefix + c, F.lag(c).over(w))
+    if not split:
+        return local.drop(_SEG, _RN)
+    last = local.groupBy(key, _SEG).agg(F.max_by(F.struct(*columns), F.col(_RN)).alias("_last"))
+    w_seg = Window.partitionBy(key).orderBy(F.col(_SEG).asc())
+    carried = last.select(F.col(key).alias("_ck"), F.col(_SEG).alias("_cs"), F.lag("_last").over(w_seg).alias("_carry"))
+    joined = local.join(carried, F.col(key).eqNullSafe(F.col("_ck")) & F.col(_SEG).eqNullSafe(F.col("_cs")), "left")
+    for c in columns:
+        joined = joined.withColumn(prefix + c, F.when(F.col(_RN) == 1, F.col(f"_carry.{c}")).otherwise(F.col(prefix + c)))
+    return joined.drop(_SEG, _RN, "_ck", "_cs", "_carry")

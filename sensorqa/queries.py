@@ -257,3 +257,8 @@ def clean_table_write(spark: SparkSession, folder: str) -> DataFrame:
 
     table = f"{scratch_database(spark)}.clean_readings"
     return publish.write_clean_table(_telemetry(spark, folder), table)
+
+
+def reading_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of more than an hour without any reading, per probe."""
+    return reports.reading_gaps(_telemetry(spark, folder))

@@ -46,6 +46,7 @@ CASES = {
     "inject_flatline": faults.INJECT_FLATLINE_SQL,
     "fault_injection_check": faults.FAULT_INJECTION_CHECK_SQL,
     "anomaly_series": charts.ANOMALY_SERIES_SQL,
+    "reading_gaps": reports.READING_GAPS_SQL,
     "csv_roundtrip": export.READINGS_ROUNDTRIP_SQL,
     "clustered_layout": publish.CLUSTERED_LAYOUT_SQL,
     "publish_view": clean.CLEAN_VIEW_SQL,

@@ -174,3 +174,29 @@ def test_dropout_episodes_match_brute_force(spark):
             if not flagged:
                 run = 0
         assert got == expected
+
+
+def test_previous_row_matches_brute_force_at_any_segmentation(spark):
+    from sensorqa.operators.sequences import with_previous
+
+    rows = _random_rows(13)
+    df = readings(spark, rows)
+    ordered = defaultdict(list)
+    for i, p, m, _, v, _ in rows:
+        ordered[p].append((m, i, v))
+    expected = {}
+    for p, rs in ordered.items():
+        rs.sort()
+        for k, (m, i, v) in enumerate(rs):
+            expected[i] = None if k == 0 else (None if rs[k - 1][2] is None else Decimal(rs[k - 1][2]))
+    for target in (None, 40):
+        got = {r.ingestion_id: r.prev_raw_temp_c
+               for r in with_previous(df, ["raw_temp_c", "timestamp_utc"], target_rows=target).collect()}
+        assert got == expected
+
+
+def test_reading_gaps_lists_missing_stretches(spark):
+    df = temps(spark, [A] * 5, times=[0, 10, 200, 210, 400])
+    gaps = [(r.gap_seconds) for r in reports.reading_gaps(df).collect()]
+    assert gaps == [190 * 60.0, 190 * 60.0]
+    assert reports.reading_gaps(df, target_rows=2).count() == 2
