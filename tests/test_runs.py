@@ -200,3 +200,21 @@ def test_reading_gaps_lists_missing_stretches(spark):
     gaps = [(r.gap_seconds) for r in reports.reading_gaps(df).collect()]
     assert gaps == [190 * 60.0, 190 * 60.0]
     assert reports.reading_gaps(df, target_rows=2).count() == 2
+
+
+def test_split_busy_probes_give_the_same_flags_on_real_data(spark, data_root):
+    import os
+
+    from sensorqa.tables import read_table
+
+    for scale in ("sf0.01", "odd"):
+        df = read_table(spark, os.path.join(data_root, scale), "telemetry")
+        plain = runs.temperature_runs(df)
+        split = runs.temperature_runs(df, target_rows=1500)
+        assert not plain.split and split.split
+        cols = ["ingestion_id", "new_temp_run_flag", "temp_run_id", "temp_run_length"]
+        assert sorted(map(tuple, split.rows.select(*cols).collect())) == \
+            sorted(map(tuple, plain.rows.select(*cols).collect()))
+        run_cols = ["probe_id", "temp_run_id", "temp_run_length", "row_count", "first_value", "first_time", "last_time"]
+        assert sorted(map(tuple, split.runs.select(*run_cols).collect())) == \
+            sorted(map(tuple, plain.runs.select(*run_cols).collect()))
