@@ -19,7 +19,9 @@ split into time segments first:
 3. Per segment, a summary (first and last value, start count, first and last
    local run) is built without a further shuffle.  A window over the
    summaries of a key (one row per segment) gives each segment its id offset
-   and whether its first row continues the previous segment's last run.
+   and whether its first row continues the previous segment's last run.  The
+   summary is materialised (it has one row per segment), so the windowed pass
+   over the data runs once for it and once for the output.
 4. Only a segment's first and last run can cross a segment edge, so only
    those pieces are merged across segments; interior runs are final as they
    are.  The corrections are joined back on ``(key, segment)``.
@@ -120,7 +122,8 @@ def assign_segments(df: DataFrame, key: str, time: str, target_rows: int | None
         return df.withColumn(_SEG, F.lit(0).cast("long")), False
     busy_side = F.broadcast(busy) if n_busy <= max_broadcast_keys else busy
     busy_rows = df.join(busy_side, df[key].eqNullSafe(busy_side["_seg_key"]), "left_semi")
-    widths = busy_key_widths(busy_rows, key, time, target)
+    # Materialised once: at most total_rows / target rows, read by every branch of the plan.
+    widths = busy_key_widths(busy_rows, key, time, target).checkpoint(eager=True)
     side = F.broadcast(widths) if n_busy <= max_broadcast_keys else widths
     joined = df.join(side, df[key].eqNullSafe(side["_seg_key"]), "left")
     seg = F.when(F.col("_seg_width").isNull(), F.lit(0).cast("long")).otherwise(
@@ -245,6 +248,10 @@ def label_runs(df: DataFrame, spec: RunSpec, target_rows: int | None = None,
     seg2 = seg2.withColumn("_shift", (offset - F.col("_cont").cast("long")).cast("long"))
     seg2 = seg2.withColumn("_first_gid", F.col("_first_lrid") + F.col("_shift")).withColumn(
         "_last_gid", F.col("_last_lrid") + F.col("_shift"))
+    # One row per segment.  Materialising it runs the windowed pass over the
+    # data once; the corrections below and their joins then read this small
+    # table instead of recomputing the windows in every branch.
+    seg2 = seg2.checkpoint(eager=True)
 
     # Merge the pieces of runs that cross segment edges: a segment's first and
     # last run (one piece when they are the same run).
@@ -274,6 +281,10 @@ def label_runs(df: DataFrame, spec: RunSpec, target_rows: int | None = None,
         .select(*[F.col(c).alias(f"_s{c}") if c in part else F.col(c) for c in
                   [*part, "_cont", "_shift", "_first_lrid", "_last_lrid", "_first_total", "_last_total"]])
     )
+    seg3 = seg3.checkpoint(eager=True)
+    n_segments = seg3.count()
+    if n_segments <= max_broadcast_keys:
+        seg3 = F.broadcast(seg3)
     on = F.col(spec.key).eqNullSafe(F.col(f"_s{spec.key}")) & (F.col(_SEG).eqNullSafe(F.col(f"_s{_SEG}")))
 
     with_seg = local.join(seg3, on, "inner")
