@@ -328,7 +328,7 @@ def reading_gaps(raw: DataFrame, max_gap_seconds: int = 3600, target_rows: int |
 
     rows = raw.select("probe_id", "timestamp_utc", "ingestion_id")
     prev = with_previous(rows, ["timestamp_utc"], target_rows=target_rows)
-    gap = ((epoch_micros(prev, "timestamp_utc") - F.unix_micros(F.col("prev_timestamp_utc"))) / F.lit(1_000_000))
+    gap = (epoch_micros(prev, "timestamp_utc") - epoch_micros(prev, "prev_timestamp_utc")) / F.lit(1_000_000)
     return (
         prev.where(F.col("prev_timestamp_utc").isNotNull())
         .select("probe_id", F.col("prev_timestamp_utc").alias("gap_start"), F.col("timestamp_utc").alias("gap_end"),

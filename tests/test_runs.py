@@ -218,3 +218,10 @@ def test_split_busy_probes_give_the_same_flags_on_real_data(spark, data_root):
         run_cols = ["probe_id", "temp_run_id", "temp_run_length", "row_count", "first_value", "first_time", "last_time"]
         assert sorted(map(tuple, split.runs.select(*run_cols).collect())) == \
             sorted(map(tuple, plain.runs.select(*run_cols).collect()))
+
+
+def test_reading_gaps_accept_wall_clock_times(spark):
+    from pyspark.sql import functions as F
+
+    df = temps(spark, [A] * 3, times=[0, 10, 200]).withColumn("timestamp_utc", F.col("timestamp_utc").cast("timestamp_ntz"))
+    assert [r.gap_seconds for r in reports.reading_gaps(df).collect()] == [190 * 60.0]
