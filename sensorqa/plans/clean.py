@@ -55,16 +55,52 @@ def clean_view_range_dropout(df: DataFrame, cfg: Rules = DEFAULT_RULES) -> DataF
     return clean_readings(df, ("range", "dropout"), cfg)
 
 
-def clean_view_between(df: DataFrame, start, end, cfg: Rules = DEFAULT_RULES,
-                       target_rows: int | None = None) -> DataFrame:
+def clean_view_between(df: DataFrame, start, end, cfg: Rules = DEFAULT_RULES, target_rows: int | None = None,
+                       column: str = "raw_temp_c") -> DataFrame:
     """Clean rows with ``start <= timestamp_utc < end``, flags judged on the whole history.
 
-    The time filter is applied after the frozen flag on purpose: filtering
-    first would cut runs at the window's edges.
+    Filtering before the frozen rule would cut runs at the window's edges, so
+    each probe's slice is widened to whole runs instead: from its last *break*
+    before ``start`` (the latest reading whose temperature is NULL or differs
+    from that of the last reading before ``start``) to its first break at or
+    after ``end``.  Runs outside that slice cannot reach the window, readings
+    sharing the break's timestamp stay together, so the flags inside the
+    window equal those of the full history while only the slice is shuffled
+    and windowed.  The slice bounds are found by two aggregations over the
+    key, time and temperature columns; their overall range is also applied
+    as a plain time filter that reaches the Parquet scan.
     """
-    full = clean_view(df, cfg, target_rows=target_rows)
-    ts = F.col("timestamp_utc")
-    return full.where((ts >= F.lit(start)) & (ts < F.lit(end)))
+    from sensorqa.operators.joins import broadcast_if_small
+
+    ts, temp = F.col("timestamp_utc"), F.col(column)
+    order = F.struct("timestamp_utc", "ingestion_id")
+    lo_lit, hi_lit = F.lit(start), F.lit(end)
+    edges = df.groupBy("probe_id").agg(
+        F.max_by(temp, F.when(ts < lo_lit, order)).alias("_v_lo"),
+        F.max_by(temp, F.when(ts < hi_lit, order)).alias("_v_hi"),
+    )
+    probe_edges = broadcast_if_small(edges.checkpoint(eager=True))
+    marked = df.select("probe_id", "timestamp_utc", column).join(probe_edges, "probe_id")
+    differs_lo = temp.isNull() | F.col("_v_lo").isNull() | (temp != F.col("_v_lo"))
+    differs_hi = temp.isNull() | F.col("_v_hi").isNull() | (temp != F.col("_v_hi"))
+    bounds = marked.groupBy("probe_id").agg(
+        F.max(F.when((ts < lo_lit) & differs_lo, ts)).alias("_from"),
+        F.min(F.when((ts >= hi_lit) & differs_hi, ts)).alias("_until"),
+    ).checkpoint(eager=True)
+    overall = bounds.agg(F.min("_from").alias("lo"), F.max("_until").alias("hi"),
+                         F.count_if(F.col("_from").isNull()).alias("open_lo"),
+                         F.count_if(F.col("_until").isNull()).alias("open_hi")).first()
+    sliced = df
+    if overall["open_lo"] == 0 and overall["lo"] is not None:
+        sliced = sliced.where(ts >= F.lit(overall["lo"]))
+    if overall["open_hi"] == 0 and overall["hi"] is not None:
+        sliced = sliced.where(ts < F.lit(overall["hi"]))
+    side = broadcast_if_small(bounds)
+    in_slice = ((F.col("_from").isNull() | (ts >= F.col("_from")))
+                & (F.col("_until").isNull() | (ts < F.col("_until"))))
+    region = sliced.join(side, "probe_id").where(in_slice).select(*df.columns)
+    full = clean_view(region, cfg, target_rows=target_rows)
+    return full.where((ts >= lo_lit) & (ts < hi_lit))
 
 
 def range_clean(df: DataFrame, cfg: Rules = DEFAULT_RULES) -> DataFrame:

@@ -59,3 +59,23 @@ def test_empty_table_gives_zeros_overall_and_no_probe_rows(spark):
     view = clean_view(empty)
     assert tuple(reports.qa_overall(view).first()) == (0, 0, 0, 0)
     assert reports.qa_by_probe(view).count() == 0
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.sampled_from([1, 2]), st.integers(min_value=0, max_value=40),
+                               st.sampled_from([None, "12.50", "12.50", "12.50", "13.00"]),
+                               st.just("50.00"), st.just("3.90")), min_size=1, max_size=80),
+       lo=st.integers(min_value=0, max_value=40), width=st.integers(min_value=0, max_value=20))
+def test_time_window_equals_full_view_filtered(spark, rows, lo, width):
+    from pyspark.sql import functions as F
+
+    from builders import START
+    from sensorqa.plans.clean import clean_view_between
+
+    # Minutes are multiplied so that many readings share a timestamp.
+    df = _df(spark, [(p, m * 10, t, mo, v) for p, m, t, mo, v in rows])
+    start, end = START + timedelta(minutes=lo * 10), START + timedelta(minutes=(lo + width) * 10)
+    got = clean_view_between(df, start, end)
+    ts = F.col("timestamp_utc")
+    want = clean_view(df).where((ts >= F.lit(start)) & (ts < F.lit(end)))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
