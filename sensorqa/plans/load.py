@@ -156,8 +156,8 @@ def load_lines(spark: SparkSession, table: str, lines: DataFrame, log_path: str
         settle_open_intents(spark, table, log_path)
     plan = plan_load(lines)
     files = plan.files
-    if rejects_path:
-        refused = files.where(~F.col("accepted")).select(F.col("file_name").alias("_rf"))
+    refused = files.where(~F.col("accepted")).select(F.col("file_name").alias("_rf"))
+    if rejects_path and refused.count() > 0:
         rejects = plan.problems.join(broadcast_if_small(refused), plan.problems["file_name"] == F.col("_rf"),
                                      "left_semi")
         rejects.write.mode("append").parquet(rejects_path)
