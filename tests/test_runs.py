@@ -225,3 +225,16 @@ def test_reading_gaps_accept_wall_clock_times(spark):
 
     df = temps(spark, [A] * 3, times=[0, 10, 200]).withColumn("timestamp_utc", F.col("timestamp_utc").cast("timestamp_ntz"))
     assert [r.gap_seconds for r in reports.reading_gaps(df).collect()] == [190 * 60.0]
+
+
+def test_split_dropout_episodes_and_gaps_match_on_real_data(spark, data_root):
+    import os
+
+    from sensorqa.tables import read_table
+
+    for scale in ("sf0.01", "odd"):
+        df = read_table(spark, os.path.join(data_root, scale), "telemetry")
+        for report in (reports.dropout_episodes, reports.reading_gaps):
+            plain = sorted(map(tuple, report(df).collect()))
+            split = sorted(map(tuple, report(df, target_rows=1500).collect()))
+            assert split == plain and plain
