@@ -36,3 +36,24 @@ def exclusive_prefix_sum(df: DataFrame, order_cols: list[str], value_cols: list[
         out = out.withColumn(o, (F.col(f"_base{i}") + F.col(f"_local{i}")).cast("long"))
     drop = ["_range"] + [f"_local{i}" for i in range(len(value_cols))] + [f"_base{i}" for i in range(len(value_cols))]
     return out.drop(*drop)
+
+
+def assign_ids(df: DataFrame, order_cols: list[str], start: int = 1, out_col: str = "ingestion_id",
+               partitions: int | None = None) -> DataFrame:
+    """Consecutive ids ``start, start + 1, ...`` in ``order_cols`` order, computed in parallel.
+
+    Rows are range-partitioned on the order key (Spark samples the key to
+    balance the ranges), numbered within each range, and offset by the row
+    counts of the earlier ranges, one row per range.  Rows equal in the whole
+    order key are numbered in an arbitrary but fixed order.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order_cols).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+    local = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_range").orderBy(*order_cols)))
+    totals = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per range: a bounded, tiny table.
+    base = totals.select("_range", F.coalesce(
+        F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_base"))
+    out = local.join(F.broadcast(base), "_range")
+    return out.withColumn(out_col, (F.lit(start - 1) + F.col("_base") + F.col("_rn")).cast("long")).drop(
+        "_range", "_rn", "_base")

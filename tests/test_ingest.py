@@ -161,3 +161,14 @@ def test_reset_drops_view_and_recreates_empty_table(spark):
     assert not spark.catalog.tableExists("vw_reset_test")
     assert staging.reset_staging(spark, table, "vw_reset_test").count() == 0
     assert staging.max_ingestion_id(spark, table) == 0
+
+
+def test_assign_ids_numbers_in_order_without_gaps(spark):
+    from pyspark.sql import Window
+
+    from sensorqa.operators.ordinals import assign_ids
+
+    df = spark.range(0, 5000).select((F.col("id") * 7919 % 5003).alias("k"), (F.col("id") % 3).alias("g"))
+    got = assign_ids(df, ["k", "g"], start=101, out_col="n", partitions=7)
+    want = df.withColumn("n", F.row_number().over(Window.orderBy("k", "g")) + F.lit(100))
+    assert sorted(map(tuple, got.select("k", "g", "n").collect())) == sorted(map(tuple, want.collect()))
