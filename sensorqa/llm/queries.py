@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorqa.llm import decontamination, exact_dedup, mixing, simhash, toxicity
+from sensorqa.llm import chat, decontamination, exact_dedup, html_text, lm_scoring, mixing, pii, quality, simhash, toxicity
+from sensorqa.llm.common import materialised
 from sensorqa.tables import read_table
 
 #: Toxic junk and toxic prose come first; the overall verdict is judged with both in view.
@@ -53,3 +54,40 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Group of equal texts of each document; the largest identifier stays."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return exact_dedup.mark_exact_copies(docs, keep="largest").select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of each document; a quarter of the identifiers is held out from training."""
+    stats = quality.text_statistics(F.col("text"))
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 4 == 2
+    docs = materialised(read_table(spark, folder, "documents").select("doc_id", held_out.alias("held_out"), *[
+        c.alias(n) for n, c in stats.items()]), "quality-statistics")
+    labels = read_table(spark, folder, "labels").groupBy("doc_id").agg(F.max("quality").alias("label"))
+    rules = quality.train_rules(docs.where("not held_out").join(labels, "doc_id"), list(stats))
+    return docs.select("doc_id", "held_out", rules.score().alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def target_likeness(spark: SparkSession, folder: str) -> DataFrame:
+    """How much closer each document is to documents labelled as good than to all documents."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    good = (read_table(spark, folder, "labels").groupBy("doc_id").agg(F.min(F.expr("quality = 1 and toxic = 0")).alias("good")))
+    models = lm_scoring.train_models(docs.join(good, "doc_id", "left"), "good")
+    return lm_scoring.score_documents(docs, models).drop("text")
+
+
+def chat_training_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversations rendered for training, without snapshots of longer ones."""
+    return chat.maximal_conversations(read_table(spark, folder, "conversations"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of personal data in each document."""
+    found = pii.mark_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", *[f"n_{k}" for k in pii.KINDS], F.sha2("base_spans", 256).alias("base_sha256"), "spans")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of each web page."""
+    found = html_text.extract_main_text(read_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))

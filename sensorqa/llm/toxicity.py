@@ -22,12 +22,14 @@ from sensorqa.llm.common import packed, unpacked
 from sensorqa.llm.linear import fit_logistic, predict_logistic
 
 #: Words count by their first letters, which covers inflected and compound forms in any language.
-STEM_LETTERS = 5
+STEM_LETTERS = 4
 STEMS = 256
 FOLDS = 3
 #: Labelled rows the models are fitted on; stems are chosen from all labelled rows.
 TRAINING_ROWS = 12_000
 THRESHOLD = 0.5
+#: L2 penalty of every model.
+RIDGE = 0.1
 _WORDS = re.compile(r"[^\W\d_]+")
 
 
@@ -58,10 +60,10 @@ def fit_chain(x: np.ndarray, labels: np.ndarray, folds: int = FOLDS) -> list[np.
     """One model per column of ``labels``, each given the out-of-fold predictions of those before."""
     fold, models = np.arange(len(x)) % folds, []
     for y in labels.T:
-        models.append(fit_logistic(x, y))
+        models.append(fit_logistic(x, y, RIDGE))
         held = np.zeros(len(x))
         for k in range(folds):
-            held[fold == k] = predict_logistic(x[fold == k], fit_logistic(x[fold != k], y[fold != k]))
+            held[fold == k] = predict_logistic(x[fold == k], fit_logistic(x[fold != k], y[fold != k], RIDGE))
         x = np.column_stack([x, held])
     return models
 
@@ -74,7 +76,7 @@ def _count_stems(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             seen.update(stems)
             if label:
                 toxic.update(stems)
-        yield pd.DataFrame({"stem": list(seen), "docs": list(seen.values()), "toxic": [toxic[s] for s in seen]})
+        yield pd.DataFrame({"stem": pd.Series(list(seen), dtype=object), "docs": list(seen.values()), "toxic": [toxic[s] for s in seen]})
 
 
 def train_toxicity(labelled: DataFrame, categories: Sequence[str], text_col: str = "text", stems: int = STEMS,
