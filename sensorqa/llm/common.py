@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorqa.workspace import scratch_path
 
+#: A joined side with at most this many narrow rows is broadcast.
+BROADCAST_ROWS = 1_000_000
+#: Characters that Python code works on at once.
+PORTION_CHARS = 1 << 22
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -42,3 +49,19 @@ def materialised(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(df: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Marks a table of a few numbers per row for broadcast when its counted size allows it.
+
+    The large side of a join is then not shuffled; beyond the limit Spark
+    plans a shuffle join with the same result.
+    """
+    return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
+
+
+def portions(texts: pd.Series) -> Iterator[pd.Series]:
+    """The texts in consecutive parts of bounded size; a single longer text is a part of its own."""
+    part = texts.str.len().fillna(0).astype("int64").cumsum() // PORTION_CHARS
+    for _, own in texts.groupby(part.to_numpy(), sort=False):
+        yield own

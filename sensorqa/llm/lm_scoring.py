@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorqa.llm.common import packed, unpacked
+from sensorqa.llm.common import materialised, packed, portions, unpacked
 
 VOCABULARY = 1 << 15
 BINS = 1 << 21
@@ -30,6 +30,7 @@ BIGRAM_WEIGHT = 0.6
 #: Distinct words a task holds before it passes its counts on.
 HELD_WORDS = 200_000
 ROWS_AT_ONCE = 100_000
+PARTS = 16
 ADDED = ("n_words", "target_loss", "background_loss", "loss_difference")
 
 
@@ -85,6 +86,16 @@ def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield counted()
 
 
+def _least_count(counts: DataFrame, vocabulary: int) -> int:
+    """A power of two that at least ``vocabulary`` words reach, or 1, so that few rarer words need sorting."""
+    found, level = 0, F.floor(F.log2("n")).alias("level")
+    for r in sorted(counts.groupBy(level).agg(F.count("*").alias("words")).collect(), reverse=True):
+        found += r["words"]
+        if found >= vocabulary:
+            return 2 ** r["level"]
+    return 1
+
+
 def train_models(docs: DataFrame, target_col: str, text_col: str = "text", vocabulary: int = VOCABULARY,
                  bins: int = BINS) -> ModelPair:
     """Models of the rows where ``target_col`` is true, and of all rows.
@@ -93,8 +104,9 @@ def train_models(docs: DataFrame, target_col: str, text_col: str = "text", vocab
     Null texts have no words; a null target counts as false.
     """
     rows = docs.select(F.col(text_col).alias("text"), F.coalesce(F.col(target_col), F.lit(False)).alias("target"))
-    counts = rows.select("text").mapInPandas(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    common = [r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(vocabulary).collect()]
+    counts = materialised(
+        rows.select("text").mapInPandas(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")), "lm-words")
+    common = [r["word"] for r in counts.where(F.col("n") >= _least_count(counts, vocabulary)).orderBy(F.desc("n"), "word").limit(vocabulary).collect()]
     models = ModelPair({w: i + 1 for i, w in enumerate(common)}, np.zeros((2, len(common) + 2)), np.zeros((2, bins), np.float32))
     shared = docs.sparkSession.sparkContext.broadcast((models.vocabulary, bins))
 
@@ -102,8 +114,8 @@ def train_models(docs: DataFrame, target_col: str, text_col: str = "text", vocab
         known, size = shared.value
         numbers = ModelPair(known, np.zeros((2, 0)), np.zeros((1, size), np.int8))
         words, pairs = np.zeros((2, len(known) + 2), np.int64), np.zeros((2, size), np.int64)
-        for batch in batches:
-            for i, texts in enumerate((batch["text"], batch["text"][batch["target"]])):
+        for texts, target in ((t, b["target"][t.index]) for b in batches for t in portions(b["text"])):
+            for i, texts in enumerate((texts, texts[target])):
                 ids, lengths = numbers.number(texts)
                 words[i] += np.bincount(ids, minlength=words.shape[1])
                 inside = np.ones(max(len(ids) - 1, 0), bool)
@@ -116,14 +128,16 @@ def train_models(docs: DataFrame, target_col: str, text_col: str = "text", vocab
                 part = at[k:k + ROWS_AT_ONCE]
                 yield pd.DataFrame({"key": key(part), "n": table[0][part], "n_target": table[1][part]})
 
-    totals = (rows.mapInPandas(count_pairs, "key int, n long, n_target long").groupBy("key")
-              .agg(F.sum("n").cast("double").alias("n"), F.sum("n_target").cast("double").alias("n_target")))
-    # One row per bin and word: a fixed size.
-    found = totals.toPandas()
-    key = found["key"].to_numpy()
-    for i, name in enumerate(("n", "n_target")):
-        models.pairs[i][key[key >= 0]] = found[name].to_numpy()[key >= 0]
-        models.words[i][-1 - key[key < 0]] = found[name].to_numpy()[key < 0]
+    totals = materialised(
+        rows.mapInPandas(count_pairs, "key int, n long, n_target long").groupBy("key")
+        .agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")), "lm-counts")
+    # One row per bin and word, a fixed number; fetched in parts to keep the driver's memory low.
+    for part in range(PARTS):
+        found = totals.where(F.pmod("key", F.lit(PARTS)) == part).toPandas()
+        key = found["key"].to_numpy()
+        for i, name in enumerate(("n", "n_target")):
+            models.pairs[i][key[key >= 0]] = found[name].to_numpy()[key >= 0]
+            models.words[i][-1 - key[key < 0]] = found[name].to_numpy()[key < 0]
     size = models.words[:, :-1].sum(axis=1)
     scale = size[1] / size[0] if size[0] else 1.0
     models.words[0] *= scale
@@ -142,7 +156,9 @@ def score_documents(docs: DataFrame, models: ModelPair, text_col: str = "text")
 
     @F.pandas_udf("n_words long, target_loss double, background_loss double, loss_difference double")
     def score(texts: pd.Series) -> pd.DataFrame:
-        n, (background, target) = shared.value.losses(texts)
+        found = [shared.value.losses(t) for t in portions(texts)]
+        n = np.concatenate([np.zeros(0, np.int64), *(n for n, _ in found)])
+        background, target = np.concatenate([np.zeros((2, 0)), *(losses for _, losses in found)], axis=1)
         each = np.maximum(n, 1)
         return pd.DataFrame({"n_words": n, "target_loss": target / each, "background_loss": background / each,
                              "loss_difference": (target - background) / each})

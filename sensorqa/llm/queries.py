@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorqa.llm import chat, decontamination, exact_dedup, html_text, lm_scoring, mixing, pii, quality, simhash, toxicity
-from sensorqa.llm.common import materialised
+from sensorqa.llm.common import broadcast_if_small, materialised
 from sensorqa.tables import read_table
 
 #: Toxic junk and toxic prose come first; the overall verdict is judged with both in view.
@@ -38,7 +38,7 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
     """A model trained on the labelled documents of the folder."""
     labels = read_table(spark, folder, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
-    labelled = read_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id").select(
+    labelled = read_table(spark, folder, "documents").select("doc_id", "text").join(broadcast_if_small(labels), "doc_id").select(
         "text", (F.col("toxic") * (1 - F.col("quality"))).alias("toxic_junk"),
         (F.col("toxic") * F.col("quality")).alias("toxic_prose"), "toxic")
     return toxicity.train_toxicity(labelled, TOXIC_CATEGORIES)
@@ -72,7 +72,7 @@ def target_likeness(spark: SparkSession, folder: str) -> DataFrame:
     """How much closer each document is to documents labelled as good than to all documents."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     good = (read_table(spark, folder, "labels").groupBy("doc_id").agg(F.min(F.expr("quality = 1 and toxic = 0")).alias("good")))
-    models = lm_scoring.train_models(docs.join(good, "doc_id", "left"), "good")
+    models = lm_scoring.train_models(docs.join(broadcast_if_small(good), "doc_id", "left"), "good")
     return lm_scoring.score_documents(docs, models).drop("text")
 
 

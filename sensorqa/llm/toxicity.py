@@ -28,6 +28,7 @@ FOLDS = 3
 #: Labelled rows the models are fitted on; stems are chosen from all labelled rows.
 TRAINING_ROWS = 12_000
 THRESHOLD = 0.5
+SEED = 11
 #: L2 penalty of every model.
 RIDGE = 0.1
 _WORDS = re.compile(r"[^\W\d_]+")
@@ -85,8 +86,8 @@ def train_toxicity(labelled: DataFrame, categories: Sequence[str], text_col: str
 
     Rows without a label in any category are left out.  Stems are ranked by how
     much better they tell the last category apart than chance, counted over all
-    labelled rows.  The models are fitted on ``training_rows`` rows chosen by a
-    hash of the text.  Without labelled rows every probability is one half.
+    labelled rows.  The models are fitted on a seeded sample of about
+    ``training_rows`` rows.  Without labelled rows every probability is one half.
     """
     rows = labelled.select(F.col(text_col).alias("text"), *[F.col(c).cast("int").alias(f"y{i}") for i, c in enumerate(categories)]).na.drop(
         subset=[f"y{i}" for i in range(len(categories))])
@@ -105,7 +106,7 @@ def train_toxicity(labelled: DataFrame, categories: Sequence[str], text_col: str
     def active(texts: pd.Series) -> pd.Series:
         return pd.Series([sorted(model.stems[s] for s in stems_of(t) & model.stems.keys()) for t in texts])
 
-    picked = rows if size <= training_rows else rows.orderBy(F.xxhash64("text"), "text").limit(training_rows)
+    picked = rows if size <= training_rows else rows.sample(training_rows / size, SEED)
     found = picked.select(active("text").alias("on"), *[f"y{i}" for i in range(len(categories))]).collect()
     x = np.zeros((len(found), width), np.float32)
     for row, r in zip(x, found):
