@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sensorqa.functions.rules import is_dropout
 from sensorqa.functions.timecols import DAY_MICROS
 from sensorqa.operators.joins import broadcast_if_small
-from sensorqa.operators.runs import CLEAN_ROWS_CTE, frozen_flag_column, temperature_runs
+from sensorqa.operators.runs import frozen_flag_column, temperature_runs
 from sensorqa.schema import DEFAULT_RULES, Rules
 
 
@@ -112,7 +112,7 @@ def inject_spikes(df: DataFrame, points: DataFrame, column: str = "raw_moisture_
 
 def fault_injection_check(df: DataFrame, dropout_windows: DataFrame, spike_points: DataFrame,
                           flatline_windows: DataFrame, cfg: Rules = DEFAULT_RULES,
-                          target_rows: int | None = None) -> DataFrame:
+                          grid_seconds: float | None = None) -> DataFrame:
     """Plants dropouts, then spikes, then flatlines, runs the rules and scores each fault.
 
     ``affected_rows``: rows this fault won in its own step; ``detected_rows``:
@@ -121,7 +121,7 @@ def fault_injection_check(df: DataFrame, dropout_windows: DataFrame, spike_point
     s1 = inject_dropout(df, dropout_windows, cfg.dropout_voltage, fault_col="_f_dropout")
     s2 = inject_spikes(s1, spike_points, fault_col="_f_spike")
     s3 = inject_flatline(s2, flatline_windows, cfg.flatline_value, fault_col="_f_flatline")
-    rows = temperature_runs(s3, target_rows=target_rows).rows
+    rows = temperature_runs(s3, grid_seconds=grid_seconds).rows
     m = F.col("raw_moisture_pct")
     flagged = rows.select(
         "_f_dropout", "_f_spike", "_f_flatline",
@@ -191,58 +191,3 @@ SELECT t.ingestion_id, t.probe_id, t.timestamp_utc,
        t.raw_temp_c, t.battery_v, h.fault_id
 FROM telemetry t LEFT JOIN hit h USING (ingestion_id)
 """
-
-_PLANTED_CTE = """
-WITH d_hit AS (
-    SELECT t.ingestion_id, MIN(w.fault_id) AS fault_id
-    FROM telemetry t JOIN dropout_windows w
-      ON t.probe_id = w.probe_id AND t.timestamp_utc BETWEEN w.start_utc AND w.end_utc
-    GROUP BY t.ingestion_id
-), d AS (
-    SELECT t.ingestion_id, t.probe_id, t.timestamp_utc,
-           CASE WHEN h.fault_id IS NULL THEN t.raw_moisture_pct END AS raw_moisture_pct,
-           CASE WHEN h.fault_id IS NULL THEN t.raw_temp_c END AS raw_temp_c,
-           CASE WHEN h.fault_id IS NULL THEN t.battery_v ELSE CAST(2.42 AS DECIMAL(4,2)) END AS battery_v,
-           h.fault_id AS f_dropout
-    FROM telemetry t LEFT JOIN d_hit h USING (ingestion_id)
-), s_hit AS (
-    SELECT t.ingestion_id, MIN(p.fault_id) AS fault_id, arg_min(p.value, p.fault_id) AS value
-    FROM d t JOIN spike_points p ON t.probe_id = p.probe_id AND t.timestamp_utc = p.timestamp_utc
-    GROUP BY t.ingestion_id
-), s AS (
-    SELECT d.ingestion_id, d.probe_id, d.timestamp_utc,
-           CASE WHEN h.fault_id IS NULL THEN d.raw_moisture_pct ELSE h.value END AS raw_moisture_pct,
-           d.raw_temp_c, d.battery_v, d.f_dropout, h.fault_id AS f_spike
-    FROM d LEFT JOIN s_hit h USING (ingestion_id)
-), f_hit AS (
-    SELECT t.ingestion_id, MIN(w.fault_id) AS fault_id
-    FROM s t JOIN flatline_windows w
-      ON t.probe_id = w.probe_id AND t.timestamp_utc BETWEEN w.start_utc AND w.end_utc
-    GROUP BY t.ingestion_id
-), planted AS (
-    SELECT s.ingestion_id, s.probe_id, s.timestamp_utc, s.raw_moisture_pct,
-           CASE WHEN h.fault_id IS NULL THEN s.raw_temp_c ELSE CAST(12.50 AS DECIMAL(5,2)) END AS raw_temp_c,
-           s.battery_v, s.f_dropout, s.f_spike, h.fault_id AS f_flatline
-    FROM s LEFT JOIN f_hit h USING (ingestion_id)
-),"""
-
-FAULT_INJECTION_CHECK_SQL = _PLANTED_CTE + CLEAN_ROWS_CTE.replace("WITH marked AS", " marked AS", 1).replace(
-    "    FROM telemetry\n), numbered", "    FROM planted\n), numbered", 1) + """
-, hits AS (
-    SELECT f_dropout AS fault_id, battery_dropout_flag AS detected FROM flagged WHERE f_dropout IS NOT NULL
-    UNION ALL
-    SELECT f_spike, COALESCE(raw_moisture_pct < 0 OR raw_moisture_pct > 100, FALSE) FROM flagged
-    WHERE f_spike IS NOT NULL
-    UNION ALL
-    SELECT f_flatline, frozen_temp_flag FROM flagged WHERE f_flatline IS NOT NULL
-), faults AS (
-    SELECT fault_id, 'dropout' AS kind FROM dropout_windows
-    UNION ALL SELECT fault_id, 'spike' FROM spike_points
-    UNION ALL SELECT fault_id, 'flatline' FROM flatline_windows
-)
-SELECT f.fault_id, f.kind, COUNT(h.fault_id) AS affected_rows,
-       COUNT(h.fault_id) FILTER (WHERE h.detected) AS detected_rows
-FROM faults f LEFT JOIN hits h ON f.fault_id = h.fault_id
-GROUP BY f.fault_id, f.kind
-ORDER BY f.fault_id
-"""

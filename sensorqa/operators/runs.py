@@ -24,33 +24,33 @@ def temperature_run_spec(column: str = "raw_temp_c", key: str = "probe_id", time
 
 def temperature_runs(df: DataFrame, column: str = "raw_temp_c", key: str = "probe_id",
                      time: str = "timestamp_utc", tiebreak: str = "ingestion_id",
-                     target_rows: int | None = None) -> RunLabels:
+                     grid_seconds: float | None = None) -> RunLabels:
     """Labels every reading with its run and returns the per-run table too."""
-    return label_runs(df, temperature_run_spec(column, key, time, tiebreak), target_rows=target_rows)
+    return label_runs(df, temperature_run_spec(column, key, time, tiebreak), grid_seconds=grid_seconds)
 
 
-def run_starts(df: DataFrame, target_rows: int | None = None) -> DataFrame:
+def run_starts(df: DataFrame, grid_seconds: float | None = None) -> DataFrame:
     """``new_temp_run_flag``: 0 when the temperature equals the previous reading's, else 1."""
-    rows = temperature_runs(df, target_rows=target_rows).rows
+    rows = temperature_runs(df, grid_seconds=grid_seconds).rows
     return rows.select("ingestion_id", "probe_id", "timestamp_utc", "raw_temp_c", "new_temp_run_flag")
 
 
-def run_ids(df: DataFrame, target_rows: int | None = None) -> DataFrame:
+def run_ids(df: DataFrame, grid_seconds: float | None = None) -> DataFrame:
     """Adds ``temp_run_id``, the per-probe running count of run starts (RANGE frame)."""
-    rows = temperature_runs(df, target_rows=target_rows).rows
+    rows = temperature_runs(df, grid_seconds=grid_seconds).rows
     return rows.select("ingestion_id", "probe_id", "timestamp_utc", "raw_temp_c", "new_temp_run_flag",
                        "temp_run_id")
 
 
-def run_lengths(df: DataFrame, target_rows: int | None = None) -> DataFrame:
+def run_lengths(df: DataFrame, grid_seconds: float | None = None) -> DataFrame:
     """Measured readings per run; runs made only of NULLs give no row."""
-    runs = temperature_runs(df, target_rows=target_rows).runs
+    runs = temperature_runs(df, grid_seconds=grid_seconds).runs
     return runs.where(F.col("temp_run_length") > 0).select("probe_id", "temp_run_id", "temp_run_length")
 
 
-def attach_run_length(df: DataFrame, target_rows: int | None = None) -> DataFrame:
+def attach_run_length(df: DataFrame, grid_seconds: float | None = None) -> DataFrame:
     """Every reading with the id and measured length of its run (NULL for all-NULL runs)."""
-    rows = temperature_runs(df, target_rows=target_rows).rows
+    rows = temperature_runs(df, grid_seconds=grid_seconds).rows
     return rows.select("ingestion_id", "probe_id", "timestamp_utc", "raw_temp_c", "temp_run_id",
                        "temp_run_length")
 
@@ -60,23 +60,23 @@ def frozen_flag_column(min_run: int = DEFAULT_RULES.min_run):
 
 
 def with_frozen_flag(df: DataFrame, min_run: int = DEFAULT_RULES.min_run, column: str = "raw_temp_c",
-                     out: str = "frozen_temp_flag", target_rows: int | None = None) -> DataFrame:
+                     out: str = "frozen_temp_flag", grid_seconds: float | None = None) -> DataFrame:
     """Adds the frozen flag: the reading's run has at least ``min_run`` measured readings."""
-    rows = temperature_runs(df, column=column, target_rows=target_rows).rows
+    rows = temperature_runs(df, column=column, grid_seconds=grid_seconds).rows
     return rows.withColumn(out, frozen_flag_column(min_run)).drop(
         "new_temp_run_flag", "temp_run_id", "temp_run_length")
 
 
-def frozen_flags(df: DataFrame, min_run: int = DEFAULT_RULES.min_run, target_rows: int | None = None) -> DataFrame:
+def frozen_flags(df: DataFrame, min_run: int = DEFAULT_RULES.min_run, grid_seconds: float | None = None) -> DataFrame:
     """The frozen flag per reading with its identifying columns."""
-    flagged = with_frozen_flag(df, min_run, target_rows=target_rows)
+    flagged = with_frozen_flag(df, min_run, grid_seconds=grid_seconds)
     return flagged.select("ingestion_id", "probe_id", "timestamp_utc", "raw_temp_c", "frozen_temp_flag")
 
 
 def frozen_run_episodes(df: DataFrame, min_run: int = DEFAULT_RULES.min_run,
-                        target_rows: int | None = None) -> DataFrame:
+                        grid_seconds: float | None = None) -> DataFrame:
     """Each frozen run on its own row: value, first and last measured time, length."""
-    runs = temperature_runs(df, target_rows=target_rows).runs
+    runs = temperature_runs(df, grid_seconds=grid_seconds).runs
     return runs.where(F.col("temp_run_length") >= F.lit(min_run)).select(
         "probe_id",
         "temp_run_id",
@@ -87,20 +87,20 @@ def frozen_run_episodes(df: DataFrame, min_run: int = DEFAULT_RULES.min_run,
     )
 
 
-def run_length_histogram(df: DataFrame, target_rows: int | None = None) -> DataFrame:
+def run_length_histogram(df: DataFrame, grid_seconds: float | None = None) -> DataFrame:
     """Number of runs of each measured length over the fleet."""
-    lengths = run_lengths(df, target_rows=target_rows)
+    lengths = run_lengths(df, grid_seconds=grid_seconds)
     return lengths.groupBy("temp_run_length").agg(F.count(F.lit(1)).alias("runs")).orderBy("temp_run_length")
 
 
-def frozen_threshold_sweep(df: DataFrame, lo: int = 2, hi: int = 24, target_rows: int | None = None) -> DataFrame:
+def frozen_threshold_sweep(df: DataFrame, lo: int = 2, hi: int = 24, grid_seconds: float | None = None) -> DataFrame:
     """Readings, runs and probes the frozen rule flags at every threshold in lo..hi.
 
     Each run contributes to every threshold up to its length, so the runs are
     exploded over at most ``hi - lo + 1`` thresholds and summed; no join of
     runs against thresholds is needed.
     """
-    runs = temperature_runs(df, target_rows=target_rows).runs.where(F.col("temp_run_length") >= F.lit(lo))
+    runs = temperature_runs(df, grid_seconds=grid_seconds).runs.where(F.col("temp_run_length") >= F.lit(lo))
     thresholds = F.sequence(F.lit(lo), F.least(F.col("temp_run_length"), F.lit(hi)).cast("int"))
     per_run = runs.select("probe_id", "row_count", F.explode(thresholds).alias("min_run"))
     counts = per_run.groupBy("min_run").agg(
@@ -118,14 +118,14 @@ def frozen_threshold_sweep(df: DataFrame, lo: int = 2, hi: int = 24, target_rows
     )
 
 
-def run_length_quantiles(df: DataFrame, accuracy: int = 1000, target_rows: int | None = None) -> DataFrame:
+def run_length_quantiles(df: DataFrame, accuracy: int = 1000, grid_seconds: float | None = None) -> DataFrame:
     """Approximate p50, p90 and p99 of run length per probe, with exact count and maximum.
 
     ``percentile_approx`` keeps a mergeable sketch per probe, so a probe with a
     huge number of runs is combined map-side instead of gathered in one task.
     Its rank error is at most ``n / accuracy``.
     """
-    lengths = run_lengths(df, target_rows=target_rows)
+    lengths = run_lengths(df, grid_seconds=grid_seconds)
     q = F.percentile_approx("temp_run_length", [0.5, 0.9, 0.99], accuracy)
     return (
         lengths.groupBy("probe_id")
@@ -140,88 +140,3 @@ def run_length_quantiles(df: DataFrame, accuracy: int = 1000, target_rows: int |
         )
         .orderBy("probe_id")
     )
-
-
-# Reference SQL (DuckDB dialect) for the run queries and the clean layer, used by
-# the tests as an independent oracle.  ``CLEAN_ROWS_CTE`` ends with the CTE
-# ``flagged``: every staging row with run id, run length, cleaned moisture and
-# both flags.
-CLEAN_ROWS_CTE = """
-WITH marked AS (
-    SELECT *,
-           CASE WHEN raw_temp_c IS NOT NULL
-                 AND raw_temp_c = LAG(raw_temp_c) OVER (PARTITION BY probe_id ORDER BY timestamp_utc, ingestion_id)
-                THEN 0 ELSE 1 END AS new_temp_run_flag
-    FROM telemetry
-), numbered AS (
-    SELECT *,
-           CAST(SUM(new_temp_run_flag) OVER (PARTITION BY probe_id ORDER BY timestamp_utc
-                RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS temp_run_id
-    FROM marked
-), run_len AS (
-    SELECT probe_id, temp_run_id, COUNT(*) AS temp_run_length
-    FROM numbered WHERE raw_temp_c IS NOT NULL
-    GROUP BY probe_id, temp_run_id
-), flagged AS (
-    SELECT n.*, r.temp_run_length,
-           CASE WHEN n.raw_moisture_pct < 0 OR n.raw_moisture_pct > 100 THEN NULL
-                ELSE n.raw_moisture_pct END AS clean_moisture_pct,
-           COALESCE(n.battery_v < 2.80 AND n.raw_moisture_pct IS NULL AND n.raw_temp_c IS NULL, FALSE)
-               AS battery_dropout_flag,
-           COALESCE(r.temp_run_length >= 12, FALSE) AS frozen_temp_flag
-    FROM numbered n
-    LEFT JOIN run_len r ON n.probe_id IS NOT DISTINCT FROM r.probe_id AND n.temp_run_id = r.temp_run_id
-)
-"""
-
-
-RUN_STARTS_SQL = CLEAN_ROWS_CTE + """
-SELECT ingestion_id, probe_id, timestamp_utc, raw_temp_c, CAST(new_temp_run_flag AS INTEGER) AS new_temp_run_flag
-FROM flagged
-"""
-
-RUN_IDS_SQL = CLEAN_ROWS_CTE + """
-SELECT ingestion_id, probe_id, timestamp_utc, raw_temp_c, CAST(new_temp_run_flag AS INTEGER) AS new_temp_run_flag,
-       temp_run_id
-FROM flagged
-"""
-
-RUN_LENGTHS_SQL = CLEAN_ROWS_CTE + """
-SELECT probe_id, temp_run_id, temp_run_length FROM run_len
-"""
-
-ATTACH_RUN_LENGTH_SQL = CLEAN_ROWS_CTE + """
-SELECT ingestion_id, probe_id, timestamp_utc, raw_temp_c, temp_run_id, temp_run_length FROM flagged
-"""
-
-FROZEN_FLAG_SQL = CLEAN_ROWS_CTE + """
-SELECT ingestion_id, probe_id, timestamp_utc, raw_temp_c, frozen_temp_flag FROM flagged
-"""
-
-FROZEN_RUN_EPISODES_SQL = CLEAN_ROWS_CTE + """
-SELECT probe_id, temp_run_id,
-       arg_min(raw_temp_c, (timestamp_utc, ingestion_id)) AS raw_temp_c,
-       MIN(timestamp_utc) AS run_start, MAX(timestamp_utc) AS run_end, COUNT(*) AS temp_run_length
-FROM flagged
-WHERE raw_temp_c IS NOT NULL
-GROUP BY probe_id, temp_run_id
-HAVING COUNT(*) >= 12
-"""
-
-RUN_LENGTH_HISTOGRAM_SQL = CLEAN_ROWS_CTE + """
-SELECT temp_run_length, COUNT(*) AS runs FROM run_len GROUP BY temp_run_length
-"""
-
-FROZEN_THRESHOLD_SWEEP_SQL = CLEAN_ROWS_CTE + """
-, run_rows AS (
-    SELECT probe_id, temp_run_id, MAX(temp_run_length) AS len, COUNT(*) AS n
-    FROM flagged GROUP BY probe_id, temp_run_id
-)
-SELECT CAST(t.min_run AS INTEGER) AS min_run,
-       CAST(COALESCE(SUM(r.n), 0) AS BIGINT) AS frozen_rows,
-       COUNT(r.temp_run_id) AS frozen_runs,
-       COUNT(DISTINCT r.probe_id) AS probes
-FROM range(2, 25) AS t(min_run)
-LEFT JOIN run_rows r ON r.len >= t.min_run
-GROUP BY t.min_run
-"""

@@ -6,25 +6,17 @@ is the gaps-and-islands pattern: a start marker from ``lag`` and a running sum
 of the markers as the run id.
 
 The textbook form windows over ``partitionBy(key)``, which puts every row of a
-key into one task.  A key can hold a large share of all rows, so busy keys are
-split into time segments first:
-
-1. A small pre-pass counts rows per key.  Keys over ``target_rows`` get a
-   segment width (from their rows per reporting day) so that a segment
-   holds about ``target_rows`` rows; all other keys form a single segment.
-   The busy-key table has at most ``total_rows / target_rows`` rows and is
-   broadcast only below a counted row limit.
-2. Rows are windowed per ``(key, segment)``: local start markers, local run
-   ids and local run lengths.  This is the only shuffle of the full data.
-3. Per segment, a summary (first and last value, start count, first and last
-   local run) is built without a further shuffle.  A window over the
-   summaries of a key (one row per segment) gives each segment its id offset
-   and whether its first row continues the previous segment's last run.  The
-   summary is materialised (it has one row per segment), so the windowed pass
-   over the data runs once for it and once for the output.
-4. Only a segment's first and last run can cross a segment edge, so only
-   those pieces are merged across segments; interior runs are final as they
-   are.  The corrections are joined back on ``(key, segment)``.
+key into one task.  A key can hold a large share of all rows, so every key is
+cut on a fixed time grid instead.  The plan holds no data and no counts: read
+again after the table grew, it gives the new rows too.
+
+1. Rows are windowed per ``(key, segment)``: local start markers, local run
+   ids and local run lengths.
+2. Each segment gives one summary row (first and last value, start count,
+   first and last local run).  A window over the summaries of a key gives each
+   segment its id offset, tells whether its first row continues the previous
+   segment's last run, and adds up the runs that cross segment edges.
+3. The offsets and totals are joined back on ``(key, segment)``.
 
 Timestamps that tie always fall into one segment, so the RANGE semantics of
 the running sum (tied rows share the id of the last of them) stay exact.
@@ -37,10 +29,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorqa.functions.timecols import DAY_MICROS, epoch_micros
+from sensorqa.functions.timecols import epoch_micros
 
-DEFAULT_SEGMENT_ROWS = 1_000_000
-DEFAULT_MAX_BROADCAST_KEYS = 1_000_000
+#: Width of the time grid.  Only readings of one instant must share a task.
+GRID_SECONDS = 3600
 
 _SEG = "_seq_seg"
 _RN = "_seq_rn"
@@ -79,56 +71,16 @@ class RunLabels:
     count), ``row_count`` (all rows), ``first_value`` (first non-NULL value in order), ``first_time``
     and ``last_time`` (smallest and largest time among non-NULL rows) and
     ``min_<c>``/``max_<c>`` of every extra column over non-NULL rows.
-    ``split``: whether any key was cut into more than one segment.
     """
 
     rows: DataFrame
     runs: DataFrame
-    split: bool
 
 
-def busy_key_widths(df: DataFrame, key: str, time: str, target_rows: int) -> DataFrame:
-    """Segment width in microseconds for every key with more than ``target_rows`` rows.
-
-    The width spreads the key's rows over the days on which it reports, so
-    stray readings far away in time (a reset clock) do not stretch it.
-    """
-    micros = epoch_micros(df, time)
-    daily = (
-        df.select(F.col(key).alias("_seg_key"), F.floor(micros / F.lit(DAY_MICROS)).alias("_day"))
-        .groupBy("_seg_key", "_day")
-        .count()
-    )
-    stats = daily.groupBy("_seg_key").agg(F.sum("count").alias("_rows"), F.count(F.lit(1)).alias("_days"))
-    width = F.floor(F.col("_days").cast("double") * F.lit(float(DAY_MICROS)) * F.lit(float(target_rows))
-                    / F.col("_rows").cast("double"))
-    return stats.where(F.col("_rows") > F.lit(target_rows)).select(
-        "_seg_key", F.greatest(F.lit(1), width).cast("long").alias("_seg_width")
-    )
-
-
-def assign_segments(df: DataFrame, key: str, time: str, target_rows: int | None = None,
-                    max_broadcast_keys: int = DEFAULT_MAX_BROADCAST_KEYS) -> tuple[DataFrame, bool]:
-    """Adds the segment column; returns the frame and whether any key was split.
-
-    The common case (no key over ``target_rows``) costs one aggregation of the
-    key column.  Only when busy keys exist are their per-day counts computed,
-    restricted to those keys.
-    """
-    target = int(target_rows or DEFAULT_SEGMENT_ROWS)
-    busy = df.groupBy(F.col(key).alias("_seg_key")).count().where(F.col("count") > F.lit(target)).select("_seg_key")
-    n_busy = busy.count()
-    if n_busy == 0:
-        return df.withColumn(_SEG, F.lit(0).cast("long")), False
-    busy_side = F.broadcast(busy) if n_busy <= max_broadcast_keys else busy
-    busy_rows = df.join(busy_side, df[key].eqNullSafe(busy_side["_seg_key"]), "left_semi")
-    # Materialised once: at most total_rows / target rows, read by every branch of the plan.
-    widths = busy_key_widths(busy_rows, key, time, target).checkpoint(eager=True)
-    side = F.broadcast(widths) if n_busy <= max_broadcast_keys else widths
-    joined = df.join(side, df[key].eqNullSafe(side["_seg_key"]), "left")
-    seg = F.when(F.col("_seg_width").isNull(), F.lit(0).cast("long")).otherwise(
-        F.floor(epoch_micros(df, time) / F.col("_seg_width")).cast("long"))
-    return joined.withColumn(_SEG, seg).drop("_seg_key", "_seg_width"), True
+def assign_segments(df: DataFrame, time: str, grid_seconds: float | None = None) -> DataFrame:
+    """Adds the segment column: the cell of the time grid a row falls into."""
+    width = int((grid_seconds or GRID_SECONDS) * 1_000_000)
+    return df.withColumn(_SEG, F.floor(epoch_micros(df, time) / F.lit(width)).cast("long"))
 
 
 def _order(spec: RunSpec) -> list[Column]:
@@ -196,72 +148,62 @@ def _final_run_cols(spec: RunSpec, run_id: Column) -> list[Column]:
     return cols
 
 
-def label_runs(df: DataFrame, spec: RunSpec, target_rows: int | None = None,
-               max_broadcast_keys: int = DEFAULT_MAX_BROADCAST_KEYS) -> RunLabels:
-    """Labels runs of ``spec.value`` per ``spec.key``; see the module docstring."""
-    src_cols = df.columns
-    seg_df, split = assign_segments(df, spec.key, spec.time, target_rows, max_broadcast_keys)
-
-    if not split:
-        local = _local_runs(seg_df.drop(_SEG), spec, [spec.key])
-        rows = local.select(
-            *src_cols,
-            F.col(_START).cast("int").alias(spec.start_col),
-            F.col(_LRID).alias(spec.id_col),
-            F.when(F.col(_LLEN) > 0, F.col(_LLEN)).cast("long").alias(spec.length_col),
-        )
-        runs = local.groupBy(spec.key, _LRID).agg(*_piece_aggs(spec))
-        runs = runs.select(*_final_run_cols(spec, F.col(_LRID)))
-        return RunLabels(rows=rows, runs=runs, split=False)
+def _segment_summary(pieces: DataFrame, spec: RunSpec) -> DataFrame:
+    """One row per segment with the corrections for its rows.
 
+    ``_cont``: its first row continues the previous segment's last value.
+    ``_shift``: what to add to its local run ids.  ``_first_total`` and
+    ``_last_total``: measured rows of its first and last run over all segments.
+    """
     part = [spec.key, _SEG]
-    local = _local_runs(seg_df, spec, part)
-
-    # One row per run piece (a run's rows inside one segment); no shuffle, the
-    # rows are already partitioned by (key, segment).
+    ends = pieces.groupBy(*part).agg(
+        F.sum("_pstarts").alias("_n_starts"),
+        F.min_by(F.struct(_LRID, "_cnt", "_pfirst"), F.col(_LRID)).alias("_first"),
+        F.max_by(F.struct(_LRID, "_cnt", "_plast"), F.col(_LRID)).alias("_last"),
+    )
+    by_time = Window.partitionBy(spec.key).orderBy(F.col(_SEG).asc())
+    before = by_time.rowsBetween(Window.unboundedPreceding, -1)
+    cont = F.coalesce(F.col("_first._pfirst") == F.lag("_last._plast").over(by_time), F.lit(False))
+    ends = ends.withColumn("_cont", cont)
+    offset = F.coalesce(F.sum(F.col("_n_starts") - F.col("_cont").cast("long")).over(before), F.lit(0))
+    ends = ends.withColumn("_shift", (offset - F.col("_cont").cast("long")).cast("long"))
+
+    one_run = F.col(f"_first.{_LRID}") == F.col(f"_last.{_LRID}")
+    edge = lambda side: F.struct((F.col(f"{side}.{_LRID}") + F.col("_shift")).alias("run"), F.col(f"{side}._cnt").alias("n"))
+    edges = ends.select(*part, "_cont", "_shift", F.col(f"_first.{_LRID}").alias("_first_lrid"), F.col(f"_last.{_LRID}").alias("_last_lrid"),
+                        F.explode(F.when(one_run, F.array(edge("_first"))).otherwise(F.array(edge("_first"), edge("_last")))).alias("_edge"))
+    edges = edges.withColumn("_total", F.sum("_edge.n").over(Window.partitionBy(spec.key, "_edge.run")))
+    return edges.groupBy(*part).agg(
+        *[F.first(c).alias(c) for c in ("_cont", "_shift", "_first_lrid", "_last_lrid")],
+        F.min_by("_total", "_edge.run").alias("_first_total"), F.max_by("_total", "_edge.run").alias("_last_total"))
+
+
+def label_runs(df: DataFrame, spec: RunSpec, grid_seconds: float | None = None) -> RunLabels:
+    """Labels runs of ``spec.value`` per ``spec.key``; see the module docstring."""
+    part = [spec.key, _SEG]
+    local = _local_runs(assign_segments(df, spec.time, grid_seconds), spec, part)
+    # One row per run piece: a run's rows inside one segment.
     pieces = local.groupBy(*part, _LRID).agg(
         *_piece_aggs(spec),
         F.sum(_START).alias("_pstarts"),
         F.min_by(F.col(spec.value), F.col(_RN)).alias("_pfirst"),
         F.max_by(F.col(spec.value), F.col(_RN)).alias("_plast"),
     )
-    stats = _piece_stat_cols(spec)
-    stat_struct = F.struct(*[F.col(c) for c in stats])
-    seg_summary = pieces.groupBy(*part).agg(
-        F.sum("_pstarts").alias("_n_starts"),
-        F.min(_LRID).alias("_first_lrid"),
-        F.max(_LRID).alias("_last_lrid"),
-        F.min_by("_pfirst", F.col(_LRID)).alias("_first_val"),
-        F.max_by("_plast", F.col(_LRID)).alias("_last_val"),
-        F.min_by(stat_struct, F.col(_LRID)).alias("_first_piece"),
-        F.max_by(stat_struct, F.col(_LRID)).alias("_last_piece"),
+    summary = _segment_summary(pieces, spec)
+    side = summary.select(*[F.col(c).alias(f"_s{c}") if c in part else F.col(c) for c in summary.columns])
+    on = F.col(spec.key).eqNullSafe(F.col(f"_s{spec.key}")) & F.col(_SEG).eqNullSafe(F.col(f"_s{_SEG}"))
+
+    length = (F.when(F.col(_LRID) == F.col("_first_lrid"), F.col("_first_total"))
+              .when(F.col(_LRID) == F.col("_last_lrid"), F.col("_last_total"))
+              .otherwise(F.col(_LLEN)))
+    rows = local.join(side, on).select(
+        *df.columns,
+        F.when((F.col(_RN) == 1) & F.col("_cont"), F.lit(0)).otherwise(F.col(_START)).cast("int").alias(spec.start_col),
+        (F.col(_LRID) + F.col("_shift")).cast("long").alias(spec.id_col),
+        F.when(length > 0, length).cast("long").alias(spec.length_col),
     )
 
-    # Per key, over its segments in time order: does a segment's first row
-    # continue the previous segment's last value, and how many runs started
-    # before the segment.
-    w_seg = Window.partitionBy(spec.key).orderBy(F.col(_SEG).asc())
-    cont = F.coalesce(F.col("_first_val") == F.lag("_last_val").over(w_seg), F.lit(False))
-    seg2 = seg_summary.withColumn("_cont", cont).withColumn(
-        "_corr_starts", F.col("_n_starts") - F.col("_cont").cast("long"))
-    offset = F.coalesce(F.sum("_corr_starts").over(w_seg.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    seg2 = seg2.withColumn("_shift", (offset - F.col("_cont").cast("long")).cast("long"))
-    seg2 = seg2.withColumn("_first_gid", F.col("_first_lrid") + F.col("_shift")).withColumn(
-        "_last_gid", F.col("_last_lrid") + F.col("_shift"))
-    # One row per segment.  Materialising it runs the windowed pass over the
-    # data once; the corrections below and their joins then read this small
-    # table instead of recomputing the windows in every branch.
-    seg2 = seg2.checkpoint(eager=True)
-
-    # Merge the pieces of runs that cross segment edges: a segment's first and
-    # last run (one piece when they are the same run).
-    def edge_piece(which: str, gid: str) -> list[Column]:
-        return [F.col(spec.key), F.col(gid).alias("_gid"), F.col(_SEG),
-                *[F.col(f"{which}.{c}").alias(c) for c in stats]]
-
-    edge_pieces = seg2.select(*edge_piece("_first_piece", "_first_gid")).unionByName(
-        seg2.where(F.col("_last_lrid") != F.col("_first_lrid")).select(*edge_piece("_last_piece", "_last_gid")))
-    merge_aggs = [
+    merged = [
         F.sum("_cnt").alias("_cnt"),
         F.sum("_all").alias("_all"),
         F.min("_tmin").alias("_tmin"),
@@ -269,62 +211,25 @@ def label_runs(df: DataFrame, spec: RunSpec, target_rows: int | None = None,
         F.min_by("_fv", F.when(F.col("_cnt") > 0, F.col(_SEG))).alias("_fv"),
     ]
     for c in spec.extra_min_max:
-        merge_aggs += [F.min(f"_min_{c}").alias(f"_min_{c}"), F.max(f"_max_{c}").alias(f"_max_{c}")]
-    edge_runs = edge_pieces.groupBy(spec.key, "_gid").agg(*merge_aggs)
-
-    first_tot = edge_runs.select(F.col(spec.key).alias("_k1"), F.col("_gid").alias("_g1"), F.col("_cnt").alias("_first_total"))
-    last_tot = edge_runs.select(F.col(spec.key).alias("_k2"), F.col("_gid").alias("_g2"), F.col("_cnt").alias("_last_total"))
-    seg3 = (
-        seg2.select(*part, "_cont", "_shift", "_first_lrid", "_last_lrid", "_first_gid", "_last_gid")
-        .join(first_tot, (F.col(spec.key).eqNullSafe(F.col("_k1"))) & (F.col("_first_gid") == F.col("_g1")), "left")
-        .join(last_tot, (F.col(spec.key).eqNullSafe(F.col("_k2"))) & (F.col("_last_gid") == F.col("_g2")), "left")
-        .select(*[F.col(c).alias(f"_s{c}") if c in part else F.col(c) for c in
-                  [*part, "_cont", "_shift", "_first_lrid", "_last_lrid", "_first_total", "_last_total"]])
-    )
-    seg3 = seg3.checkpoint(eager=True)
-    n_segments = seg3.count()
-    if n_segments <= max_broadcast_keys:
-        seg3 = F.broadcast(seg3)
-    on = F.col(spec.key).eqNullSafe(F.col(f"_s{spec.key}")) & (F.col(_SEG).eqNullSafe(F.col(f"_s{_SEG}")))
-
-    with_seg = local.join(seg3, on, "inner")
-    length = (F.when(F.col(_LRID) == F.col("_first_lrid"), F.col("_first_total"))
-              .when(F.col(_LRID) == F.col("_last_lrid"), F.col("_last_total"))
-              .otherwise(F.col(_LLEN)))
-    rows = with_seg.select(
-        *src_cols,
-        F.when(F.col(_RN) == 1, F.when(F.col("_cont"), F.lit(0)).otherwise(F.lit(1)))
-        .otherwise(F.col(_START)).cast("int").alias(spec.start_col),
-        (F.col(_LRID) + F.col("_shift")).cast("long").alias(spec.id_col),
-        F.when(length > 0, length).cast("long").alias(spec.length_col),
-    )
-
-    interior = pieces.join(seg3, on, "inner").where(
-        (F.col(_LRID) != F.col("_first_lrid")) & (F.col(_LRID) != F.col("_last_lrid")))
-    interior_runs = interior.select(*_final_run_cols(spec, F.col(_LRID) + F.col("_shift")))
-    edge_final = edge_runs.select(*_final_run_cols(spec, F.col("_gid")))
-    runs = interior_runs.unionByName(edge_final)
-    return RunLabels(rows=rows, runs=runs, split=True)
+        merged += [F.min(f"_min_{c}").alias(f"_min_{c}"), F.max(f"_max_{c}").alias(f"_max_{c}")]
+    runs = pieces.join(side, on).groupBy(spec.key, (F.col(_LRID) + F.col("_shift")).alias("_gid")).agg(*merged)
+    return RunLabels(rows=rows, runs=runs.select(*_final_run_cols(spec, F.col("_gid"))))
 
 
 def with_previous(df: DataFrame, columns: list[str], key: str = "probe_id", time: str = "timestamp_utc",
-                  tiebreak: str | None = "ingestion_id", prefix: str = "prev_", target_rows: int | None = None,
-                  max_broadcast_keys: int = DEFAULT_MAX_BROADCAST_KEYS) -> DataFrame:
+                  tiebreak: str | None = "ingestion_id", prefix: str = "prev_",
+                  grid_seconds: float | None = None) -> DataFrame:
     """Adds ``prefix + c``: the value of ``c`` on the key's previous row in time, then tiebreak, order.
 
-    A skew-safe ``lag``: busy keys are cut into segments as in
-    :func:`label_runs`; the first row of a segment takes the previous
-    segment's last row, found from one summary row per segment.
+    A ``lag`` that splits busy keys on the time grid of :func:`label_runs`; the
+    first row of a segment takes the previous segment's last row, found from
+    one summary row per segment.
     """
-    seg_df, split = assign_segments(df, key, time, target_rows, max_broadcast_keys)
     spec = RunSpec(value=columns[0], key=key, time=time, tiebreak=tiebreak)
-    part = [key, _SEG] if split else [key]
-    w = Window.partitionBy(*part).orderBy(*_order(spec))
-    local = seg_df.withColumn(_RN, F.row_number().over(w))
+    w = Window.partitionBy(key, _SEG).orderBy(*_order(spec))
+    local = assign_segments(df, time, grid_seconds).withColumn(_RN, F.row_number().over(w))
     for c in columns:
         local = local.withColumn(prefix + c, F.lag(c).over(w))
-    if not split:
-        return local.drop(_SEG, _RN)
     last = local.groupBy(key, _SEG).agg(F.max_by(F.struct(*columns), F.col(_RN)).alias("_last"))
     w_seg = Window.partitionBy(key).orderBy(F.col(_SEG).asc())
     carried = last.select(F.col(key).alias("_ck"), F.col(_SEG).alias("_cs"), F.lag("_last").over(w_seg).alias("_carry"))

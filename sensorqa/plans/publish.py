@@ -8,7 +8,6 @@ from pyspark.sql import types as T
 
 from sensorqa.operators import reports
 from sensorqa.operators.joins import broadcast_if_small
-from sensorqa.operators.runs import CLEAN_ROWS_CTE
 from sensorqa.plans import clean, load
 from sensorqa.schema import CLEAN_VIEW_NAME, QA_COUNT_COLUMNS
 from sensorqa.sources import export, staging
@@ -27,13 +26,17 @@ def publish_view(spark: SparkSession, raw: DataFrame, name: str = CLEAN_VIEW_NAM
     return spark.table(name)
 
 
-def write_clustered(raw: DataFrame, table: str, buckets: int = 16) -> DataFrame:
+def write_clustered(raw: DataFrame, table: str, bucket_rows: int = 5_000_000) -> DataFrame:
     """Stores readings bucketed by probe and sorted by probe and time within each bucket.
 
+    The number of buckets follows the table's size.  Each bucket is written by
+    one task into one file, so it reads in order.
+
     Later per-probe window work over the table reads each bucket in order
     and needs no shuffle.
     """
-    (raw.write.mode("overwrite").format("parquet").bucketBy(buckets, "probe_id")
+    buckets = max(16, -(-raw.count() // bucket_rows))
+    (raw.repartition(buckets, "probe_id").write.mode("overwrite").format("parquet").bucketBy(buckets, "probe_id")
      .sortBy("probe_id", "timestamp_utc").saveAsTable(table))
     return raw.sparkSession.table(table)
 
@@ -54,36 +57,37 @@ def read_clean_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table).select("ingestion_id", *clean.CLEAN_COLUMNS)
 
 
+def _with_last_break(stage: DataFrame, cuts: DataFrame, cut: str, out: str) -> DataFrame:
+    """Adds ``out``: each probe's latest reading before ``cut`` whose temperature is NULL or differs from the last one there."""
+    before = stage.join(broadcast_if_small(cuts), "probe_id").where(F.col("timestamp_utc") < F.col(cut))
+    last = before.groupBy("probe_id").agg(F.max_by("raw_temp_c", F.struct("timestamp_utc", "ingestion_id")).alias("_last"))
+    breaks = before.join(last, "probe_id").where(~F.coalesce(F.col("raw_temp_c") == F.col("_last"), F.lit(False)))
+    return cuts.join(breaks.groupBy("probe_id").agg(F.max("timestamp_utc").alias(out)), "probe_id", "left")
+
+
 def merge_clean_table(spark: SparkSession, clean_table: str, staging_table: str, batch: DataFrame,
                       buckets: int = 16) -> DataFrame:
     """Appends a batch of new readings to staging and brings the clean table up to date.
 
     Flags change only where runs change.  For each probe in the batch, with
     ``t0`` its earliest new reading, every run that ends before the last
-    *break* before ``t0`` (a NULL or a change of temperature) is untouched:
-    new rows come later and the break starts a fresh run id.  So only the
-    probe's rows from that break on, plus the batch, are recomputed; with no
-    break before ``t0`` the probe's whole history is.  The recomputed rows
+    *break* before ``t0`` (a NULL or a change of temperature) is untouched.  So
+    only the probe's rows from that break on are replaced.  They are recomputed
+    from one break earlier, so that the run the break row belongs to is seen
+    whole.  With no such break the probe's whole history is read.  The new rows
     replace their old versions in the probe buckets they touch (dynamic
     partition overwrite); every other bucket stays untouched on disk.
     """
     staging.append_rows(batch, staging_table)
     starts = batch.groupBy("probe_id").agg(F.min("timestamp_utc").alias("_t0")).checkpoint(eager=True)
     stage = spark.table(staging_table)
-    affected = stage.join(broadcast_if_small(starts), "probe_id")
-    before = affected.where(F.col("timestamp_utc") < F.col("_t0"))
-    last = before.groupBy(F.col("probe_id").alias("_lp")).agg(
-        F.max_by("raw_temp_c", F.struct("timestamp_utc", "ingestion_id")).alias("_last_temp"))
-    brk = before.join(last, before["probe_id"] == last["_lp"]).where(
-        F.col("raw_temp_c").isNull() | F.col("_last_temp").isNull() | (F.col("raw_temp_c") != F.col("_last_temp")))
-    boundary = brk.groupBy(F.col("probe_id").alias("_bp")).agg(F.max("timestamp_utc").alias("_boundary"))
-    bounds = starts.join(boundary, starts["probe_id"] == boundary["_bp"], "left").select(
-        "probe_id", "_t0", "_boundary").checkpoint(eager=True)
+    bounds = _with_last_break(stage, starts, "_t0", "_boundary")
+    bounds = _with_last_break(stage, bounds, "_boundary", "_from").checkpoint(eager=True)
     side = broadcast_if_small(bounds)
 
-    from_boundary = F.col("_boundary").isNull() | (F.col("timestamp_utc") >= F.col("_boundary"))
-    region = stage.join(side, "probe_id").where(from_boundary).select(*stage.columns)
-    fresh = clean.clean_readings(region, keep_ingestion_id=True).withColumn(
+    since = lambda bound: F.col(bound).isNull() | (F.col("timestamp_utc") >= F.col(bound))
+    region = stage.join(side, "probe_id").where(since("_from")).select(*stage.columns)
+    fresh = clean.clean_readings(region, keep_ingestion_id=True).join(side, "probe_id").where(since("_boundary")).withColumn(
         "probe_bucket", F.pmod(F.hash("probe_id"), F.lit(buckets)))
     old = spark.table(clean_table)
     touched = broadcast_if_small(bounds.select(F.pmod(F.hash("probe_id"), F.lit(buckets)).alias("probe_bucket"))
@@ -129,13 +133,7 @@ def full_refresh(spark: SparkSession, staging_table: str, landing_root: str, rep
     return read_probe_summary(spark, probe_path)
 
 
-# Reference SQL (DuckDB dialect) for the published and materialised layers and
-# the layout and reset jobs, used by the tests as an independent oracle.
-CLEAN_TABLE_SQL = CLEAN_ROWS_CTE + """
-SELECT ingestion_id, probe_id, timestamp_utc, raw_moisture_pct, clean_moisture_pct, raw_temp_c, battery_v,
-       battery_dropout_flag, frozen_temp_flag
-FROM flagged
-"""
+# Reference SQL (DuckDB dialect) for the layout and reset jobs, used by the tests as an independent oracle.
 
 CLUSTERED_LAYOUT_SQL = """
 SELECT ingestion_id, probe_id, timestamp_utc, raw_moisture_pct, raw_temp_c, battery_v FROM telemetry

@@ -19,7 +19,7 @@ TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 
 def write_csv(df: DataFrame, path: str, mode: str = "error") -> None:
     """Writes a frame as CSV part files with a header line each; NULL becomes an empty field."""
-    (df.write.mode(mode).option("header", True).option("timestampFormat", TIME_FORMAT)
+    (df.write.mode(mode).option("header", True).option("timestampFormat", TIME_FORMAT).option("timeZone", "UTC")
      .option("nullValue", "").option("emptyValue", "").csv(path))
 
 

@@ -10,12 +10,12 @@ from sensorqa.schema import DEFAULT_RULES
 
 
 def reconcile_alerts(readings: DataFrame, alerts: DataFrame, min_run: int = DEFAULT_RULES.min_run,
-                     target_rows: int | None = None) -> DataFrame:
+                     grid_seconds: float | None = None) -> DataFrame:
     """Per probe: frozen runs in batch, live alerts, and alerts whose reading batch does not flag.
 
     One labelling of the runs gives both the batch episodes and the flags.
     """
-    labels = temperature_runs(readings, target_rows=target_rows)
+    labels = temperature_runs(readings, grid_seconds=grid_seconds)
     batch_runs = labels.runs.where(F.col("temp_run_length") >= F.lit(min_run)).groupBy("probe_id").agg(
         F.count(F.lit(1)).alias("batch_runs"))
     flags = labels.rows.select(F.col("ingestion_id").alias("_fid"), frozen_flag_column(min_run).alias("_flag"))

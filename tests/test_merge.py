@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+
+import pytest
+
 from builders import readings
 from sensorqa.plans import clean, publish
 from sensorqa.sources import staging
@@ -39,3 +44,41 @@ def test_merge_matches_full_rewrite(spark):
     flags = {r.ingestion_id: r.frozen_temp_flag for r in merged.collect()}
     assert flags[1] and flags[n + 4]
     assert not flags[9] and flags[n + 6] is False
+
+
+def merged_and_full(spark, old, batch):
+    db = scratch_database(spark)
+    table, clean_table = f"{db}.staging", f"{db}.clean"
+    staging.fill_staging(spark, table, old)
+    publish.write_clean_table(spark.table(table), clean_table)
+    merged = publish.merge_clean_table(spark, clean_table, table, batch)
+    full = clean.clean_readings(old.unionByName(batch), keep_ingestion_id=True)
+    return Counter(map(tuple, merged.collect())), Counter(map(tuple, full.select(*merged.columns).collect()))
+
+
+def test_a_frozen_run_that_ends_just_before_the_batch_keeps_its_flags(spark):
+    old = readings(spark, [(k + 1, 1, 10 * k, "20.00", A if k < 12 else B, "3.90") for k in range(13)])
+    merged, full = merged_and_full(spark, old, readings(spark, [(14, 1, 130, "20.00", B, "3.90")]))
+    assert merged == full
+    assert sum(row[-1] for row in merged.elements()) == 12
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_random_histories_with_ties_equal_a_full_rewrite(spark, seed):
+    rng = random.Random(seed)
+    row = lambda i, low, high: (i, rng.randrange(1, 5), rng.randrange(low, high), "20.00", rng.choice([A] * 14 + [B, None]), "3.90")
+    old, batch = [row(i, 0, 90) for i in range(240)], [row(i, 60 + 10 * seed, 110) for i in range(240, 260)]
+    merged, full = merged_and_full(spark, readings(spark, old), readings(spark, batch))
+    assert merged == full
+
+
+def test_every_bucket_of_the_clustered_table_reads_in_order(spark):
+    rows = [(i, i % 40, (i * 37) % 1000, "20.00", A, "3.90") for i in range(2000)]
+    table = f"{scratch_database(spark)}.clustered"
+    stored = publish.write_clustered(readings(spark, rows).repartition(8), table)
+    assert stored.count() == 2000
+    files = stored.inputFiles()
+    assert len({f.rsplit("_", 1)[1] for f in files}) == len(files)
+    for file in files:
+        keys = [tuple(r) for r in spark.read.parquet(file).select("probe_id", "timestamp_utc").collect()]
+        assert keys == sorted(keys)

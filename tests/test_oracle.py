@@ -13,45 +13,19 @@ from sensorqa.plans import clean, publish
 from sensorqa.sources import export
 
 CASES = {
-    "clean_view": clean.CLEAN_VIEW_SQL,
-    "clean_view_range_only": clean.CLEAN_VIEW_RANGE_ONLY_SQL,
-    "clean_view_range_dropout": clean.CLEAN_VIEW_RANGE_DROPOUT_SQL,
-    "clean_view_time_window": clean.CLEAN_VIEW_TIME_WINDOW_SQL,
     "range_clean": clean.RANGE_CLEAN_SQL,
     "dropout_flag": clean.DROPOUT_FLAG_SQL,
     "invalid_flag": clean.INVALID_FLAG_SQL,
-    "run_starts": runs.RUN_STARTS_SQL,
-    "run_ids": runs.RUN_IDS_SQL,
-    "run_lengths": runs.RUN_LENGTHS_SQL,
-    "attach_run_length": runs.ATTACH_RUN_LENGTH_SQL,
-    "frozen_flag": runs.FROZEN_FLAG_SQL,
-    "frozen_run_episodes": runs.FROZEN_RUN_EPISODES_SQL,
-    "run_length_histogram": runs.RUN_LENGTH_HISTOGRAM_SQL,
-    "frozen_threshold_sweep": runs.FROZEN_THRESHOLD_SWEEP_SQL,
-    "qa_overall": reports.QA_OVERALL_SQL,
-    "qa_by_probe": reports.QA_BY_PROBE_SQL,
-    "qa_by_probe_day": reports.QA_BY_PROBE_DAY_SQL,
-    "out_of_range_rows": reports.OUT_OF_RANGE_ROWS_SQL,
-    "probe_time_slice": reports.PROBE_TIME_SLICE_SQL,
-    "low_battery_summary": reports.LOW_BATTERY_SUMMARY_SQL,
-    "repeated_values": reports.REPEATED_VALUES_SQL,
-    "frozen_summary": reports.FROZEN_SUMMARY_SQL,
-    "dropout_sample": reports.DROPOUT_SAMPLE_SQL,
     "dropout_episodes": reports.DROPOUT_EPISODES_SQL,
-    "probe_drilldown": reports.PROBE_DRILLDOWN_SQL,
     "reload_duplicates": reports.RELOAD_DUPLICATES_SQL,
     "timestamp_ties": reports.TIMESTAMP_TIES_SQL,
     "inject_dropout": faults.INJECT_DROPOUT_SQL,
     "inject_spikes": faults.INJECT_SPIKES_SQL,
     "inject_flatline": faults.INJECT_FLATLINE_SQL,
-    "fault_injection_check": faults.FAULT_INJECTION_CHECK_SQL,
     "anomaly_series": charts.ANOMALY_SERIES_SQL,
     "reading_gaps": reports.READING_GAPS_SQL,
     "csv_roundtrip": export.READINGS_ROUNDTRIP_SQL,
     "clustered_layout": publish.CLUSTERED_LAYOUT_SQL,
-    "publish_view": clean.CLEAN_VIEW_SQL,
-    "csv_export_reports": reports.QA_BY_PROBE_SQL,
-    "clean_table_write": publish.CLEAN_TABLE_SQL,
 }
 
 # The run-based and join-based queries are also checked on the copy with

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import timedelta
 from decimal import Decimal
 
@@ -22,7 +23,7 @@ reading = st.tuples(
     st.sampled_from(["2.50", "3.90"]),
 )
 tables = st.lists(reading, min_size=1, max_size=60)
-SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+SETTINGS = settings(max_examples=12, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 
 def _df(spark, rows):
@@ -30,13 +31,13 @@ def _df(spark, rows):
 
 
 @SETTINGS
-@given(rows=tables, target=st.sampled_from([None, 1, 4, 25]), ties=st.sampled_from(["range", "rows"]))
+@given(rows=tables, target=st.sampled_from([None, 60, 240, 10**9]), ties=st.sampled_from(["range", "rows"]))
 def test_labels_equal_brute_force(spark, rows, target, ties):
     df = _df(spark, rows)
     dicts = [dict(ingestion_id=i + 1, probe_id=p, timestamp_utc=NAIVE_START + timedelta(minutes=m),
                   raw_temp_c=None if t is None else Decimal(t)) for i, (p, m, t, _, _) in enumerate(rows)]
     expected = reference_runs.label(dicts, ties=ties)
-    got = label_runs(df.repartition(3), RunSpec(value="raw_temp_c", ties=ties), target_rows=target).rows
+    got = label_runs(df.repartition(3), RunSpec(value="raw_temp_c", ties=ties), grid_seconds=target).rows
     assert {r.ingestion_id: (r.run_start, r.run_id, r.run_length) for r in got.collect()} == expected
 
 
@@ -46,12 +47,12 @@ def test_clean_view_keeps_rows_and_reports_add_up(spark, rows):
     df = _df(spark, rows)
     view = clean_view(df)
     raw_cols = ["probe_id", "timestamp_utc", "raw_moisture_pct", "raw_temp_c", "battery_v"]
-    assert sorted(map(tuple, view.select(*raw_cols).collect())) == sorted(map(tuple, df.select(*raw_cols).collect()))
+    assert Counter(map(tuple, view.select(*raw_cols).collect())) == Counter(map(tuple, df.select(*raw_cols).collect()))
     overall = tuple(reports.qa_overall(view).first())
     per_probe = [tuple(r)[1:] for r in reports.qa_by_probe(view).collect()]
     assert overall == tuple(sum(c) for c in zip(*per_probe))
     shuffled = clean_view(df.repartition(5).sortWithinPartitions("battery_v"))
-    assert sorted(map(tuple, shuffled.collect())) == sorted(map(tuple, view.collect()))
+    assert Counter(map(tuple, shuffled.collect())) == Counter(map(tuple, view.collect()))
 
 
 def test_empty_table_gives_zeros_overall_and_no_probe_rows(spark):
@@ -78,4 +79,4 @@ def test_time_window_equals_full_view_filtered(spark, rows, lo, width):
     got = clean_view_between(df, start, end)
     ts = F.col("timestamp_utc")
     want = clean_view(df).where((ts >= F.lit(start)) & (ts < F.lit(end)))
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))

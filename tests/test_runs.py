@@ -18,8 +18,8 @@ from sensorqa.plans.clean import clean_view
 A, B = "12.50", "13.00"
 
 
-def frozen_count(df, target_rows=None):
-    return runs.frozen_flags(df, target_rows=target_rows).where("frozen_temp_flag").count()
+def frozen_count(df, grid_seconds=None):
+    return runs.frozen_flags(df, grid_seconds=grid_seconds).where("frozen_temp_flag").count()
 
 
 @pytest.mark.parametrize("seq, expected", [
@@ -34,7 +34,7 @@ def frozen_count(df, target_rows=None):
 def test_frozen_rule_cases(spark, seq, expected):
     df = temps(spark, seq)
     assert frozen_count(df) == expected
-    assert frozen_count(df, target_rows=3) == expected
+    assert frozen_count(df, grid_seconds=3) == expected
 
 
 def test_gaps_do_not_break_runs_and_probes_do(spark):
@@ -91,7 +91,7 @@ def _random_rows(seed, probes=(1, 2, 3), busy=1, n_busy=1500, n_other=150):
     return rows
 
 
-@pytest.mark.parametrize("target", [None, 200, 9])
+@pytest.mark.parametrize("target", [None, 60, 10**9])
 @pytest.mark.parametrize("ties", ["range", "rows"])
 def test_labels_match_brute_force_at_any_segmentation(spark, target, ties):
     rows = _random_rows(7)
@@ -100,8 +100,7 @@ def test_labels_match_brute_force_at_any_segmentation(spark, target, ties):
                   raw_temp_c=None if v is None else Decimal(v)) for i, p, m, _, v, _ in rows]
     expected = reference_runs.label(dicts, ties=ties)
     spec = RunSpec(value="raw_temp_c", ties=ties)
-    labels = label_runs(df, spec, target_rows=target)
-    assert labels.split == (target is not None)
+    labels = label_runs(df, spec, grid_seconds=target)
     got = {r.ingestion_id: (r.run_start, r.run_id, r.run_length) for r in labels.rows.collect()}
     assert got == expected
     # The run table agrees with the rows: lengths, first values and times of measured rows.
@@ -158,8 +157,8 @@ def test_dropout_episodes_match_brute_force(spark):
     rows = _random_rows(5)
     df = readings(spark, [(i, p, m, None if v == "2.79" else mo, None if v == "2.79" else t, v)
                           for i, p, m, mo, t, v in rows])
-    for target in (None, 50):
-        got = Counter((r.probe_id, r.dropout_rows) for r in reports.dropout_episodes(df, target_rows=target).collect())
+    for target in (None, 600):
+        got = Counter((r.probe_id, r.dropout_rows) for r in reports.dropout_episodes(df, grid_seconds=target).collect())
         data = sorted(df.collect(), key=lambda r: (r.probe_id, r.timestamp_utc, r.ingestion_id))
         expected = Counter()
         run = 0
@@ -189,9 +188,9 @@ def test_previous_row_matches_brute_force_at_any_segmentation(spark):
         rs.sort()
         for k, (m, i, v) in enumerate(rs):
             expected[i] = None if k == 0 else (None if rs[k - 1][2] is None else Decimal(rs[k - 1][2]))
-    for target in (None, 40):
+    for target in (None, 600):
         got = {r.ingestion_id: r.prev_raw_temp_c
-               for r in with_previous(df, ["raw_temp_c", "timestamp_utc"], target_rows=target).collect()}
+               for r in with_previous(df, ["raw_temp_c", "timestamp_utc"], grid_seconds=target).collect()}
         assert got == expected
 
 
@@ -199,7 +198,7 @@ def test_reading_gaps_lists_missing_stretches(spark):
     df = temps(spark, [A] * 5, times=[0, 10, 200, 210, 400])
     gaps = [(r.gap_seconds) for r in reports.reading_gaps(df).collect()]
     assert gaps == [190 * 60.0, 190 * 60.0]
-    assert reports.reading_gaps(df, target_rows=2).count() == 2
+    assert reports.reading_gaps(df, grid_seconds=2).count() == 2
 
 
 def test_split_busy_probes_give_the_same_flags_on_real_data(spark, data_root):
@@ -209,9 +208,8 @@ def test_split_busy_probes_give_the_same_flags_on_real_data(spark, data_root):
 
     for scale in ("sf0.01", "odd"):
         df = read_table(spark, os.path.join(data_root, scale), "telemetry")
-        plain = runs.temperature_runs(df)
-        split = runs.temperature_runs(df, target_rows=1500)
-        assert not plain.split and split.split
+        plain = runs.temperature_runs(df, grid_seconds=10**9)
+        split = runs.temperature_runs(df)
         cols = ["ingestion_id", "new_temp_run_flag", "temp_run_id", "temp_run_length"]
         assert sorted(map(tuple, split.rows.select(*cols).collect())) == \
             sorted(map(tuple, plain.rows.select(*cols).collect()))
@@ -235,6 +233,20 @@ def test_split_dropout_episodes_and_gaps_match_on_real_data(spark, data_root):
     for scale in ("sf0.01", "odd"):
         df = read_table(spark, os.path.join(data_root, scale), "telemetry")
         for report in (reports.dropout_episodes, reports.reading_gaps):
-            plain = sorted(map(tuple, report(df).collect()))
-            split = sorted(map(tuple, report(df, target_rows=1500).collect()))
+            plain = sorted(map(tuple, report(df, grid_seconds=10**9).collect()))
+            split = sorted(map(tuple, report(df).collect()))
             assert split == plain and plain
+
+
+def test_a_busy_hour_spreads_over_segments_and_the_plan_holds_no_data(spark, scratch):
+    path = f"{scratch}/readings"
+    temps(spark, [A] * 20, times=[k // 4 for k in range(20)]).write.parquet(path)
+    flagged = lambda: runs.frozen_flags(spark.read.schema(readings(spark, []).schema).parquet(path), grid_seconds=60)
+    assert flagged().where("frozen_temp_flag").count() == 20
+    temps(spark, [A] * 9 + [B], start_id=100, times=range(5, 15)).write.mode("append").parquet(path)
+    assert flagged().where("frozen_temp_flag").count() == 29
+
+
+def test_gaps_leave_out_readings_of_a_reset_clock(spark):
+    df = temps(spark, [A] * 3, times=[-26 * 365 * 24 * 60 - 60 * 24 * 400, 0, 10])
+    assert reports.reading_gaps(df).count() == 0
