@@ -271,7 +271,7 @@ READING_GAPS_SQL = """
 WITH ordered AS (
     SELECT probe_id, timestamp_utc,
            LAG(timestamp_utc) OVER (PARTITION BY probe_id ORDER BY timestamp_utc, ingestion_id) AS prev_ts
-    FROM telemetry
+    FROM telemetry WHERE timestamp_utc >= TIMESTAMPTZ '2000-01-02 00:00:00+00'
 )
 SELECT probe_id, prev_ts AS gap_start, timestamp_utc AS gap_end,
        CAST(epoch_us(timestamp_utc) - epoch_us(prev_ts) AS DOUBLE) / 1000000 AS gap_seconds
