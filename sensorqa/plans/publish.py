@@ -9,20 +9,69 @@ from pyspark.sql import types as T
 from sensorqa.operators import reports
 from sensorqa.operators.joins import broadcast_if_small
 from sensorqa.plans import clean, load
-from sensorqa.schema import CLEAN_VIEW_NAME, QA_COUNT_COLUMNS
+from sensorqa.schema import CLEAN_VIEW_NAME, DEFAULT_RULES, QA_COUNT_COLUMNS, Rules
 from sensorqa.sources import export, staging
 
 QA_SUMMARY_SCHEMA = T.StructType([T.StructField(c, T.LongType()) for c in QA_COUNT_COLUMNS])
 PROBE_SUMMARY_SCHEMA = T.StructType([T.StructField("probe_id", T.IntegerType()), *QA_SUMMARY_SCHEMA.fields])
 
 
-def publish_view(spark: SparkSession, raw: DataFrame, name: str = CLEAN_VIEW_NAME) -> DataFrame:
-    """Creates or replaces the named clean view over ``raw`` and returns it read by name.
+# The clean layer as a view's text.  Readings are cut into hourly cells, so a busy
+# probe is spread over many tasks; only one row per probe and cell is windowed by probe.
+CLEAN_VIEW_DDL = """
+CREATE OR REPLACE VIEW {name} AS
+WITH numbered AS (
+    SELECT *, ROW_NUMBER() OVER in_order AS place,
+           IF(raw_temp_c = LAG(raw_temp_c) OVER in_order, 0, 1) AS opens
+    FROM (SELECT *, FLOOR(UNIX_MICROS(timestamp_utc) / 3600000000) AS cell FROM {source})
+    WINDOW in_order AS (PARTITION BY probe_id, cell ORDER BY timestamp_utc, ingestion_id)
+), pieced AS (
+    SELECT *, SUM(opens) OVER (PARTITION BY probe_id, cell ORDER BY timestamp_utc) AS piece FROM numbered
+), measured AS (
+    SELECT *, COUNT(raw_temp_c) OVER (PARTITION BY probe_id, cell, piece) AS here FROM pieced
+), cells AS (
+    SELECT probe_id, cell, SUM(opens) AS opened, MIN(piece) AS head, MAX(piece) AS tail,
+           MIN_BY(here, piece) AS head_count, MAX_BY(here, piece) AS tail_count,
+           MIN_BY(raw_temp_c, place) AS enters, MAX_BY(raw_temp_c, place) AS leaves
+    FROM measured GROUP BY probe_id, cell
+), joined AS (
+    SELECT *, IF(enters = LAG(leaves) OVER (PARTITION BY probe_id ORDER BY cell), 1, 0) AS joins FROM cells
+), placed AS (
+    SELECT *, SUM(opened - joins) OVER (PARTITION BY probe_id ORDER BY cell) - opened AS shift FROM joined
+), ends AS (
+    SELECT probe_id, cell, head, tail, EXPLODE(IF(head = tail,
+               ARRAY(STRUCT(head AS piece, head + shift AS run, head_count AS n)),
+               ARRAY(STRUCT(head AS piece, head + shift AS run, head_count AS n),
+                     STRUCT(tail AS piece, tail + shift AS run, tail_count AS n)))) AS edge
+    FROM placed
+), totals AS (
+    SELECT *, SUM(edge.n) OVER (PARTITION BY probe_id, edge.run) AS total FROM ends
+), whole AS (
+    SELECT probe_id, cell, MIN(head) AS head, MAX(tail) AS tail,
+           MIN_BY(total, edge.piece) AS head_total, MAX_BY(total, edge.piece) AS tail_total
+    FROM totals GROUP BY probe_id, cell
+)
+SELECT m.probe_id, m.timestamp_utc, m.raw_moisture_pct,
+       CASE WHEN m.raw_moisture_pct BETWEEN {rules.moisture_lo} AND {rules.moisture_hi} THEN m.raw_moisture_pct END
+           AS clean_moisture_pct,
+       m.raw_temp_c, m.battery_v,
+       COALESCE(m.battery_v < {rules.low_battery} AND m.raw_moisture_pct IS NULL AND m.raw_temp_c IS NULL, FALSE)
+           AS battery_dropout_flag,
+       CASE m.piece WHEN w.head THEN w.head_total WHEN w.tail THEN w.tail_total ELSE m.here END >= {rules.min_run}
+           AS frozen_temp_flag
+FROM measured m JOIN whole w ON m.probe_id <=> w.probe_id AND m.cell <=> w.cell
+"""
+
+
+def publish_view(spark: SparkSession, source: str, name: str = CLEAN_VIEW_NAME, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Creates or replaces the clean view ``name`` over a staging table and returns it read by name.
 
-    The view stores a plan, not data: reading it again after the staging
-    table grows reflects the new rows.
+    ``source`` is a table name, or a folder written as parquet.`path`.  The view
+    is kept in the catalog as SQL text, so every session sees it and each read
+    covers the rows the table holds by then.
     """
-    clean.clean_view(raw).createOrReplaceTempView(name)
+    spark.catalog.dropTempView(name)
+    spark.sql(CLEAN_VIEW_DDL.format(name=name, source=source, rules=rules))
     return spark.table(name)
 
 
@@ -128,7 +177,7 @@ def full_refresh(spark: SparkSession, staging_table: str, landing_root: str, rep
     """
     staging.reset_staging(spark, staging_table, view)
     load.load_files(spark, staging_table, landing_root, rejects_path=rejects_path)
-    published = publish_view(spark, spark.table(staging_table), view)
+    published = publish_view(spark, staging_table, view)
     _, probe_path = export_reports(published, reports_dir)
     return read_probe_summary(spark, probe_path)
 

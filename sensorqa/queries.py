@@ -237,7 +237,7 @@ def publish_view(spark: SparkSession, folder: str) -> DataFrame:
     """Publishes the clean view under its fixed name and reads it through that name."""
     from sensorqa.plans import publish
 
-    return publish.publish_view(spark, _telemetry(spark, folder))
+    return publish.publish_view(spark, f"parquet.`{tables.table_path(folder, tables.TELEMETRY)}`")
 
 
 def csv_export_reports(spark: SparkSession, folder: str) -> DataFrame:
