@@ -7,10 +7,11 @@ in file-name then line order, without deduplication.
 
 With a commit log, loads survive being stopped at any point.  Before a
 group of files is written, an *intent* record with each file's id range is
-logged; after the write, a *committed* record.  A new run first settles
-every open intent by counting the staging rows in its id range (the append
-is one write job, so it is all or nothing), then skips committed files and
-numbers the rest above the new maximum.  A file is known by its name.
+logged; after the write, a *committed* record.  A new run first settles the
+group whose commit is missing by counting the staging rows in its id range:
+all there is a commit, none is a group to load anew, and of a part only the
+missing rows are appended, under their logged ids.  Then it skips committed
+files and numbers the rest above every id in use.  A file is known by its name.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ LOG_SCHEMA = T.StructType([
     T.StructField("status", T.StringType()),
 ])
 
+REJECTS_SCHEMA = "file_name string, line_no long, field string, reason string, value string, line string"
+
 
 @dataclass
 class LoadPlan:
@@ -46,6 +49,7 @@ class LoadPlan:
     files: DataFrame  # file_name, data_lines, bad_lines, accepted, appended_rows, first_bad_line
     problems: DataFrame  # file_name, line_no, field, value, reason
     accepted_rows: DataFrame  # file_name, line_no and the typed reading columns of accepted files
+    lines: DataFrame  # file_name, line_no, line
 
 
 def problems_of(typed: DataFrame) -> DataFrame:
@@ -84,7 +88,7 @@ def plan_load(lines: DataFrame) -> LoadPlan:
     rows = conform.conform_types(typed)
     side = broadcast_if_small(accepted)
     accepted_rows = rows.join(side, rows["file_name"] == side["_af"], "left_semi")
-    return LoadPlan(files=files, problems=problems, accepted_rows=accepted_rows)
+    return LoadPlan(files=files, problems=problems, accepted_rows=accepted_rows, lines=lines)
 
 
 def number_rows(accepted_rows: DataFrame, files: DataFrame, after_id: int) -> DataFrame:
@@ -112,28 +116,48 @@ def _write_log(records: DataFrame, log_path: str) -> None:
     records.select(*[F.col(f.name).cast(f.dataType) for f in LOG_SCHEMA.fields]).write.mode("append").parquet(log_path)
 
 
-def settle_open_intents(spark: SparkSession, table: str, log_path: str) -> None:
-    """Marks every open intent committed (its rows are all in the table) or abandoned (none are)."""
+def _ids_between(spark: SparkSession, table: str, first: int, last: int) -> DataFrame:
+    """The ingestion ids in a range; the bounds reach the scan and skip most of the table."""
+    return spark.table(table).where(F.col("ingestion_id").between(first, last)).select("ingestion_id")
+
+
+def settle_open_intents(spark: SparkSession, table: str, log_path: str, plan: LoadPlan) -> DataFrame:
+    """Settles every group of files that was announced in the log but never committed.
+
+    Returns the number of missing rows appended per file (``file_name, _added``).
+    """
+    added = spark.createDataFrame([], "file_name string, _added long")
     log = _read_log(spark, log_path)
     if log is None:
-        return
-    intents = log.where(F.col("status") == "intent")
+        return added
     finals = log.where(F.col("status") != "intent").select("run_id", "file_name")
-    open_intents = intents.join(finals, ["run_id", "file_name"], "left_anti")
-    side = broadcast_if_small(open_intents)
-    if side.count() == 0:
-        return
+    opened = log.where(F.col("status") == "intent").join(finals, ["run_id", "file_name"], "left_anti").checkpoint(eager=True)
     spark.catalog.refreshTable(table)
-    ids = spark.table(table).select("ingestion_id")
-    found = ids.join(side, (ids["ingestion_id"] >= side["first_id"]) & (ids["ingestion_id"] <= side["last_id"])) \
-        .groupBy("run_id", "file_name").agg(F.count(F.lit(1)).alias("_found"))
-    settled = side.join(found, ["run_id", "file_name"], "left").withColumn("_found", F.coalesce("_found", F.lit(0)))
-    settled = settled.checkpoint(eager=True)
-    partial = settled.where((F.col("_found") != 0) & (F.col("_found") != F.col("rows"))).count()
-    if partial:
-        raise RuntimeError(f"{partial} logged file(s) are only partly in {table}; refusing to continue")
-    _write_log(settled.withColumn("status", F.when(F.col("_found") == 0, F.lit("abandoned"))
-                                  .otherwise(F.lit("committed"))), log_path)
+    # A run leaves at most one group open, and a group's ids are one range.
+    groups = opened.groupBy("run_id").agg(F.min("first_id").alias("first"), F.max("last_id").alias("last"),
+                                          F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("files"))
+    for group in groups.collect():
+        files = opened.where(F.col("run_id") == group["run_id"])
+        there = _ids_between(spark, table, group["first"], group["last"])
+        found = there.count()
+        if 0 < found < group["rows"]:
+            named = files.select("file_name", F.col("rows").alias("data_lines"), (F.col("first_id") - 1).alias("_offset"))
+            same = plan.files.where(F.col("accepted")).join(named, ["file_name", "data_lines"], "left_semi").count()
+            if same != group["files"]:
+                raise RuntimeError(f"files partly in {table} are gone or changed; load them again as they were")
+            rows = number_rows(plan.accepted_rows, named, 0)
+            missing = rows.join(there, "ingestion_id", "left_anti").checkpoint(eager=True)
+            staging.append_rows(missing, table)
+            added = added.unionByName(missing.groupBy("file_name").agg(F.count(F.lit(1)).alias("_added")))
+        _write_log(files.withColumn("status", F.lit("committed" if found else "abandoned")), log_path)
+    return added
+
+
+def last_used_id(spark: SparkSession, table: str, log_path: str | None) -> int:
+    """The largest ingestion id in the table or the log; with a log only later ids are looked for in the table."""
+    log = _read_log(spark, log_path)
+    logged = log.agg(F.max("last_id")).first()[0] if log is not None else None
+    return staging.max_ingestion_id(spark, table, above=logged)
 
 
 def committed_files(spark: SparkSession, log_path: str | None) -> DataFrame | None:
@@ -143,6 +167,29 @@ def committed_files(spark: SparkSession, log_path: str | None) -> DataFrame | No
     return log.where(F.col("status") == "committed").select("file_name").distinct()
 
 
+def write_rejects(spark: SparkSession, plan: LoadPlan, rejects_path: str) -> None:
+    """Adds the problems of newly refused files, with their lines, to the rejects output."""
+    refused = plan.files.where(~F.col("accepted")).select("file_name")
+    if path_exists(spark, rejects_path):
+        refused = refused.join(spark.read.parquet(rejects_path).select("file_name"), "file_name", "left_anti")
+    refused = refused.checkpoint(eager=True)
+    if not refused.isEmpty():
+        problems = plan.problems.join(refused, "file_name", "left_semi")
+        problems.join(plan.lines, ["file_name", "line_no"]).write.mode("append").parquet(rejects_path)
+
+
+def read_rejects(spark: SparkSession, rejects_path: str) -> DataFrame:
+    """Every problem of the refused files: the line, the field, the reason and the text as sent.
+
+    A missing folder means that nothing was refused.
+    """
+    if not path_exists(spark, rejects_path):
+        return spark.createDataFrame([], REJECTS_SCHEMA)
+    reason = F.when(F.col("field") == "line", F.lit("field_count")).otherwise(F.col("reason"))
+    return spark.read.parquet(rejects_path).select(
+        "file_name", "line_no", "field", reason.alias("reason"), "value", F.regexp_replace("line", "\r$", "").alias("line"))
+
+
 def load_lines(spark: SparkSession, table: str, lines: DataFrame, log_path: str | None = None,
                rejects_path: str | None = None, files_per_commit: int | None = None,
                on_written: Callable[[int], None] | None = None) -> DataFrame:
@@ -150,22 +197,23 @@ def load_lines(spark: SparkSession, table: str, lines: DataFrame, log_path: str
 
     ``files_per_commit`` groups accepted files into separate appends (all in
     one by default); ``on_written`` is called after each group's rows are
-    written and before its commit is logged.
+    written and before its commit is logged.  The report counts the rows that
+    this call appends.  ``rejects_path`` keeps each refused file's problems
+    once, however often the file is loaded.
     """
-    if log_path:
-        settle_open_intents(spark, table, log_path)
     plan = plan_load(lines)
     files = plan.files
-    refused = files.where(~F.col("accepted")).select(F.col("file_name").alias("_rf"))
-    if rejects_path and refused.count() > 0:
-        rejects = plan.problems.join(broadcast_if_small(refused), plan.problems["file_name"] == F.col("_rf"),
-                                     "left_semi")
-        rejects.write.mode("append").parquet(rejects_path)
-
+    if rejects_path:
+        write_rejects(spark, plan, rejects_path)
     todo = files.where(F.col("accepted") & (F.col("data_lines") > 0))
-    done = committed_files(spark, log_path)
-    if done is not None:
-        todo = todo.join(done, "file_name", "left_anti")
+    if log_path:
+        added = settle_open_intents(spark, table, log_path, plan)
+        done = committed_files(spark, log_path)
+        if done is not None:
+            todo = todo.join(done, "file_name", "left_anti")
+            earlier = done.join(added, "file_name", "left").select("file_name", F.coalesce("_added", F.lit(0)).alias("_now"))
+            files = files.join(earlier, "file_name", "left").withColumn(
+                "appended_rows", F.coalesce("_now", "appended_rows")).drop("_now").checkpoint(eager=True)
     per_commit = files_per_commit or (1 << 62)
     todo = exclusive_prefix_sum(todo.withColumn("_one", F.lit(1)), ["file_name"], ["data_lines", "_one"],
                                 ["_offset", "_rank"])
@@ -173,9 +221,11 @@ def load_lines(spark: SparkSession, table: str, lines: DataFrame, log_path: str
     groups = todo.agg(F.max("_group").alias("g")).first()["g"]
     if groups is None:
         return files
-    after = staging.max_ingestion_id(spark, table)
+    after = last_used_id(spark, table, log_path)
     run_id = uuid.uuid4().hex
     numbered = number_rows(plan.accepted_rows, todo.select("file_name", "data_lines", "_offset"), after)
+    if groups > 0:
+        numbered = numbered.checkpoint(eager=True)  # typed once, then read by every group
     for g in range(int(groups) + 1):
         group_files = todo.where(F.col("_group") == g)
         if log_path:
@@ -198,5 +248,16 @@ def load_lines(spark: SparkSession, table: str, lines: DataFrame, log_path: str
 
 
 def load_files(spark: SparkSession, table: str, landing_root: str, **kwargs) -> DataFrame:
-    """Reads every uploaded file under ``landing_root`` and loads it; see :func:`load_lines`."""
-    return load_lines(spark, table, landing.read_lines(spark, landing_root), **kwargs)
+    """Reads every uploaded file under ``landing_root`` and loads it; see :func:`load_lines`.
+
+    Spark's readers pass over names that start with ``_`` or ``.``.  The report
+    lists these as not accepted, with unknown line counts, so that they can be
+    renamed and sent again.
+    """
+    report = load_lines(spark, table, landing.read_lines(spark, landing_root), **kwargs)
+    unread = landing.unread_names(spark, landing_root)
+    if not unread:
+        return report
+    names = spark.createDataFrame([(n,) for n in unread], "file_name string")
+    return report.unionByName(names.select("file_name", F.lit(False).alias("accepted"), F.lit(0).cast("long").alias(
+        "appended_rows")), allowMissingColumns=True)

@@ -61,6 +61,23 @@ def read_lines(spark: SparkSession, root: str) -> DataFrame:
     return number_lines(raw, qualified_root(spark, root))
 
 
+def unread_names(spark: SparkSession, root: str) -> list[str]:
+    """Files and folders under ``root``, by relative name, that Spark's readers pass over as hidden.
+
+    Each folder level is matched by pattern on the storage side, so only the
+    hidden names themselves are fetched.
+    """
+    jvm = spark.sparkContext._jvm
+    base = qualified_root(spark, root)
+    fs = jvm.org.apache.hadoop.fs.Path(base).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names, level = [], base
+    while len(fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{level}/*")) or []):
+        hidden = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{level}/[_.]*")) or []
+        names += [status.getPath().toString()[len(base) + 1:] for status in hidden]
+        level += "/*"
+    return sorted(n for n in names if not n.endswith("_SUCCESS"))
+
+
 def field_count(line) -> object:
     """Number of comma-separated fields on a line, commas inside quotes not counted."""
     return F.size(F.split(F.regexp_replace(line, QUOTED_FIELD, ""), ",", -1)).cast("int")

@@ -145,6 +145,45 @@ def test_restart_after_a_stop_loads_each_file_once(spark, scratch):
     assert per_probe == {0: 2, 1: 2, 2: 2, 3: 2}
 
 
+def test_a_half_written_group_is_completed(spark, scratch):
+    for k in range(3):
+        _write(scratch, f"f{k}.csv", ["h", *[f"{k},2026-06-15 00:{m:02d}:00,1,2,3" for m in range(10)]])
+    log_path = scratch_path(spark, "log")
+    table = _staging(spark, golden(spark))
+
+    class Stop(Exception):
+        pass
+
+    def crash(group):
+        raise Stop()
+
+    with pytest.raises(Stop):
+        load.load_files(spark, table, scratch, log_path=log_path, on_written=crash)
+    # The same log over a table that holds only a part of the group's rows.
+    part = _staging(spark, spark.table(table).where("ingestion_id <= 1296 or ingestion_id % 4 = 0"))
+    before = spark.table(part).count()
+    report = load.load_files(spark, part, scratch, log_path=log_path)
+    assert spark.table(part).count() == 1296 + 30 == before + report.agg(F.sum("appended_rows")).first()[0]
+    assert sorted(map(tuple, spark.table(part).collect())) == sorted(map(tuple, spark.table(table).collect()))
+    again = load.load_files(spark, part, scratch, log_path=log_path)
+    assert again.agg(F.sum("appended_rows")).first()[0] == 0 and spark.table(part).count() == 1296 + 30
+
+
+def test_refusals_are_kept_once_and_hidden_names_are_reported(spark, uploads):
+    _write(uploads, "inbox/c/_late.csv", ["h", "1,2026-06-15 00:00:00,1,2,3"])
+    table, rejects = _staging(spark, golden(spark)), scratch_path(spark, "rejects")
+    assert load.read_rejects(spark, rejects).count() == 0
+    report = load.load_files(spark, table, uploads, rejects_path=rejects)
+    hidden = report.where("file_name = 'inbox/c/_late.csv'").first()
+    assert not hidden.accepted and hidden.appended_rows == 0 and hidden.data_lines is None
+    first = sorted(map(str, load.read_rejects(spark, rejects).collect()))
+    load.load_files(spark, table, uploads, rejects_path=rejects)
+    assert sorted(map(str, load.read_rejects(spark, rejects).collect())) == first
+    reasons = {(r.line_no, r.field): r.reason for r in load.read_rejects(spark, rejects).collect()}
+    assert reasons == {(2, "raw_moisture_pct"): "malformed", (3, "timestamp_utc"): "malformed", (4, "line"): "field_count",
+                       (5, "probe_id"): "missing", (6, "line"): "field_count", (7, "raw_moisture_pct"): "malformed"}
+
+
 def test_csv_round_trip_is_lossless(spark):
     df = golden(spark)
     path = scratch_path(spark, "roundtrip")
