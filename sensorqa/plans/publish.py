@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sensorqa.operators import reports
+from sensorqa.operators import health, reports
 from sensorqa.operators.joins import broadcast_if_small
 from sensorqa.plans import clean, load
 from sensorqa.schema import CLEAN_VIEW_NAME, DEFAULT_RULES, QA_COUNT_COLUMNS, Rules
@@ -102,6 +102,12 @@ def write_clean_table(raw: DataFrame, table: str, buckets: int = 16) -> DataFram
     return read_clean_table(raw.sparkSession, table)
 
 
+def write_timeline(raw: DataFrame, table: str) -> DataFrame:
+    """Writes the health timeline of all probes as a table, replacing any earlier one."""
+    health.health_timeline(raw).write.mode("overwrite").format("parquet").saveAsTable(table)
+    return raw.sparkSession.table(table)
+
+
 def read_clean_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table).select("ingestion_id", *clean.CLEAN_COLUMNS)
 

@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorqa import tables
-from sensorqa.operators import charts, faults, reports, runs
+from sensorqa.operators import cadence, charts, faults, health, reports, runs
 from sensorqa.plans import clean
 
 UTC = timezone.utc
@@ -262,3 +262,38 @@ def clean_table_write(spark: SparkSession, folder: str) -> DataFrame:
 def reading_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Stretches of more than an hour without any reading, per probe."""
     return reports.reading_gaps(_telemetry(spark, folder))
+
+
+# Cadence and health -------------------------------------------------------
+
+def cadence_gap_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaps judged against each probe's own reporting interval."""
+    return cadence.cadence_gaps(_telemetry(spark, folder))
+
+
+def cadence_aware_frozen_flag(spark: SparkSession, folder: str) -> DataFrame:
+    """Frozen flag with a run threshold per probe."""
+    return cadence.cadence_frozen_flags(_telemetry(spark, folder))
+
+
+def duplicate_free_clean_view(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean layer over readings counted once."""
+    return health.without_reloads(_telemetry(spark, folder))
+
+
+def hourly_trusted_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly means of trustworthy readings with fault counts."""
+    return health.hourly_trusted(health.without_reloads(_telemetry(spark, folder)))
+
+
+def fleet_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Reporting, silent and powerless probes per hour."""
+    return health.fleet_coverage(_telemetry(spark, folder))
+
+
+def probe_health_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes each probe's stretches of unchanged flags as a table; returns the table."""
+    from sensorqa.plans import publish
+    from sensorqa.workspace import scratch_database
+
+    return publish.write_timeline(_telemetry(spark, folder), f"{scratch_database(spark)}.probe_health")
