@@ -243,7 +243,7 @@ HAVING COUNT(DISTINCT (raw_moisture_pct, raw_temp_c, battery_v)) >= 2
 """
 
 
-def reading_gaps(raw: DataFrame, max_gap_seconds: int = 3600, clock_reset: str = "2000-01-02", grid_seconds: float | None = None) -> DataFrame:
+def reading_gaps(raw: DataFrame, max_gap_seconds: int = 3600, clock_reset: str = "2000-01-02T00:00:00Z", grid_seconds: float | None = None) -> DataFrame:
     """Stretches where a probe's readings never arrived: consecutive readings further apart than the limit.
 
     A battery dropout still delivers rows; a gap is the absence of rows, which
@@ -255,7 +255,7 @@ def reading_gaps(raw: DataFrame, max_gap_seconds: int = 3600, clock_reset: str =
     from sensorqa.functions.timecols import epoch_micros
     from sensorqa.operators.sequences import with_previous
 
-    rows = raw.select("probe_id", "timestamp_utc", "ingestion_id").where(F.col("timestamp_utc") >= F.lit(clock_reset))
+    rows = raw.select("probe_id", "timestamp_utc", "ingestion_id").where(F.col("timestamp_utc") >= F.lit(clock_reset).cast("timestamp"))
     prev = with_previous(rows, ["timestamp_utc"], grid_seconds=grid_seconds)
     gap = (epoch_micros(prev, "timestamp_utc") - epoch_micros(prev, "prev_timestamp_utc")) / F.lit(1_000_000)
     return (

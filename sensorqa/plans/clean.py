@@ -87,14 +87,15 @@ def clean_view_between(df: DataFrame, start, end, cfg: Rules = DEFAULT_RULES, gr
         F.max(F.when((ts < lo_lit) & differs_lo, ts)).alias("_from"),
         F.min(F.when((ts >= hi_lit) & differs_hi, ts)).alias("_until"),
     ).checkpoint(eager=True)
-    overall = bounds.agg(F.min("_from").alias("lo"), F.max("_until").alias("hi"),
+    # Collected as microseconds: a local time would be ambiguous when clocks are set back.
+    overall = bounds.agg(F.min(F.unix_micros("_from")).alias("lo"), F.max(F.unix_micros("_until")).alias("hi"),
                          F.count_if(F.col("_from").isNull()).alias("open_lo"),
                          F.count_if(F.col("_until").isNull()).alias("open_hi")).first()
     sliced = df
     if overall["open_lo"] == 0 and overall["lo"] is not None:
-        sliced = sliced.where(ts >= F.lit(overall["lo"]))
+        sliced = sliced.where(ts >= F.timestamp_micros(F.lit(overall["lo"])))
     if overall["open_hi"] == 0 and overall["hi"] is not None:
-        sliced = sliced.where(ts < F.lit(overall["hi"]))
+        sliced = sliced.where(ts < F.timestamp_micros(F.lit(overall["hi"])))
     side = broadcast_if_small(bounds)
     in_slice = ((F.col("_from").isNull() | (ts >= F.col("_from")))
                 & (F.col("_until").isNull() | (ts < F.col("_until"))))

@@ -34,8 +34,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from sensorqa.schema import DEFAULT_RULES, RAW_COLUMNS
 from sensorqa.streaming.sources import run_available
 
-ALERT_SCHEMA = ("probe_id int, raw_temp_c decimal(5,2), run_start timestamp, alert_ts timestamp, "
-                "alert_ingestion_id bigint")
+# Times leave Python as epoch microseconds, so no time zone is applied on the way.
+ALERT_SCHEMA = "probe_id int, raw_temp_c decimal(5,2), run_start bigint, alert_ts bigint, alert_ingestion_id bigint"
 STATE_SCHEMA = ("max_ts long, last_temp long, run_len long, run_start long, "
                 "buf_ts array<long>, buf_id array<long>, buf_temp array<long>")
 HOUR_MICROS = 3_600_000_000
@@ -44,7 +44,7 @@ END_OF_INPUT = datetime(2200, 1, 1, tzinfo=timezone.utc)
 _NULL_TEMP = np.iinfo(np.int64).min
 
 
-def alert_step(min_run: int, lateness_micros: int):
+def alert_step(min_run: int, lateness_micros: int, end_micros: int = int(END_OF_INPUT.timestamp()) * 1_000_000):
     """The per-probe state transition used by ``applyInPandasWithState``.
 
     Everything the step needs is defined inside it, so it is shipped to the
@@ -66,8 +66,8 @@ def alert_step(min_run: int, lateness_micros: int):
         alerts = pd.DataFrame({
             "probe_id": np.full(int(hit.sum()), probe, dtype=np.int32),
             "raw_temp_c": [Decimal(int(v)).scaleb(-2) for v in f_temp[hit]],
-            "run_start": pd.to_datetime(start_ts[hit], unit="us"),
-            "alert_ts": pd.to_datetime(f_ts[hit], unit="us"),
+            "run_start": start_ts[hit],
+            "alert_ts": f_ts[hit],
             "alert_ingestion_id": f_id[hit],
         })
         last = len(f_temp) - 1
@@ -92,9 +92,14 @@ def alert_step(min_run: int, lateness_micros: int):
         ids = pdf["ingestion_id"].to_numpy(dtype=np.int64)
         temps = pdf["temp_c100"].fillna(_NULL_TEMP).to_numpy(dtype=np.int64)
 
+        # A marker releases what is buffered and leaves no trace of its own time.
+        real = ts < end_micros
+        flush = not real.all()
+        ts, ids, temps = ts[real], ids[real], temps[real]
+
         # Late rows: more than the allowed lateness before the largest earlier arrival.
         seen = np.maximum.accumulate(ts)
-        prev_max = np.concatenate([[np.iinfo(np.int64).min], seen[:-1]])
+        prev_max = np.concatenate([[np.iinfo(np.int64).min], seen])[:len(seen)]
         if max_ts is not None:
             prev_max = np.maximum(prev_max, max_ts)
         keep = ~((prev_max != np.iinfo(np.int64).min) & (ts < prev_max - lateness_micros))
@@ -104,6 +109,8 @@ def alert_step(min_run: int, lateness_micros: int):
         b_ts = np.concatenate([b_ts, ts[keep]])
         b_id = np.concatenate([b_id, ids[keep]])
         b_temp = np.concatenate([b_temp, temps[keep]])
+        if flush and len(b_ts):
+            max_ts = max(max_ts, int(b_ts.max()) + lateness_micros + 1)  # later readings go on from here
 
         alerts = pd.DataFrame(columns=["probe_id", "raw_temp_c", "run_start", "alert_ts", "alert_ingestion_id"])
         if max_ts is not None and len(b_ts):
@@ -131,9 +138,10 @@ def frozen_alerts(readings: DataFrame, min_run: int = DEFAULT_RULES.min_run,
     compact = readings.select(
         "probe_id", "ingestion_id", F.unix_micros("timestamp_utc").alias("ts_us"),
         (F.col("raw_temp_c") * F.lit(100)).cast("long").alias("temp_c100"))
-    return compact.groupBy("probe_id") \
+    alerts = compact.groupBy("probe_id") \
         .applyInPandasWithState(alert_step(min_run, lateness_micros), ALERT_SCHEMA, STATE_SCHEMA, "append",
                                 GroupStateTimeout.NoTimeout)
+    return alerts.withColumns({c: F.timestamp_micros(c) for c in ("run_start", "alert_ts")})
 
 
 def run_frozen_alerts(spark: SparkSession, stream: DataFrame, sink_dir: str, checkpoint: str,
@@ -148,8 +156,8 @@ def run_frozen_alerts(spark: SparkSession, stream: DataFrame, sink_dir: str, che
 def end_of_input_markers(probes: DataFrame, after_id: int) -> DataFrame:
     """One far-future reading without measurements per probe, ids after ``after_id``.
 
-    Appended as the last input, they push every probe's largest time so far
-    ahead that all buffered readings become final; they never start a run.
+    Appended as the last input, they make all buffered readings final; they
+    never start a run.  A stream that goes on later continues after those readings.
     """
     return probes.select("probe_id").distinct().select(
         (F.lit(after_id + 1) + F.monotonically_increasing_id()).cast("long").alias("ingestion_id"),

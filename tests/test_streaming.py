@@ -106,3 +106,29 @@ def test_frozen_alerts_match_the_definition_with_late_rows(spark):
     assert got == expected and len(got) >= 6
     rec = {r.probe_id: tuple(r)[1:] for r in reconcile.reconcile_alerts(df, out).collect()}
     assert set(rec) == {1, 2} and all(a >= u for _, a, u in rec.values())
+
+
+def test_alert_times_do_not_depend_on_the_session_time_zone(spark):
+    def alerts_in(zone):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        sink = scratch_path(spark, "alerts-zone")
+        out = _run_twice(spark, df, lambda s, c: alerts.run_frozen_alerts(spark, s, sink, c), extra=markers)
+        return out.select(F.unix_micros("run_start"), F.unix_micros("alert_ts"), "alert_ingestion_id").collect()
+
+    df = readings(spark, [(k + 595, 1, 10 * k, "20.00", "12.50", "3.90") for k in range(14)]).checkpoint()
+    markers = alerts.end_of_input_markers(df, 608)
+    try:
+        assert alerts_in("UTC") == alerts_in("America/New_York") != []
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_a_stream_goes_on_after_its_end_was_marked(spark):
+    df = readings(spark, [(k + 1, 1, 10 * k, "20.00", "12.50", "3.90") for k in range(8)])
+    later = readings(spark, [(k + 101, 1, 10 * k, "20.00", "12.50", "3.90") for k in range(8, 16)])
+    step_input = df.unionByName(alerts.end_of_input_markers(df, 8))
+    src, sink, ckpt = (scratch_path(spark, n) for n in ("resume-src", "resume-sink", "resume-ckpt"))
+    for part in (step_input, later.unionByName(alerts.end_of_input_markers(df, 200))):
+        part.coalesce(1).write.mode("append").parquet(src)
+        out = alerts.run_frozen_alerts(spark, readings_stream(spark, src), sink, ckpt)
+    assert [r.alert_ingestion_id for r in out.collect()] == [112]
