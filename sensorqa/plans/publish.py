@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sensorqa.functions.timecols import utc_day
 from sensorqa.operators import health, reports
 from sensorqa.operators.joins import broadcast_if_small
 from sensorqa.plans import clean, load
 from sensorqa.schema import CLEAN_VIEW_NAME, DEFAULT_RULES, QA_COUNT_COLUMNS, Rules
 from sensorqa.sources import export, staging
 
+#: Probe buckets of the clean table.
+CLEAN_BUCKETS = 16
+
 QA_SUMMARY_SCHEMA = T.StructType([T.StructField(c, T.LongType()) for c in QA_COUNT_COLUMNS])
 PROBE_SUMMARY_SCHEMA = T.StructType([T.StructField("probe_id", T.IntegerType()), *QA_SUMMARY_SCHEMA.fields])
 
@@ -90,15 +94,20 @@ def write_clustered(raw: DataFrame, table: str, bucket_rows: int = 5_000_000) ->
     return raw.sparkSession.table(table)
 
 
-def write_clean_table(raw: DataFrame, table: str, buckets: int = 16) -> DataFrame:
+def _with_partitions(rows: DataFrame) -> DataFrame:
+    """Adds the clean table's partition columns: a probe bucket and the UTC month."""
+    return rows.withColumn("probe_bucket", F.pmod(F.hash("probe_id"), F.lit(CLEAN_BUCKETS))).withColumn(
+        "month", F.trunc(utc_day(rows, "timestamp_utc"), "month"))
+
+
+def write_clean_table(raw: DataFrame, table: str) -> DataFrame:
     """Materialises the clean layer with ingestion ids, replacing any earlier table.
 
-    The table is partitioned by a probe bucket so that an incremental merge
-    rewrites only the buckets of probes it touches.
+    The table is partitioned by probe bucket and month, so that a later
+    change rewrites only the partitions it touches.
     """
-    rows = clean.clean_readings(raw, keep_ingestion_id=True)
-    rows = rows.withColumn("probe_bucket", F.pmod(F.hash("probe_id"), F.lit(buckets)))
-    rows.write.mode("overwrite").format("parquet").partitionBy("probe_bucket").saveAsTable(table)
+    rows = _with_partitions(clean.clean_readings(raw, keep_ingestion_id=True))
+    rows.write.mode("overwrite").format("parquet").partitionBy("probe_bucket", "month").saveAsTable(table)
     return read_clean_table(raw.sparkSession, table)
 
 
@@ -120,42 +129,61 @@ def _with_last_break(stage: DataFrame, cuts: DataFrame, cut: str, out: str) -> D
     return cuts.join(breaks.groupBy("probe_id").agg(F.max("timestamp_utc").alias(out)), "probe_id", "left")
 
 
-def merge_clean_table(spark: SparkSession, clean_table: str, staging_table: str, batch: DataFrame,
-                      buckets: int = 16) -> DataFrame:
-    """Appends a batch of new readings to staging and brings the clean table up to date.
+def _replace_partitions(rows: DataFrame, table: str) -> None:
+    """Replaces only the partitions that ``rows`` fall into.
 
-    Flags change only where runs change.  For each probe in the batch, with
-    ``t0`` its earliest new reading, every run that ends before the last
-    *break* before ``t0`` (a NULL or a change of temperature) is untouched.  So
-    only the probe's rows from that break on are replaced.  They are recomputed
-    from one break earlier, so that the run the break row belongs to is seen
-    whole.  With no such break the probe's whole history is read.  The new rows
-    replace their old versions in the probe buckets they touch (dynamic
-    partition overwrite); every other bucket stays untouched on disk.
+    Writes into a table ignore the writer's option for this, so the session's
+    setting is changed for the time of the write.
     """
-    staging.append_rows(batch, staging_table)
-    starts = batch.groupBy("probe_id").agg(F.min("timestamp_utc").alias("_t0")).checkpoint(eager=True)
-    stage = spark.table(staging_table)
-    bounds = _with_last_break(stage, starts, "_t0", "_boundary")
-    bounds = _with_last_break(stage, bounds, "_boundary", "_from").checkpoint(eager=True)
+    conf, mode = rows.sparkSession.conf, "spark.sql.sources.partitionOverwriteMode"
+    before = conf.get(mode)
+    conf.set(mode, "dynamic")
+    try:
+        rows.write.insertInto(table, overwrite=True)
+    finally:
+        conf.set(mode, before)
+
+
+def refresh_clean_table(spark: SparkSession, clean_table: str, staged: DataFrame, changed: DataFrame) -> DataFrame:
+    """Brings the clean table up to date after readings were added to staging or taken out.
+
+    ``staged`` holds the staging rows after the change, ``changed`` the readings
+    that came or went.  Flags change only where runs change.  For each probe in
+    ``changed``, with ``t0`` its earliest changed reading, every run that ends
+    before the last *break* before ``t0`` (a NULL or a change of temperature) is
+    untouched.  So only the probe's rows from that break on are replaced.  They
+    are recomputed from one break earlier, so that the run the break row belongs
+    to is seen whole.  With no such break the probe's whole history is read.
+    Only the partitions from the break's month on in the probes' buckets are
+    written again (dynamic partition overwrite).
+    """
+    starts = changed.groupBy("probe_id").agg(F.min("timestamp_utc").alias("_t0")).checkpoint(eager=True)
+    bounds = _with_last_break(staged, starts, "_t0", "_boundary")
+    bounds = _with_last_break(staged, bounds, "_boundary", "_from").checkpoint(eager=True)
     side = broadcast_if_small(bounds)
 
     since = lambda bound: F.col(bound).isNull() | (F.col("timestamp_utc") >= F.col(bound))
-    region = stage.join(side, "probe_id").where(since("_from")).select(*stage.columns)
-    fresh = clean.clean_readings(region, keep_ingestion_id=True).join(side, "probe_id").where(since("_boundary")).withColumn(
-        "probe_bucket", F.pmod(F.hash("probe_id"), F.lit(buckets)))
+    region = staged.join(side, "probe_id").where(since("_from")).select(*staged.columns)
+    fresh = _with_partitions(clean.clean_readings(region, keep_ingestion_id=True).join(side, "probe_id").where(since("_boundary")))
+    months = _with_partitions(bounds.withColumn("timestamp_utc", F.coalesce("_boundary", F.lit(0).cast("timestamp"))))
+    touched = months.groupBy("probe_bucket").agg(
+        F.when(F.count_if(F.col("_boundary").isNull()) == 0, F.min("month")).alias("_since")).checkpoint(eager=True)
     old = spark.table(clean_table)
-    touched = broadcast_if_small(bounds.select(F.pmod(F.hash("probe_id"), F.lit(buckets)).alias("probe_bucket"))
-                                 .distinct())
-    old_touched = old.join(touched, "probe_bucket", "left_semi")
+    old_touched = old.join(F.broadcast(touched), "probe_bucket").where(F.col("_since").isNull() | (F.col("month") >= F.col("_since")))
     kept = old_touched.join(side, "probe_id", "left").where(
         F.col("_t0").isNull() | (F.col("_boundary").isNotNull() & (F.col("timestamp_utc") < F.col("_boundary"))))
     new_parts = kept.select(*old.columns).unionByName(fresh.select(*old.columns)).checkpoint(eager=True)
-    (new_parts.write.option("partitionOverwriteMode", "dynamic").insertInto(clean_table, overwrite=True))
+    _replace_partitions(new_parts, clean_table)
     spark.catalog.refreshTable(clean_table)
     return read_clean_table(spark, clean_table)
 
 
+def merge_clean_table(spark: SparkSession, clean_table: str, staging_table: str, batch: DataFrame) -> DataFrame:
+    """Appends a batch of new readings to staging and brings the clean table up to date."""
+    staging.append_rows(batch, staging_table)
+    return refresh_clean_table(spark, clean_table, spark.table(staging_table), batch)
+
+
 def export_reports(clean_rows: DataFrame, out_dir: str) -> tuple[str, str]:
     """Writes ``qa_summary`` (one row) and ``probe_quality_summary`` (by probe) as CSV.
 

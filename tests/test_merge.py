@@ -63,6 +63,14 @@ def test_a_frozen_run_that_ends_just_before_the_batch_keeps_its_flags(spark):
     assert sum(row[-1] for row in merged.elements()) == 12
 
 
+def test_probes_and_months_outside_the_batch_stay(spark):
+    years = -26 * 365 * 1440
+    old = readings(spark, [(40 * (m < 0) + p + 1, p, m, "20.00", A if m < 0 else B, "3.90") for p in range(40) for m in (years, 0)])
+    merged, full = merged_and_full(spark, old, readings(spark, [(100, 7, 10, "20.00", A, "3.90")]))
+    assert merged == full
+    assert merged.total() == 81
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_random_histories_with_ties_equal_a_full_rewrite(spark, seed):
     rng = random.Random(seed)
