@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES = 64 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Marks ``df`` for broadcast when a count shows at most ``max_rows`` rows.
+def broadcast_if_small(df: DataFrame, most_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Marks ``df`` for broadcast when its rows, written as JSON, take at most ``most_bytes``.
 
     Meant for sides derived from small planning tables, which are cheap to
-    count and to compute again for the broadcast.  A larger side is returned
-    unmarked and Spark plans a shuffle join, with adaptive execution
-    splitting skewed partitions.
+    measure and to compute again for the broadcast.  A larger side is returned
+    unmarked and Spark plans a shuffle join with the same result, with adaptive
+    execution splitting skewed partitions.
     """
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    names = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), {"ignoreNullFields": "false"})
+    size = df.agg(F.sum(F.octet_length(names))).first()[0] or 0
+    return F.broadcast(df) if size <= most_bytes else df

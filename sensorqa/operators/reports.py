@@ -9,17 +9,18 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorqa.functions.rules import is_invalid, with_clean_moisture, with_dropout_flag
 from sensorqa.functions.timecols import utc_day
 from sensorqa.operators.runs import frozen_flag_column, temperature_runs
 from sensorqa.operators.sequences import RunSpec, label_runs
-from sensorqa.schema import DEFAULT_RULES, Rules
+from sensorqa.schema import DEFAULT_RULES, QA_COUNT_COLUMNS, Rules
 
 
-def _qa_aggs():
+def qa_counts() -> list[Column]:
+    """The aggregates of every quality summary over the clean layer."""
     return [
         F.count(F.lit(1)).cast("long").alias("total_rows"),
         F.count_if(is_invalid("raw_moisture_pct", "clean_moisture_pct")).cast("long").alias("invalid_moisture_rows"),
@@ -30,12 +31,12 @@ def _qa_aggs():
 
 def qa_overall(clean: DataFrame) -> DataFrame:
     """One row of counts over the whole clean layer; zeros on empty input."""
-    return clean.agg(*_qa_aggs())
+    return clean.agg(*qa_counts())
 
 
 def qa_by_probe(clean: DataFrame) -> DataFrame:
     """The same counts per probe, ordered by probe; no rows on empty input."""
-    return clean.groupBy("probe_id").agg(*_qa_aggs()).orderBy("probe_id")
+    return clean.groupBy("probe_id").agg(*qa_counts()).orderBy("probe_id")
 
 
 def qa_by_probe_day(clean: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def qa_by_probe_day(clean: DataFrame) -> DataFrame:
     return (
         clean.withColumn("day", utc_day(clean, "timestamp_utc"))
         .groupBy("probe_id", "day")
-        .agg(*_qa_aggs())
+        .agg(*qa_counts())
         .orderBy("probe_id", "day")
     )
 
@@ -151,27 +152,24 @@ def dropout_episodes(raw: DataFrame, cfg: Rules = DEFAULT_RULES, grid_seconds: f
 
 
 def probe_drilldown(raw: DataFrame, cfg: Rules = DEFAULT_RULES, grid_seconds: float | None = None) -> DataFrame:
-    """One quality card per probe: rule counts, low battery, frozen runs and reading span."""
-    labels = temperature_runs(raw, grid_seconds=grid_seconds)
-    clean = labels.rows.withColumn("frozen_temp_flag", frozen_flag_column(cfg.min_run))
-    clean = with_dropout_flag(with_clean_moisture(clean, lo=cfg.moisture_lo, hi=cfg.moisture_hi),
-                              below=cfg.low_battery)
-    per_probe = clean.groupBy("probe_id").agg(
-        *_qa_aggs(),
-        F.count_if(F.col("battery_v") < F.lit(cfg.low_battery)).cast("long").alias("low_battery_rows"),
+    """One quality card per probe: rule counts, low battery, frozen runs and reading span.
+
+    Readings are counted per run first, so that runs and readings come from one labelling.
+    """
+    rows = temperature_runs(raw, grid_seconds=grid_seconds).rows.withColumn("frozen_temp_flag", frozen_flag_column(cfg.min_run))
+    clean = with_dropout_flag(with_clean_moisture(rows, lo=cfg.moisture_lo, hi=cfg.moisture_hi), below=cfg.low_battery)
+    runs = clean.groupBy("probe_id", "temp_run_id", "temp_run_length").agg(
+        *qa_counts(),
+        F.count_if(F.col("battery_v") < F.lit(cfg.low_battery)).alias("low_battery_rows"),
         F.min("timestamp_utc").alias("first_reading"),
         F.max("timestamp_utc").alias("last_reading"),
     )
-    runs = labels.runs
-    per_probe_runs = runs.groupBy(F.col("probe_id").alias("_rp")).agg(
+    return runs.groupBy("probe_id").agg(
+        *[F.sum(c).cast("long").alias(c) for c in (*QA_COUNT_COLUMNS, "low_battery_rows")],
         F.count_if(F.col("temp_run_length") >= F.lit(cfg.min_run)).cast("long").alias("frozen_runs"),
-        F.max(F.when(F.col("temp_run_length") > 0, F.col("temp_run_length"))).cast("long").alias("longest_run"),
-    )
-    joined = per_probe.join(per_probe_runs, per_probe["probe_id"].eqNullSafe(per_probe_runs["_rp"]), "left")
-    return joined.select(
-        "probe_id", "total_rows", "invalid_moisture_rows", "battery_dropout_rows", "frozen_temp_rows",
-        "low_battery_rows", F.coalesce("frozen_runs", F.lit(0)).cast("long").alias("frozen_runs"),
-        "longest_run", "first_reading", "last_reading",
+        F.max("temp_run_length").alias("longest_run"),
+        F.min("first_reading").alias("first_reading"),
+        F.max("last_reading").alias("last_reading"),
     ).orderBy("probe_id")
 
 
