@@ -167,6 +167,16 @@ def committed_files(spark: SparkSession, log_path: str | None) -> DataFrame | No
     return log.where(F.col("status") == "committed").select("file_name").distinct()
 
 
+def loaded_uploads(spark: SparkSession, log_path: str) -> DataFrame:
+    """Every file the log shows as loaded, with the first and last ingestion id of its rows."""
+    log = _read_log(spark, log_path)
+    if log is None:
+        return spark.createDataFrame([], "file_name string, first_ingestion_id long, last_ingestion_id long")
+    done = log.where(F.col("status") == "committed").select("run_id", "file_name")
+    return log.where(F.col("status") == "intent").join(done, ["run_id", "file_name"], "left_semi").select(
+        "file_name", F.col("first_id").alias("first_ingestion_id"), F.col("last_id").alias("last_ingestion_id"))
+
+
 def write_rejects(spark: SparkSession, plan: LoadPlan, rejects_path: str) -> None:
     """Adds the problems of newly refused files, with their lines, to the rejects output."""
     refused = plan.files.where(~F.col("accepted")).select("file_name")
