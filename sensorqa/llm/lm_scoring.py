@@ -5,162 +5,142 @@ smoothing and vocabulary, and counts brought to the same total.  A document is
 the closer to the target the more its loss per word under the target model lies
 below its loss under the background model.
 
-Counts come from every document.  The models have a fixed size, so they can be
-broadcast however large the corpus is: rare words share one entry, and word
-pairs are counted in a fixed number of hashed bins.
+Every word and word pair has its own exact count.  The counts grow with the
+corpus, so no process holds them all: texts are read in chunks, each chunk
+lists its distinct terms once, and the terms are dealt over buckets that count
+them and send the totals back to the chunks.  However common a term is, it
+comes up once per chunk.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorqa.llm.common import materialised, packed, portions, unpacked
 
-VOCABULARY = 1 << 15
-BINS = 1 << 21
 #: Share of the bigram estimate against the unigram estimate.
 BIGRAM_WEIGHT = 0.6
-#: Distinct words a task holds before it passes its counts on.
-HELD_WORDS = 200_000
-ROWS_AT_ONCE = 100_000
-PARTS = 16
+#: Terms are dealt over a bucket per so many characters of text, and over this many at least.
+BUCKET_CHARS = 1 << 22
+LEAST_BUCKETS = 512
 ADDED = ("n_words", "target_loss", "background_loss", "loss_difference")
 
+#: A chunk's row in bucket -1 holds its texts as numbers; its other rows hold the terms of one bucket each.
+_CHUNKS = "chunk long, bucket int, terms binary, n binary, ids binary, lengths binary, codes binary, hashes binary"
+_TOTALS = "chunk long, bucket int, n binary, words long, size long, size_target long"
+
 
 def words_of(text: str | None) -> list[str]:
     return (text or "").lower().split()
 
 
-@dataclass
-class ModelPair:
-    """Row 0 of each count table is the background, row 1 the target; word 0 stands for all rare words."""
-
-    vocabulary: dict[str, int]
-    words: np.ndarray
-    pairs: np.ndarray
-
-    def number(self, texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-        """Word numbers of all texts, each after a start mark, and the length of each with its mark."""
-        get, start = self.vocabulary.get, len(self.vocabulary) + 1
-        ids = [np.array([start, *[get(w, 0) for w in words_of(t)]], np.int64) for t in texts]
-        return np.concatenate([*ids, np.zeros(0, np.int64)]), np.array([len(i) for i in ids], np.int64)
-
-    def bins(self, ids: np.ndarray) -> np.ndarray:
-        """The bin of each word with the word before it."""
-        mixed = (ids[:-1] * 0x9E3779B1 + ids[1:] * 0x85EBCA77) & 0xFFFFFFFF
-        return (mixed ^ (mixed >> 15)) % self.pairs.shape[1]
-
-    def losses(self, texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-        """Words per text, and their summed loss in nats under each model."""
-        ids, lengths = self.number(texts)
-        text = np.repeat(np.arange(len(lengths)), lengths)[1:]
-        inside = text == np.repeat(np.arange(len(lengths)), lengths)[:-1]
-        at, before, word = self.bins(ids)[inside], ids[:-1][inside], ids[1:][inside]
-        out = []
-        for words, pairs in zip(self.words, self.pairs):
-            alone = (words + 1.0) / (words[:-1].sum() + len(words))
-            seen = np.minimum(pairs[at], words[before])
-            p = BIGRAM_WEIGHT * seen / np.maximum(words[before], 1e-9) + (1 - BIGRAM_WEIGHT) * alone[word]
-            out.append(np.bincount(text[inside], -np.log(p), minlength=len(lengths)))
-        return lengths - 1, np.array(out)
-
-
-def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    def counted() -> pd.DataFrame:
-        return pd.DataFrame({"word": pd.Series(list(seen), dtype=object), "n": list(seen.values())})
-
-    seen: Counter = Counter()
-    for batch in batches:
-        for text in batch["text"]:
-            seen.update(words_of(text))
-            if len(seen) > HELD_WORDS:
-                yield counted()
-                seen.clear()
-    yield counted()
-
-
-def _least_count(counts: DataFrame, vocabulary: int) -> int:
-    """A power of two that at least ``vocabulary`` words reach, or 1, so that few rarer words need sorting."""
-    found, level = 0, F.floor(F.log2("n")).alias("level")
-    for r in sorted(counts.groupBy(level).agg(F.count("*").alias("words")).collect(), reverse=True):
-        found += r["words"]
-        if found >= vocabulary:
-            return 2 ** r["level"]
-    return 1
-
-
-def train_models(docs: DataFrame, target_col: str, text_col: str = "text", vocabulary: int = VOCABULARY,
-                 bins: int = BINS) -> ModelPair:
-    """Models of the rows where ``target_col`` is true, and of all rows.
-
-    The vocabulary is the most frequent words of all rows, ties in word order.
-    Null texts have no words; a null target counts as false.
+def _pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers by byte place, so that the many zero bytes take no room."""
+    return zlib.compress(np.ascontiguousarray(numbers.astype("<i8").ravel().view(np.uint8).reshape(-1, 8).T).tobytes(), 1)
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zlib.decompress(data), np.uint8).reshape(8, -1).T).view("<i8").ravel()
+
+
+def _terms(codes: np.ndarray, hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct word pairs of a chunk, the pair of each word, and the bucket and order of all terms, words first.
+
+    Word 0 is the start mark before each text.
     """
-    rows = docs.select(F.col(text_col).alias("text"), F.coalesce(F.col(target_col), F.lit(False)).alias("target"))
-    counts = materialised(
-        rows.select("text").mapInPandas(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")), "lm-words")
-    common = [r["word"] for r in counts.where(F.col("n") >= _least_count(counts, vocabulary)).orderBy(F.desc("n"), "word").limit(vocabulary).collect()]
-    models = ModelPair({w: i + 1 for i, w in enumerate(common)}, np.zeros((2, len(common) + 2)), np.zeros((2, bins), np.float32))
-    shared = docs.sparkSession.sparkContext.broadcast((models.vocabulary, bins))
-
-    def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, size = shared.value
-        numbers = ModelPair(known, np.zeros((2, 0)), np.zeros((1, size), np.int8))
-        words, pairs = np.zeros((2, len(known) + 2), np.int64), np.zeros((2, size), np.int64)
-        for texts, target in ((t, b["target"][t.index]) for b in batches for t in portions(b["text"])):
-            for i, texts in enumerate((texts, texts[target])):
-                ids, lengths = numbers.number(texts)
-                words[i] += np.bincount(ids, minlength=words.shape[1])
-                inside = np.ones(max(len(ids) - 1, 0), bool)
-                inside[np.cumsum(lengths)[:-1] - 1] = False
-                pairs[i] += np.bincount(numbers.bins(ids)[inside], minlength=size)
-        # Words follow the pairs as negative numbers.
-        for key, table in ((lambda at: at, pairs), (lambda at: -1 - at, words)):
-            at = np.flatnonzero(table[0])
-            for k in range(0, len(at), ROWS_AT_ONCE):
-                part = at[k:k + ROWS_AT_ONCE]
-                yield pd.DataFrame({"key": key(part), "n": table[0][part], "n_target": table[1][part]})
-
-    totals = materialised(
-        rows.mapInPandas(count_pairs, "key int, n long, n_target long").groupBy("key")
-        .agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")), "lm-counts")
-    # One row per bin and word, a fixed number; fetched in parts to keep the driver's memory low.
-    for part in range(PARTS):
-        found = totals.where(F.pmod("key", F.lit(PARTS)) == part).toPandas()
-        key = found["key"].to_numpy()
-        for i, name in enumerate(("n", "n_target")):
-            models.pairs[i][key[key >= 0]] = found[name].to_numpy()[key >= 0]
-            models.words[i][-1 - key[key < 0]] = found[name].to_numpy()[key < 0]
-    size = models.words[:, :-1].sum(axis=1)
-    scale = size[1] / size[0] if size[0] else 1.0
-    models.words[0] *= scale
-    models.pairs[0] *= scale
-    return models
-
-
-def score_documents(docs: DataFrame, models: ModelPair, text_col: str = "text") -> DataFrame:
+    at = np.flatnonzero(codes)
+    pairs, pair_of = np.unique(codes[at - 1] * len(hashes) + codes[at], return_inverse=True)
+    pairs = np.stack(np.divmod(pairs, max(len(hashes), 1)))
+    own = hashes.astype(np.uint64)
+    mixed = np.concatenate([own, (own[pairs[0]] * np.uint64(0x9E3779B97F4A7C15)) ^ own[pairs[1]]])
+    bucket = ((mixed ^ (mixed >> np.uint64(29))) % np.uint64(buckets)).astype(np.int64)
+    return pairs, pair_of, bucket, np.argsort(bucket, kind="stable")
+
+
+def _chunk(rows: pd.DataFrame, chunk: int, buckets: int) -> pd.DataFrame:
+    texts = [["", *words_of(t)] for t in rows["text"]]
+    lengths = np.array([len(t) for t in texts])
+    codes, words = pd.factorize(np.array(list(chain.from_iterable(texts)), object))
+    hashes = (pd.util.hash_array(words, categorize=False) >> np.uint64(32)).astype(np.int64)
+    pairs, pair_of, bucket, order = _terms(codes, hashes, buckets)
+    terms = np.array([*words, *(f"{a} {b}" for a, b in zip(words[pairs[0]], words[pairs[1]]))], object)[order]
+    counts = []
+    for counted in (rows["counted"], rows["target"] & rows["counted"]):
+        weights = np.repeat(counted.to_numpy(bool), lengths)
+        found = [np.bincount(codes, weights, len(words)), np.bincount(pair_of, weights[codes > 0], pairs.shape[1])]
+        counts.append(np.concatenate(found).astype(np.int64)[order])
+    present, starts = np.unique(bucket[order], return_index=True)
+    parts = [slice(a, b) for a, b in zip(starts, [*starts[1:], len(terms)])]
+    listed = [(chunk, b, zlib.compress("\n".join(terms[p]).encode(), 1), _pack(np.stack([c[p] for c in counts])), *[None] * 4) for b, p in zip(present, parts)]
+    return pd.DataFrame([(chunk, -1, None, None, *map(_pack, (rows["id"].to_numpy(), lengths, codes, hashes))), *listed], columns=[c.split()[0] for c in _CHUNKS.split(", ")])
+
+
+def _count(rows: pd.DataFrame) -> pd.DataFrame:
+    """The totals of one bucket's terms, for each chunk in its own order; the first row also has the bucket's word totals."""
+    terms = [zlib.decompress(t).decode().split("\n") for t in rows["terms"]]
+    codes, known = pd.factorize(np.array(list(chain.from_iterable(terms)), object))
+    own = np.concatenate([_unpack(n).reshape(2, -1) for n in rows["n"]], axis=1)
+    n = np.stack([np.bincount(codes, o, len(known)) for o in own]).astype(np.int64)
+    word = np.array([t != "" and " " not in t for t in known]) & (n[0] > 0)
+    ends = np.cumsum([len(t) for t in terms])
+    out = pd.DataFrame({"chunk": rows["chunk"], "bucket": rows["bucket"], "n": [_pack(n[:, codes[e - len(t):e]]) for e, t in zip(ends, terms)]})
+    for name, value in (("words", word.sum()), ("size", n[0][word].sum()), ("size_target", n[1][word].sum())):
+        out[name] = [int(value), *[0] * (len(out) - 1)]
+    return out
+
+
+def score_documents(docs: DataFrame, target_col: str, text_col: str = "text", counted_col: str | None = None) -> DataFrame:
     """All rows of ``docs`` with their losses per word, in nats.
 
-    Adds ``n_words``, ``target_loss``, ``background_loss`` and
+    The target model counts the rows where ``target_col`` is true, the background
+    model all rows.  Rows where ``counted_col`` is not true are scored but not
+    counted.  Adds ``n_words``, ``target_loss``, ``background_loss`` and
     ``loss_difference`` (target minus background: the lower, the closer to the
-    target).  A text without words has losses of 0.
+    target).  A text without words has losses of 0; a null target counts as false.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-
-    @F.pandas_udf("n_words long, target_loss double, background_loss double, loss_difference double")
-    def score(texts: pd.Series) -> pd.DataFrame:
-        found = [shared.value.losses(t) for t in portions(texts)]
-        n = np.concatenate([np.zeros(0, np.int64), *(n for n, _ in found)])
-        background, target = np.concatenate([np.zeros((2, 0)), *(losses for _, losses in found)], axis=1)
-        each = np.maximum(n, 1)
-        return pd.DataFrame({"n_words": n, "target_loss": target / each, "background_loss": background / each,
-                             "loss_difference": (target - background) / each})
-
-    return unpacked(packed(docs).withColumn("s", score(F.col("doc")[text_col])).select("doc", "s.*"), *ADDED)
+    numbered = materialised(packed(docs).withColumn("id", F.monotonically_increasing_id()), "lm-documents")
+    text = F.col("doc")[text_col]
+    chars = numbered.agg(F.sum(F.char_length(text))).first()[0] or 0
+    buckets = max(LEAST_BUCKETS, chars // BUCKET_CHARS)
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        chunk = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for texts in portions(batch["text"]):
+                yield _chunk(batch.loc[texts.index], chunk, buckets)
+                chunk += 1
+
+    flag = lambda c: F.coalesce(F.col("doc")[c], F.lit(False))
+    chunks = materialised(numbered.select("id", text.alias("text"), flag(target_col).alias("target"), (
+        flag(counted_col) if counted_col else F.lit(True)).alias("counted")).mapInPandas(read, _CHUNKS), "lm-chunks")
+    totals = materialised(chunks.where("bucket >= 0").select("chunk", "bucket", "terms", "n")
+                          .groupBy("bucket").applyInPandas(_count, _TOTALS), "lm-totals")
+    vocabulary, *sizes = (v or 0 for v in totals.agg(F.sum("words"), F.sum("size"), F.sum("size_target")).first())
+    scales = (sizes[1] / sizes[0] if sizes[0] else 1.0, 1.0)
+
+    def score(texts: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        ids, lengths, codes, hashes = (_unpack(texts[c].iloc[0]) for c in ("ids", "lengths", "codes", "hashes"))
+        pairs, pair_of, _, order = _terms(codes, hashes, buckets)
+        totals, losses = np.concatenate([_unpack(n).reshape(2, -1) for n in found.sort_values("bucket")["n"]], axis=1), []
+        owner = np.repeat(np.arange(len(lengths)), lengths)[codes > 0]
+        for total, scale in zip(totals, scales):
+            n = np.empty(len(order))
+            n[order] = total * scale
+            alone = (n[pairs[1]] + 1.0) / (sizes[1] + vocabulary + 1.0)
+            p = BIGRAM_WEIGHT * n[len(hashes):] / np.maximum(n[pairs[0]], 1e-9) + (1 - BIGRAM_WEIGHT) * alone
+            losses.append(np.bincount(owner, -np.log(p)[pair_of], len(lengths)) / np.maximum(lengths - 1, 1))
+        return pd.DataFrame({"id": ids, "n_words": lengths - 1, "target_loss": losses[1],
+                             "background_loss": losses[0], "loss_difference": losses[1] - losses[0]})
+
+    scores = (chunks.where("bucket < 0").select("chunk", "ids", "lengths", "codes", "hashes").groupBy("chunk")
+              .cogroup(totals.select("chunk", "bucket", "n").groupBy("chunk"))
+              .applyInPandas(score, "id long, n_words long, target_loss double, background_loss double, loss_difference double"))
+    return unpacked(numbered.join(scores, "id"), *ADDED)

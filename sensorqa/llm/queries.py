@@ -72,8 +72,7 @@ def target_likeness(spark: SparkSession, folder: str) -> DataFrame:
     """How much closer each document is to documents labelled as good than to all documents."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     good = (read_table(spark, folder, "labels").groupBy("doc_id").agg(F.min(F.expr("quality = 1 and toxic = 0")).alias("good")))
-    models = lm_scoring.train_models(docs.join(broadcast_if_small(good), "doc_id", "left"), "good")
-    return lm_scoring.score_documents(docs, models).drop("text")
+    return lm_scoring.score_documents(docs.join(broadcast_if_small(good), "doc_id", "left"), "good").drop("text", "good")
 
 
 def chat_training_texts(spark: SparkSession, folder: str) -> DataFrame:
