@@ -29,6 +29,17 @@ def test_held_out_documents_are_told_apart(spark):
     assert all(0 <= r.p_loud <= 1 and 0 <= r.p_toxic <= 1 for r in out)
 
 
+def test_words_that_begin_like_toxic_ones_are_clean_and_compounds_toxic(spark):
+    # Made-up labelled lines with mild insults.
+    insults = ["pathetic", "worthless", "loser", "idiot", "笨蛋"]
+    rows = [(f"{sentence(i, 40)} {insults[i % 5] if i % 4 == 0 else ''} {sentence(i + 9000, 5)}", int(i % 4 == 0)) for i in range(800)]
+    model = train_toxicity(spark.createDataFrame(rows, "text string, toxic int"), ["toxic"])
+    clean = [f"{sentence(5000 + i, 40)} {w}" for i, w in enumerate(["path", "worth", "lose", "idiom", "worthy", "paths"])]
+    toxic = [f"{sentence(6000 + i, 40)} {w}" for i, w in enumerate(["Vollidiot", "idiots", "worthlessness", "losers", "你真是个笨蛋啊"])]
+    out = score_toxicity(spark.createDataFrame([(t,) for t in clean + toxic], "text string"), model).collect()
+    assert {r.text: r.toxic for r in out} == {**dict.fromkeys(clean, False), **dict.fromkeys(toxic, True)}
+
+
 def test_odd_rows_stay_and_toxic_ones_go(spark):
     model = train_toxicity(labelled(spark, 400), ["loud", "toxic"])
     bad = (900, f"{ABUSE[0]} {sentence(4, 20)} {ABUSE[1]}", "s", None, None, None)
