@@ -28,24 +28,45 @@ MIN_PAGES = 10
 BROADCAST_BYTES = 16 << 20
 
 _ASIDE_TAGS = frozenset("nav aside footer form dialog menu".split())
-#: Words in class, id or role that mark a block as no part of the article.
-_ASIDE_NAMES = re.compile(
-    r"(?<![a-z])(ads?|adverts?|advertisements?|advertising|sponsor(ed)?|promo(tion)?|banner|cookies?|consent|gdpr|notices?|alert|newsletter|subscribe|"
-    r"signup|login|sidebar|side|complementary|menu|nav|navbar|navigation|breadcrumbs?|pagination|pager|toolbar|footer|contentinfo|masthead|topbar|"
-    r"comments?|respond|replies|disqus|share|sharing|social|related|recommended|popup|modal|overlay|hidden|search|widget)(?![a-z])")
+#: Names in class, id or role that mark a block as no part of the article.
+_ASIDE_NAMES = frozenset("""ad ads advert adverts advertisement advertisements advertising sponsor sponsored promo promotion banner cookie cookies consent
+gdpr notice notices alert newsletter subscribe signup login sidebar side complementary menu nav navbar navigation breadcrumb breadcrumbs pagination pager
+toolbar footer contentinfo masthead topbar comment comments respond replies disqus share sharing social related recommended popup modal overlay hidden
+search widget""".split())
+_ARTICLE_TAGS = frozenset("html body main article".split())
+_LETTERS = re.compile(r"[^\W\d_]+")
 
 
-def _is_aside(node: Node, in_article: bool) -> bool:
-    return node.tag in _ASIDE_TAGS or (node.tag == "header" and not in_article) or bool(node.names and _ASIDE_NAMES.search(node.names))
+def _named_aside(names: str) -> bool:
+    """Whether a whole name is listed, or made up of listed words only, as cookie-notice is and has-sidebar is not."""
+    return any((words := _LETTERS.findall(name)) and _ASIDE_NAMES.issuperset(words) for name in names.split())
 
 
-def _articles(node: Node) -> list[Node]:
+def _is_aside(node: Node, in_article: bool, around: frozenset[int]) -> bool:
+    if node.tag in _ARTICLE_TAGS or id(node) in around:
+        return False
+    return node.tag in _ASIDE_TAGS or (node.tag == "header" and not in_article) or bool(node.names and _named_aside(node.names))
+
+
+def _around_articles(root: Node) -> frozenset[int]:
+    """The elements that hold every article and main element of the page, whatever they are called."""
+    held: dict[int, int] = {}
+
+    def count(node: Node) -> int:
+        held[id(node)] = below = sum(count(part) for part in node.content if isinstance(part, Node))
+        return below + (node.tag in ("article", "main"))
+
+    total = count(root)
+    return frozenset(n for n, below in held.items() if total and below == total)
+
+
+def _articles(node: Node, around: frozenset[int]) -> list[Node]:
     """The outermost article elements outside asides, or else the main element."""
     found: dict[str, list[Node]] = {"article": [], "main": []}
 
     def walk(n: Node, inside: bool) -> None:
         for part in n.content:
-            if isinstance(part, Node) and not _is_aside(part, False):
+            if isinstance(part, Node) and not _is_aside(part, False, around):
                 if part.tag in found and not (part.tag == "article" and inside):
                     found[part.tag].append(part)
                 walk(part, inside or part.tag == "article")
@@ -54,12 +75,12 @@ def _articles(node: Node) -> list[Node]:
     return found["article"] or found["main"]
 
 
-def _content_blocks(node: Node, in_article: bool) -> Iterator[int]:
+def _content_blocks(node: Node, in_article: bool, around: frozenset[int]) -> Iterator[int]:
     for part in node.content:
         if isinstance(part, int):
             yield part
-        elif not _is_aside(part, in_article):
-            yield from _content_blocks(part, in_article)
+        elif not _is_aside(part, in_article, around):
+            yield from _content_blocks(part, in_article, around)
 
 
 def _text(slot: Slot, texts: list[str]) -> str:
@@ -81,8 +102,9 @@ def main_text(html: str | None, reference: str | None = None, template: frozense
         for a, b in align(wanted, outline)[1]:
             if place[id(a)] in template and _text(a, known) == _text(b, texts):
                 fixed.update(b.blocks)
-    articles = _articles(root)
-    blocks = [b for n in articles or [root] for b in _content_blocks(n, bool(articles))]
+    around = _around_articles(root)
+    articles = _articles(root, around)
+    blocks = [b for n in articles or [root] for b in _content_blocks(n, bool(articles), around)]
     return "\n\n".join(texts[b] for b in blocks if b not in fixed)
 
 
