@@ -2,7 +2,7 @@
 
 Pages of one host share a template.  Each page's tree is aligned with that of a
 reference page of its host.  Places whose text stays the same on nearly all
-pages are template; places that vary are content.  Menus, footers, adverts,
+pages are template; places that vary show where the article lies.  Menus, footers, adverts,
 comments and the like vary too, so elements that say what they are are left out
 by name.
 """
@@ -93,19 +93,29 @@ def _outline(html: str | None) -> tuple[Node, list[str], Slot]:
 
 
 def main_text(html: str | None, reference: str | None = None, template: frozenset[int] = frozenset()) -> str:
-    """The article's blocks in page order, without the places that are template in the reference page."""
+    """The article's blocks in page order.
+
+    An article or main element is kept whole.  On other pages the article
+    reaches from the first to the last block that is not template in the
+    reference page, with all between.  Where template outweighs that, the
+    article itself is repeated on the host's pages, and all blocks stay.
+    """
     root, texts, outline = _outline(html)
-    fixed: set[int] = set()
-    if template and reference is not None:
+    around = _around_articles(root)
+    articles = _articles(root, around)
+    blocks = [b for n in articles or [root] for b in _content_blocks(n, bool(articles), around)]
+    if template and reference is not None and not articles:
+        fixed: set[int] = set()
         _, known, wanted = _outline(reference)
         place = {id(s): i for i, s in enumerate(numbered(wanted))}
         for a, b in align(wanted, outline)[1]:
             if place[id(a)] in template and _text(a, known) == _text(b, texts):
                 fixed.update(b.blocks)
-    around = _around_articles(root)
-    articles = _articles(root, around)
-    blocks = [b for n in articles or [root] for b in _content_blocks(n, bool(articles), around)]
-    return "\n\n".join(texts[b] for b in blocks if b not in fixed)
+        varying = [i for i, b in enumerate(blocks) if b not in fixed]
+        own = blocks[varying[0]:varying[-1] + 1] if varying else []
+        if 2 * sum(len(texts[b]) for b in own) >= sum(len(texts[b]) for b in blocks):
+            blocks = own
+    return "\n\n".join(texts[b] for b in blocks)
 
 
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
