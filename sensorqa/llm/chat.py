@@ -23,12 +23,13 @@ def maximal_conversations(turns: DataFrame, conv_col: str = "conv_id", turn_col:
     Returns ``conv_id``, ``n_turns``, ``copies`` (equal conversations, of which the
     smallest identifier stays) and ``text``, the rendered turns.  Turns are taken
     in order of turn number (null last), role and text; turns equal in all of
-    them count once.  Null roles and texts count as empty.  Rows without a
-    conversation identifier form one conversation.  Turn marks inside a text are
+    them count once.  Null roles and texts count as empty.  Each row
+    without a conversation identifier is a conversation of its own.  Turn marks inside a text are
     broken up, so a text cannot open or close a turn.
     """
     role, text = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in (role_col, text_col))
     rows = turns.select(F.col(conv_col).alias("conv_id"), F.col(turn_col).alias("turn"), role.alias("role"), text.alias("text"))
+    alone, rows = rows.where("conv_id is null"), rows.where("conv_id is not null")
     order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
     same = [F.col(c).eqNullSafe(F.lag(c).over(order)) for c in ("turn", "role", "text")]
     first = F.row_number().over(order) == 1
@@ -42,18 +43,23 @@ def maximal_conversations(turns: DataFrame, conv_col: str = "conv_id", turn_col:
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     prefixes = materialised(
         rows.select("conv_id", "n", F.count("*").over(whole).alias("n_turns"),
-                    F.struct(*[F.sum(p).over(upto).alias(f"h{i}") for i, p in enumerate(parts)]).alias("prefix")),
+                    F.struct(*[F.sum(p).over(upto).alias(f"h{i}") for i, p in enumerate(parts)]).alias("prefix"),
+                    F.lit(None).cast("struct<n:int,role:string,text:string>").alias("alone"))
+        .unionByName(alone.withColumn("n", F.lit(1)).select(
+            "conv_id", "n", F.lit(1).cast("long").alias("n_turns"), F.struct(*[p.alias(f"h{i}") for i, p in enumerate(parts)]).alias("prefix"),
+            F.struct("n", "role", "text").alias("alone"))),
         "chat-prefixes")
     longer = prefixes.where("n < n_turns").select("n", "prefix").distinct()
     ends = (prefixes.where("n = n_turns").groupBy("n", "prefix")
-            .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies")))
+            .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"), F.any_value("alone", True).alias("alone")))
     kept = materialised(ends.join(longer, ["n", "prefix"], "left_anti").select(
-        F.col("conv_id").alias("kept_id"), F.col("n").alias("n_turns"), "copies"), "chat-kept")
+        F.col("conv_id").alias("kept_id"), F.col("n").alias("n_turns"), "copies", "alone"), "chat-kept")
 
     opening, closing = TURN_FORMAT
     before, after = opening.split("{role}")
     safe = lambda c: F.replace(c, F.lit("<|"), F.lit("< |"))
-    shown = F.transform(F.array_sort(F.collect_list(F.struct("n", "role", "text"))), lambda t: F.concat(
-        F.lit(before), safe(t["role"]), F.lit(after), safe(t["text"]), F.lit("\n" + closing)))
-    return (rows.join(kept, F.col("conv_id").eqNullSafe(F.col("kept_id"))).groupBy("conv_id", "n_turns", "copies")
-            .agg(F.array_join(shown, "").alias("text")))
+    shown = lambda t: F.concat(F.lit(before), safe(t["role"]), F.lit(after), safe(t["text"]), F.lit("\n" + closing))
+    turns_of = F.transform(F.array_sort(F.collect_list(F.struct("n", "role", "text"))), shown)
+    return (rows.join(kept.drop("alone"), F.col("conv_id") == F.col("kept_id")).groupBy("conv_id", "n_turns", "copies")
+            .agg(F.array_join(turns_of, "").alias("text"))
+            .unionByName(kept.where("kept_id is null").select(F.col("kept_id").alias("conv_id"), "n_turns", "copies", shown(F.col("alone")).alias("text"))))
