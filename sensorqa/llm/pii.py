@@ -128,7 +128,7 @@ def _plausible(kind: str, text: str) -> bool:
 
 
 def _windows(text: str) -> Iterator[list[tuple[int, int]]]:
-    """The words around digits and @ signs, near ones together."""
+    """The whole words around digits and @ signs, near ones together."""
     low, high = 0, -1
     for m in _MARKS.finditer(text):
         if high >= 0 and m.start() - CONTEXT_CHARS > high:
@@ -136,7 +136,11 @@ def _windows(text: str) -> Iterator[list[tuple[int, int]]]:
             high = -1
         if high < 0:
             low = max(m.start() - CONTEXT_CHARS, 0)
-        high = m.end() + CONTEXT_CHARS
+            while low and not text[low - 1].isspace():
+                low -= 1
+        if m.end() + CONTEXT_CHARS > high:
+            cut = _TOKEN.match(text, m.end() + CONTEXT_CHARS - 1)
+            high = cut.end() if cut else m.end() + CONTEXT_CHARS
     if high >= 0:
         yield [t.span() for t in _TOKEN.finditer(text, low, high)]
 

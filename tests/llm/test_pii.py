@@ -7,6 +7,7 @@ import re
 
 from corpus import SCHEMA, empty_docs, odd_rows
 
+from sensorqa.llm import pii
 from sensorqa.llm.pii import EXAMPLES, find_spans, luhn, mark_personal_data, pattern_spans, train_tagger
 
 PLAIN = {
@@ -59,3 +60,8 @@ def test_table_with_odd_rows(spark):
     assert last.base_spans == "email:2:8,ip:9:17,card:19:38,phone:39:55" and last.base_spans == last.spans
     assert out[22].spans == out[23].spans == ""
     assert mark_personal_data(empty_docs(spark)).count() == 0
+
+
+def test_long_words_at_the_edge_of_the_context_stay_whole():
+    text = f"to {'x' * 60} @ {'y' * 60}.example now"
+    assert [[text[a:b] for a, b in w] for w in pii._windows(text)] == [["x" * 60, "@", "y" * 60 + ".example"]]
