@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorqa.llm import chat, decontamination, exact_dedup, html_text, lm_scoring, mixing, pii, quality, simhash, toxicity
+from sensorqa.llm import chat, decontamination, exact_dedup, html_text, lm_scoring, mixing, packing, pii, quality, simhash, toxicity
 from sensorqa.llm.common import broadcast_if_small, materialised
 from sensorqa.tables import read_table
 
@@ -90,3 +92,13 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of each web page."""
     found = html_text.extract_main_text(read_table(spark, folder, "pages").select("page_id", "url", "html"))
     return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Pieces of all documents packed into training sequences of 4096 tokens.
+
+    ``tokenizers`` is the folder of tokenizer files, ``TOKENIZER_DIR`` by default.
+    """
+    with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    return packing.pack_documents(read_table(spark, folder, "documents").select("doc_id", "text"), definition, end_id=2)
