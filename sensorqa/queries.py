@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorqa import tables
-from sensorqa.operators import cadence, charts, faults, health, reports, runs
+from sensorqa.operators import cadence, charts, faults, fleet, health, reports, runs, series
 from sensorqa.plans import clean
 
 UTC = timezone.utc
@@ -23,6 +23,9 @@ SLICE_START = datetime(2026, 6, 8, 0, 0, 0, tzinfo=UTC)
 SLICE_END = datetime(2026, 6, 8, 6, 0, 0, tzinfo=UTC)
 DAY_START = datetime(2026, 6, 10, 0, 0, 0, tzinfo=UTC)
 DAY_END = datetime(2026, 6, 11, 0, 0, 0, tzinfo=UTC)
+# The stretch that other probes are compared with.
+EXAMPLE_PROBE = 100
+EXAMPLE_START = datetime(2026, 6, 5, 0, 0, 0, tzinfo=UTC)
 
 
 def _telemetry(spark: SparkSession, folder: str) -> DataFrame:
@@ -297,3 +300,57 @@ def probe_health_timeline(spark: SparkSession, folder: str) -> DataFrame:
     from sensorqa.workspace import scratch_database
 
     return publish.write_timeline(_telemetry(spark, folder), f"{scratch_database(spark)}.probe_health")
+
+
+# Series and the fleet -----------------------------------------------------
+
+def last_known_moisture(spark: SparkSession, folder: str) -> DataFrame:
+    """Temperature readings with the moisture known at that moment."""
+    return series.last_known_moisture(_telemetry(spark, folder))
+
+
+def aligned_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes every probe's trusted series on a ten-minute clock as a table; returns the table."""
+    from sensorqa.workspace import scratch_database
+
+    table = f"{scratch_database(spark)}.aligned_series"
+    series.aligned_series(health.without_reloads(_telemetry(spark, folder))).write.mode("overwrite").saveAsTable(table)
+    return spark.table(table)
+
+
+def similar_stretches(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each other probe's moisture moved most like two days of one probe."""
+    return series.similar_stretches(aligned_series(spark, folder), EXAMPLE_PROBE, EXAMPLE_START)
+
+
+def temperature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Probes whose temperature slowly leaves its usual distance from the fleet."""
+    return fleet.temperature_drift(hourly_trusted_series(spark, folder))
+
+
+def shared_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of probes that keep losing the same hours."""
+    return fleet.shared_outages(_telemetry(spark, folder))
+
+
+def affected_probes(spark: SparkSession, folder: str) -> DataFrame:
+    """Probes with each kind of fault, per day and over seven days."""
+    return fleet.affected_probes(_telemetry(spark, folder))
+
+
+def lateness_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings and probes that each allowed lateness would lose."""
+    return fleet.lateness_profile(_telemetry(spark, folder))
+
+
+def battery_replacement_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Battery drain per probe and days until readings are lost."""
+    return fleet.battery_plan(health.without_reloads(_telemetry(spark, folder)))
+
+
+def two_way_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores the readings for lookups by probe and by hour; returns what each part holds."""
+    from sensorqa.plans import layout
+    from sensorqa.workspace import scratch_database
+
+    return layout.write_two_way(_telemetry(spark, folder), f"{scratch_database(spark)}.readings_two_way")

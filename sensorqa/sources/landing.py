@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from sensorqa.schema import READING_COLUMNS
 
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
-# A double-quoted CSV field, with doubled quotes inside.
-QUOTED_FIELD = r'"(?:[^"]|"")*"'
+# A field that begins with a quote: up to its closing quote and on to the next comma, or to the end of the line.
+QUOTED_FIELD = r'(^|,)"[^"]*+(?:""[^"]*+)*+(?:"[^,]*|$)'
 
 
 def qualified_root(spark: SparkSession, root: str) -> str:
@@ -79,8 +79,8 @@ def unread_names(spark: SparkSession, root: str) -> list[str]:
 
 
 def field_count(line) -> object:
-    """Number of comma-separated fields on a line, commas inside quotes not counted."""
-    return F.size(F.split(F.regexp_replace(line, QUOTED_FIELD, ""), ",", -1)).cast("int")
+    """Number of comma-separated fields on a line; commas in a field that begins with a quote do not part it."""
+    return F.size(F.split(F.regexp_replace(line, QUOTED_FIELD, "$1"), ",", -1)).cast("int")
 
 
 def split_fields(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:

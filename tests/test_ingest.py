@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import csv
 import os
+import random
 from datetime import datetime
 from decimal import Decimal
 
@@ -211,3 +213,13 @@ def test_assign_ids_numbers_in_order_without_gaps(spark):
     got = assign_ids(df, ["k", "g"], start=101, out_col="n", partitions=7)
     want = df.withColumn("n", F.row_number().over(Window.orderBy("k", "g")) + F.lit(100))
     assert sorted(map(tuple, got.select("k", "g", "n").collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_field_count_equals_that_of_a_csv_reader(spark):
+    """Made-up lines with quotes anywhere, also in the middle of fields and never closed."""
+    rng = random.Random(3)
+    lines = ['5" a,2026-01-01 00:00,3" b,4,5', '"' + "x," * 20_000 + '",1', '"' + '""' * 5_000 + '",1']
+    lines += ["".join(rng.choice('",,a "') for _ in range(rng.randrange(1, 14))) for _ in range(3000)]
+    df = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines, 2)], "file_name string, line_no long, line string")
+    got = {r.line_no: r.field_count for r in landing.split_fields(df).collect()}
+    assert got == {i: len(next(csv.reader([line]))) for i, line in enumerate(lines, 2)}
