@@ -10,11 +10,13 @@ from sensorqa.functions.timecols import utc_day
 from sensorqa.operators import health, reports
 from sensorqa.operators.joins import broadcast_if_small
 from sensorqa.plans import clean, load
+from sensorqa.plans.layout import gathered
 from sensorqa.schema import CLEAN_VIEW_NAME, DEFAULT_RULES, QA_COUNT_COLUMNS, Rules
 from sensorqa.sources import export, staging
 
-#: Probe buckets of the clean table.
-CLEAN_BUCKETS = 16
+#: The clean table has as many probe buckets as give each about so many readings, and at least so many.
+CLEAN_BUCKET_ROWS, LEAST_BUCKETS = 20_000_000, 16
+BUCKETS_PROPERTY = "sensorqa.probe_buckets"
 
 QA_SUMMARY_SCHEMA = T.StructType([T.StructField(c, T.LongType()) for c in QA_COUNT_COLUMNS])
 PROBE_SUMMARY_SCHEMA = T.StructType([T.StructField("probe_id", T.IntegerType()), *QA_SUMMARY_SCHEMA.fields])
@@ -94,9 +96,9 @@ def write_clustered(raw: DataFrame, table: str, bucket_rows: int = 5_000_000) ->
     return raw.sparkSession.table(table)
 
 
-def _with_partitions(rows: DataFrame) -> DataFrame:
+def _with_partitions(rows: DataFrame, buckets: int) -> DataFrame:
     """Adds the clean table's partition columns: a probe bucket and the UTC month."""
-    return rows.withColumn("probe_bucket", F.pmod(F.hash("probe_id"), F.lit(CLEAN_BUCKETS))).withColumn(
+    return rows.withColumn("probe_bucket", F.pmod(F.hash("probe_id"), F.lit(buckets))).withColumn(
         "month", F.trunc(utc_day(rows, "timestamp_utc"), "month"))
 
 
@@ -104,10 +106,13 @@ def write_clean_table(raw: DataFrame, table: str) -> DataFrame:
     """Materialises the clean layer with ingestion ids, replacing any earlier table.
 
     The table is partitioned by probe bucket and month, so that a later
-    change rewrites only the partitions it touches.
+    change rewrites only the partitions it touches.  The number of buckets
+    follows the number of readings and is kept with the table.
     """
-    rows = _with_partitions(clean.clean_readings(raw, keep_ingestion_id=True))
-    rows.write.mode("overwrite").format("parquet").partitionBy("probe_bucket", "month").saveAsTable(table)
+    buckets = max(LEAST_BUCKETS, -(-raw.count() // CLEAN_BUCKET_ROWS))
+    rows = _with_partitions(clean.clean_readings(raw, keep_ingestion_id=True), buckets)
+    gathered(rows, "probe_bucket", "month").write.mode("overwrite").format("parquet").partitionBy("probe_bucket", "month").saveAsTable(table)
+    raw.sparkSession.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{buckets}')")
     return read_clean_table(raw.sparkSession, table)
 
 
@@ -139,7 +144,7 @@ def _replace_partitions(rows: DataFrame, table: str) -> None:
     before = conf.get(mode)
     conf.set(mode, "dynamic")
     try:
-        rows.write.insertInto(table, overwrite=True)
+        gathered(rows, "probe_bucket", "month").write.insertInto(table, overwrite=True)
     finally:
         conf.set(mode, before)
 
@@ -157,6 +162,7 @@ def refresh_clean_table(spark: SparkSession, clean_table: str, staged: DataFrame
     Only the partitions from the break's month on in the probes' buckets are
     written again (dynamic partition overwrite).
     """
+    buckets = int(spark.sql(f"SHOW TBLPROPERTIES {clean_table} ('{BUCKETS_PROPERTY}')").first()["value"])
     starts = changed.groupBy("probe_id").agg(F.min("timestamp_utc").alias("_t0")).checkpoint(eager=True)
     bounds = _with_last_break(staged, starts, "_t0", "_boundary")
     bounds = _with_last_break(staged, bounds, "_boundary", "_from").checkpoint(eager=True)
@@ -164,8 +170,8 @@ def refresh_clean_table(spark: SparkSession, clean_table: str, staged: DataFrame
 
     since = lambda bound: F.col(bound).isNull() | (F.col("timestamp_utc") >= F.col(bound))
     region = staged.join(side, "probe_id").where(since("_from")).select(*staged.columns)
-    fresh = _with_partitions(clean.clean_readings(region, keep_ingestion_id=True).join(side, "probe_id").where(since("_boundary")))
-    months = _with_partitions(bounds.withColumn("timestamp_utc", F.coalesce("_boundary", F.lit(0).cast("timestamp"))))
+    fresh = _with_partitions(clean.clean_readings(region, keep_ingestion_id=True).join(side, "probe_id").where(since("_boundary")), buckets)
+    months = _with_partitions(bounds.withColumn("timestamp_utc", F.coalesce("_boundary", F.lit(0).cast("timestamp"))), buckets)
     touched = months.groupBy("probe_bucket").agg(
         F.when(F.count_if(F.col("_boundary").isNull()) == 0, F.min("month")).alias("_since")).checkpoint(eager=True)
     old = spark.table(clean_table)

@@ -14,6 +14,7 @@ from sensorqa.operators.reports import qa_counts
 from sensorqa.plans.clean import clean_readings
 from sensorqa.plans.publish import read_clean_table, refresh_clean_table
 from sensorqa.schema import DEFAULT_RULES, READING_COLUMNS, Rules
+from sensorqa.sources import staging
 
 #: Ids are compared with a file's range only within blocks of this many ids.
 BLOCK_IDS = 1024
@@ -76,17 +77,18 @@ def withdraw_resent(spark: SparkSession, staging_table: str, clean_table: str, u
     """Takes resent uploads out of the staging and the clean table and returns the clean table.
 
     Rows that stay keep their ids; flags are computed again where a run lost
-    readings.  The clean table is mended first and the staging table replaced
-    last: a job that stops in between finds the same resends again, and a
-    finished one finds none.  The staging table has no partitions, so it is
-    written anew as a whole, from a copy in the checkpoint folder.
+    readings.  The staging table is never overwritten: what stays is written to a
+    new table first, then the clean table is mended, then the new table takes the
+    old one's name, and the old one stays beside it under ``_before_``.  So a job
+    that stops at any step has lost nothing; run again, it finds the same resends
+    and goes on, while a finished one finds none.
     """
+    staging.finish_switch(spark, staging_table)
     staged = spark.table(staging_table)
     resent = resent_uploads(staged, uploads).checkpoint(eager=True)
     removed = join_uploads(staged, resent, "left_semi").checkpoint(eager=True)
     if not removed.isEmpty():
-        remaining = join_uploads(staged, resent, "left_anti").checkpoint(eager=True)
-        refresh_clean_table(spark, clean_table, remaining, removed)
-        remaining.write.insertInto(staging_table, overwrite=True)
-        spark.catalog.refreshTable(staging_table)
+        replacement = staging.write_replacement(join_uploads(staged, resent, "left_anti"), staging_table)
+        refresh_clean_table(spark, clean_table, spark.table(replacement), removed)
+        staging.switch_to(spark, staging_table, replacement)
     return read_clean_table(spark, clean_table)

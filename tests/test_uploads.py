@@ -72,6 +72,43 @@ def test_resent_uploads_leave_no_trace(spark, history):
         assert spark.table(table).count() == 13
 
 
+@pytest.mark.parametrize("step", ["fill_staging", "refresh_clean_table", "first rename", "second rename"])
+def test_a_stop_at_any_step_loses_no_reading(spark, history, monkeypatch, step):
+    rows, files = history
+    table, clean_table = tables(spark, rows)
+    publish.write_clean_table(spark.table(table), clean_table)
+    original = {r.ingestion_id for r in rows.collect()}
+
+    class Stopped(Exception):
+        pass
+
+    def stop(*_, **__):
+        raise Stopped
+
+    rename, calls = staging._rename, []
+
+    def stop_at_rename(*names):
+        calls.append(names)
+        if len(calls) == (1 if step == "first rename" else 2):
+            raise Stopped
+        rename(*names)
+
+    with monkeypatch.context() as patch:
+        if "rename" in step:
+            patch.setattr(staging, "_rename", stop_at_rename)
+        else:
+            patch.setattr(staging if step == "fill_staging" else uploads, step, stop)
+        with pytest.raises(Stopped):
+            uploads.withdraw_resent(spark, table, clean_table, files)
+    database, _, name = table.rpartition(".")
+    kept = [t.name for t in spark.catalog.listTables(database) if t.name.startswith((name, f"{name}_before_"))]
+    assert any({r.ingestion_id for r in spark.table(f"{database}.{t}").collect()} == original for t in kept)
+    after = uploads.withdraw_resent(spark, table, clean_table, files)
+    expected = clean.clean_readings(rows.where("ingestion_id not in (13, 14)"), keep_ingestion_id=True)
+    assert Counter(map(tuple, after.collect())) == Counter(map(tuple, expected.collect()))
+    assert {r.ingestion_id for r in spark.table(table).collect()} == original - {13, 14}
+
+
 def test_files_that_miss_different_values_are_not_resends(spark):
     rows = readings(spark, [(1, 1, 0, "20.00", None, "3.90"), (2, 1, 0, None, "20.00", "3.90")])
     files = spark.createDataFrame([("a", 1, 1), ("b", 2, 2)], "file_name string, first_ingestion_id long, last_ingestion_id long")
