@@ -65,6 +65,40 @@ def aligned_series(clean: DataFrame, max_gap_seconds: int = 7200, earliest: str
                        temp[0].alias("temp_c"), temp[1].alias("temp_gap_s"))
 
 
+def reconstructed_temperatures(hourly: DataFrame, held_out_days: int = 7, least_means: int = 24, earliest: str = EARLIEST) -> DataFrame:
+    """Temperatures of hours in which a probe has none it can be trusted with, estimated from the other probes.
+
+    An hour's course is how far the probes lie above or below their own means on
+    average.  A probe follows that course by a factor of its own, fitted by least
+    squares.  Every day whose number plus ``probe_id`` is a multiple of
+    ``held_out_days`` is kept out of all of this and estimated too, which shows the
+    error.  One row per hour estimated.  Probes with fewer than ``least_means``
+    means on other days get no estimate.
+
+    Sums are of whole thousandths of a degree, so each run gives the same values.
+    """
+    rows = hourly.where(F.col("hour_utc") >= F.lit(earliest).cast("timestamp")).select(
+        "probe_id", F.floor(F.unix_micros("hour_utc") / 3_600_000_000).alias("hour"), "mean_temp_c")
+    held_out = F.pmod(F.floor(F.col("hour") / 24) + F.col("probe_id"), F.lit(held_out_days)) == 0
+    known = rows.where(F.col("mean_temp_c").isNotNull() & ~held_out).select("probe_id", "hour", F.round(F.col("mean_temp_c") * 1000).cast("long").alias("value"))
+    level = known.groupBy("probe_id").agg(F.round(F.avg("value")).cast("long").alias("level"), F.count(F.lit(1)).alias("means"))
+    known = known.join(level, "probe_id").withColumn("above", F.col("value") - F.col("level"))
+    course = known.groupBy("hour").agg(F.sum("above").alias("sum"), F.count(F.lit(1)).alias("probes"))
+
+    # A probe's own values are left out of the course it is compared with.
+    others = known.join(course, "hour").where("probes > 1").withColumn(
+        "course", F.round((F.col("sum") - F.col("above")) / (F.col("probes") - 1)).cast("long"))
+    fits = others.groupBy("probe_id").agg(F.sum(F.col("course") * F.col("above")).alias("xy"), F.sum(F.col("course") * F.col("course")).alias("xx"))
+    model = level.where(F.col("means") >= least_means).join(fits, "probe_id", "left").select(
+        "probe_id", "level", F.when(F.col("xx") > 0, F.col("xy") / F.col("xx")).otherwise(1.0).alias("factor"))
+
+    spans = rows.groupBy("probe_id").agg(F.min("hour").alias("a"), F.max("hour").alias("z")).select("probe_id", F.explode(F.sequence("a", "z")).alias("hour"))
+    asked = spans.join(rows, ["probe_id", "hour"], "left").withColumn("held_out", held_out).where("held_out or mean_temp_c is null")
+    estimate = (F.col("level") + F.col("factor") * F.col("sum") / F.col("probes")) / 1000
+    return asked.join(model, "probe_id", "left").join(course, "hour", "left").select(
+        "probe_id", F.timestamp_micros(F.col("hour") * 3_600_000_000).alias("hour_utc"), "held_out", "mean_temp_c", estimate.alias("estimated_temp_c"))
+
+
 def closest_stretch(marks: np.ndarray, values: np.ndarray, example: np.ndarray) -> tuple[int, float] | None:
     """First mark and distance of the stretch of consecutive marks most like the scaled example; none without a whole stretch."""
     size = len(example)

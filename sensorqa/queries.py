@@ -328,6 +328,15 @@ def temperature_drift(spark: SparkSession, folder: str) -> DataFrame:
     return fleet.temperature_drift(hourly_trusted_series(spark, folder))
 
 
+def temperature_reconstruction(spark: SparkSession, folder: str) -> DataFrame:
+    """Temperatures through faults, estimated from the other probes; the hourly means are written once."""
+    from sensorqa.workspace import scratch_path
+
+    path = scratch_path(spark, "hourly-means")
+    hourly_trusted_series(spark, folder).write.parquet(path)
+    return series.reconstructed_temperatures(spark.read.parquet(path))
+
+
 def shared_outages(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of probes that keep losing the same hours."""
     return fleet.shared_outages(_telemetry(spark, folder))

@@ -125,6 +125,33 @@ def test_similar_stretches(once, monkeypatch, chunk):
     assert series.similar_stretches(aligned, 100, datetime(2030, 1, 1, tzinfo=timezone.utc)).collect() == []
 
 
+def test_reconstructed_temperatures(once):
+    hourly = health.hourly_trusted(once).checkpoint()
+    rows = [r for r in hourly.collect() if r.hour_utc >= EARLIEST]
+    held_out = lambda r: ((r.hour_utc - datetime(1970, 1, 1)).days + r.probe_id) % 7 == 0
+    training, at = defaultdict(list), defaultdict(set)
+    for r in rows:
+        if r.mean_temp_c is not None and not held_out(r):
+            training[r.probe_id].append(float(r.mean_temp_c))
+            at[r.hour_utc].add(r.probe_id)
+    means = {(r.probe_id, r.hour_utc): r.mean_temp_c for r in rows}
+    got = series.reconstructed_temperatures(hourly).collect()
+    wanted = set()
+    for p, own in by_probe(rows).items():
+        first, last = (f(r.hour_utc for r in own) for f in (min, max))
+        hours = [first + i * HOUR for i in range((last - first) // HOUR + 1)]
+        wanted |= {(p, h) for h in hours if means.get((p, h)) is None or ((h - datetime(1970, 1, 1)).days + p) % 7 == 0}
+    assert {(r.probe_id, r.hour_utc) for r in got} == wanted and len(got) == len(wanted)
+    for r in got:
+        assert r.held_out == held_out(r) and r.mean_temp_c == means.get((r.probe_id, r.hour_utc))
+        assert (r.estimated_temp_c is not None) == (len(training[r.probe_id]) >= 24 and bool(at[r.hour_utc] - {r.probe_id}))
+    both = [r for r in got if r.held_out and r.mean_temp_c is not None and r.estimated_temp_c is not None]
+    error = sum(abs(float(r.mean_temp_c) - r.estimated_temp_c) for r in both)
+    guessed = sum(abs(float(r.mean_temp_c) - np.mean(training[r.probe_id])) for r in both)
+    assert both and error <= guessed / 2
+    assert sorted(map(str, got)) == sorted(map(str, series.reconstructed_temperatures(hourly.repartition(5)).collect()))
+
+
 def test_temperature_drift(once):
     hourly = health.hourly_trusted(once).checkpoint()
     means = [(r.probe_id, r.hour_utc, Fraction(r.mean_temp_c)) for r in hourly.collect() if r.mean_temp_c is not None and r.hour_utc >= EARLIEST]
