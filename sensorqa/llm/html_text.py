@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorqa.llm.common import materialised, packed, unpacked
-from sensorqa.llm.dom import Node, Slot, align, numbered, parse, slots_of
+from sensorqa.llm.dom import Node, Slot, align, blocks_below, numbered, parse, slots_of
 
 #: A place is template when this share of the aligned pages has the reference's text there.
 CONSTANT_SHARE = 0.9
@@ -33,54 +33,52 @@ _ASIDE_NAMES = frozenset("""ad ads advert adverts advertisement advertisements a
 gdpr notice notices alert newsletter subscribe signup login sidebar side complementary menu nav navbar navigation breadcrumb breadcrumbs pagination pager
 toolbar footer contentinfo masthead topbar comment comments respond replies disqus share sharing social related recommended popup modal overlay hidden
 search widget""".split())
+#: Of these, the ones that may as well name a part of an article, and so hide nothing within one.
+_SURE_NAMES = _ASIDE_NAMES - frozenset("side complementary menu alert banner overlay hidden search widget login notices toolbar masthead".split())
 _ARTICLE_TAGS = frozenset("html body main article".split())
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
-def _named_aside(names: str) -> bool:
+def _named_aside(names: str, listed: frozenset[str]) -> bool:
     """Whether a whole name is listed, or made up of listed words only, as cookie-notice is and has-sidebar is not."""
-    return any((words := _LETTERS.findall(name)) and _ASIDE_NAMES.issuperset(words) for name in names.split())
+    return any((words := _LETTERS.findall(name)) and listed.issuperset(words) for name in names.split())
 
 
 def _is_aside(node: Node, in_article: bool, around: frozenset[int]) -> bool:
     if node.tag in _ARTICLE_TAGS or id(node) in around:
         return False
-    return node.tag in _ASIDE_TAGS or (node.tag == "header" and not in_article) or bool(node.names and _named_aside(node.names))
+    return node.tag in _ASIDE_TAGS or (node.tag == "header" and not in_article) or bool(
+        node.names and _named_aside(node.names, _SURE_NAMES if in_article else _ASIDE_NAMES))
 
 
 def _around_articles(root: Node) -> frozenset[int]:
     """The elements that hold every article and main element of the page, whatever they are called."""
-    held: dict[int, int] = {}
-
-    def count(node: Node) -> int:
-        held[id(node)] = below = sum(count(part) for part in node.content if isinstance(part, Node))
-        return below + (node.tag in ("article", "main"))
-
-    total = count(root)
-    return frozenset(n for n, below in held.items() if total and below == total)
-
-
-def _articles(node: Node, around: frozenset[int]) -> list[Node]:
+    nodes, above = [root], [-1]
+    for i, node in enumerate(nodes):  # grows as it goes: parents before what they hold
+        parts = [part for part in node.content if isinstance(part, Node)]
+        nodes += parts
+        above += [i] * len(parts)
+    held = [0] * len(nodes)
+    for i in range(len(nodes) - 1, 0, -1):
+        held[above[i]] += held[i] + (nodes[i].tag in ("article", "main"))
+    return frozenset(id(n) for n, below in zip(nodes, held) if held[0] and below == held[0])
+
+
+def _articles(root: Node, around: frozenset[int]) -> list[Node]:
     """The outermost article elements outside asides, or else the main element."""
     found: dict[str, list[Node]] = {"article": [], "main": []}
+    rest = [(root, False)]
+    while rest:
+        node, inside = rest.pop()
+        if node.tag in found and not (node.tag == "article" and inside):
+            found[node.tag].append(node)
+        inside = inside or node.tag == "article"
+        rest += [(part, inside) for part in reversed(node.content) if isinstance(part, Node) and not _is_aside(part, False, around)]
+    return found["article"] or found["main"][:1]
 
-    def walk(n: Node, inside: bool) -> None:
-        for part in n.content:
-            if isinstance(part, Node) and not _is_aside(part, False, around):
-                if part.tag in found and not (part.tag == "article" and inside):
-                    found[part.tag].append(part)
-                walk(part, inside or part.tag == "article")
 
-    walk(node, False)
-    return found["article"] or found["main"]
-
-
-def _content_blocks(node: Node, in_article: bool, around: frozenset[int]) -> Iterator[int]:
-    for part in node.content:
-        if isinstance(part, int):
-            yield part
-        elif not _is_aside(part, in_article, around):
-            yield from _content_blocks(part, in_article, around)
+def _shown(node: Node, in_article: bool, around: frozenset[int]) -> list[int]:
+    return list(blocks_below(node, lambda part: _is_aside(part, in_article, around)))
 
 
 def _text(slot: Slot, texts: list[str]) -> str:
@@ -92,29 +90,37 @@ def _outline(html: str | None) -> tuple[Node, list[str], Slot]:
     return root, texts, slots_of([root], "")
 
 
+def _template_blocks(texts: list[str], outline: Slot, reference: str, template: frozenset[int]) -> set[int]:
+    """The page's blocks that lie in template places and hold the reference's text there."""
+    _, known, wanted = _outline(reference)
+    place = {id(s): i for i, s in enumerate(numbered(wanted))}
+    return {block for a, b in align(wanted, outline) if place[id(a)] in template and _text(a, known) == _text(b, texts) for block in b.blocks}
+
+
 def main_text(html: str | None, reference: str | None = None, template: frozenset[int] = frozenset()) -> str:
     """The article's blocks in page order.
 
-    An article or main element is kept whole.  On other pages the article
-    reaches from the first to the last block that is not template in the
-    reference page, with all between.  Where template outweighs that, the
-    article itself is repeated on the host's pages, and all blocks stay.
+    Article elements that hold nothing but template, as a notice repeated on all
+    pages does, are left out beside others; the others are kept whole.  On pages
+    without an article or main element the article reaches from the first to the
+    last block that is not template, with all between.  Where template outweighs
+    that, the article itself is repeated on the host's pages, and all blocks stay.
     """
     root, texts, outline = _outline(html)
     around = _around_articles(root)
+    fixed = _template_blocks(texts, outline, reference, template) if template and reference is not None else set()
     articles = _articles(root, around)
-    blocks = [b for n in articles or [root] for b in _content_blocks(n, bool(articles), around)]
-    if template and reference is not None and not articles:
-        fixed: set[int] = set()
-        _, known, wanted = _outline(reference)
-        place = {id(s): i for i, s in enumerate(numbered(wanted))}
-        for a, b in align(wanted, outline)[1]:
-            if place[id(a)] in template and _text(a, known) == _text(b, texts):
-                fixed.update(b.blocks)
-        varying = [i for i, b in enumerate(blocks) if b not in fixed]
-        own = blocks[varying[0]:varying[-1] + 1] if varying else []
-        if 2 * sum(len(texts[b]) for b in own) >= sum(len(texts[b]) for b in blocks):
-            blocks = own
+    if articles:
+        shown = [_shown(n, True, around) for n in articles]
+        # Names are wrong about an article that they would leave without any text.
+        shown = [own or list(blocks_below(n)) for n, own in zip(articles, shown)]
+        shown = [own for own in shown if not fixed.issuperset(own)] or shown
+        return "\n\n".join(texts[b] for own in shown for b in own)
+    blocks = _shown(root, False, around)
+    varying = [i for i, b in enumerate(blocks) if b not in fixed]
+    own = blocks[varying[0]:varying[-1] + 1] if varying else []
+    if 2 * sum(len(texts[b]) for b in own) >= sum(len(texts[b]) for b in blocks):
+        blocks = own
     return "\n\n".join(texts[b] for b in blocks)
 
 
@@ -127,7 +133,7 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             place = {id(s): i for i, s in enumerate(numbered(wanted)) if s.blocks}
             for html in pages:
                 _, texts, outline = _outline(html)
-                for a, b in align(wanted, outline)[1]:
+                for a, b in align(wanted, outline):
                     if id(a) in place:
                         count = seen[host, place[id(a)]]
                         count[0] += 1
