@@ -34,6 +34,9 @@ REROLE_COST, DELETE_COST, INSERT_COST, TRUNCATED_COST = 3, 4, 3, 3
 NO_FAULT, BLANK, DUPLICATE, TRUNCATED = "-", "b", "d", "t"
 ROLES = {"s": "system", "u": "user", "a": "assistant"}
 
+#: Edits gathered before they are passed on.
+EDITS_HELD = 100_000
+
 #: States: empty, ended by a system, a user or an assistant turn; and the turn that may follow besides a first system turn.
 EMPTY, SYSTEM, USER, ASSISTANT = STATES = range(4)
 FOLLOWS = {EMPTY: USER, SYSTEM: USER, USER: ASSISTANT, ASSISTANT: USER}
@@ -231,14 +234,19 @@ def repair_conversations(turns: DataFrame, conversation: str = "conv_id", turn:
         (F.col("i") + 1 == F.col("parts")).alias("closes"))
 
     def edits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = ["at", "slot", "edit", "initial"]
         for batch in batches:
+            done = []
             for s in batch.itertuples():
-                done = [(s.ats[i], slot, edit, new) for i, slot, edit, new in edits_of(s.initials, s.faults, s.start, s.end)]
+                done += [(s.ats[i], slot, edit, new) for i, slot, edit, new in edits_of(s.initials, s.faults, s.start, s.end)]
                 state = s.end
                 for slot in range(CLOSING[s.end] if s.closes else 0):
                     state = FOLLOWS[state]
                     done.append((s.ats[-1], 9 + slot, INSERT, INITIAL[state]))
-                yield pd.DataFrame(done, columns=["at", "slot", "edit", "initial"])
+                if len(done) >= EDITS_HELD:
+                    yield pd.DataFrame(done, columns=columns)
+                    done = []
+            yield pd.DataFrame(done, columns=columns)
 
     script = stretches.join(ends, "stretch").select("ats", "initials", "faults", "start", "end", "closes").mapInPandas(
         edits, "at long, slot int, edit string, initial string")
