@@ -22,7 +22,7 @@ from sensorqa.llm.common import packed, unpacked
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
 #: Benchmark text per block; larger benchmarks take several passes, each with an index of bounded size.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 2 << 20
 
 #: Lower-cases A-Z and turns every byte that belongs to no word into a space.
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))

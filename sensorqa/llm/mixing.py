@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorqa.llm.common import materialised, packed, unpacked
+from sensorqa.operators.joins import broadcast_if_small
 from sensorqa.operators.ordinals import assign_ids
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -24,6 +25,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 KNAPSACK_WORDS = 1 << 16
 #: Documents of one source and length are ranked within this many slices, so none gathers in one task.
 SLICE_BITS = 12
+#: Bits of a document's draw that only tell apart rows with equal identifier and text.
+ROW_BITS = 20
 ADDED = ("size", "source_size", "target", "copies")
 
 
@@ -100,6 +103,12 @@ def _targets(sources: DataFrame, weights: Sequence[float], share: float, limit:
         level, full = (budget - spent) / free, now_full
 
 
+def _draw(ident: Column, text: Column, seed: int) -> Column:
+    """A number that orders the documents of one length; the last bits part rows that are alike in identifier and text."""
+    own = F.xxhash64(ident, text, F.lit(seed)).bitwiseAND(F.lit(-1 << ROW_BITS))
+    return own.bitwiseOR(F.xxhash64(F.monotonically_increasing_id()).bitwiseAND(F.lit((1 << ROW_BITS) - 1)))
+
+
 def _mixed(docs: DataFrame, source_col: str, id_col: str, text_col: str, weights: Sequence[float], share: float,
            limit: float, seed: int) -> DataFrame:
     if share > limit:
@@ -108,7 +117,7 @@ def _mixed(docs: DataFrame, source_col: str, id_col: str, text_col: str, weights
     rows = packed(docs).select(
         "doc", doc[source_col].isNull().alias("no_source"), F.coalesce(doc[source_col].cast("string"), F.lit("")).alias("source"),
         F.regexp_count(F.coalesce(doc[text_col], F.lit("")), F.lit(WORD)).cast("long").alias("size"),
-        F.xxhash64(doc[id_col], F.lit(seed)).alias("draw"))
+        _draw(doc[id_col], doc[text_col], seed).alias("draw"))
     small = materialised(rows.drop("doc"), "mixing-sizes")
     source = ["no_source", "source"]
     numbered = assign_ids(small.groupBy(*source).agg(F.sum("size").alias("source_size")), source, 0, "source_no")
@@ -132,7 +141,8 @@ def _mixed(docs: DataFrame, source_col: str, id_col: str, text_col: str, weights
     cuts = small.withColumn("part", part).join(last, [*key, "part"]).withColumn("rank", rank).where("rank = rest")
     plan = fitted.join(cuts.select(*key, F.col("draw").alias("cut")), key, "left")
     picked = (F.col("picks") == F.col("docs")) | F.coalesce(F.col("draw") <= F.col("cut"), F.lit(False))
-    return rows.join(plan, key).select(
+    # One row per source and length: the documents themselves need no shuffle while this is small.
+    return rows.join(broadcast_if_small(materialised(plan, "mixing-plan")), key).select(
         "doc", "size", "source_size", "target", (F.col("repeats") + picked.cast("int")).alias("copies"))
 
 
@@ -145,8 +155,9 @@ def mark_mix(docs: DataFrame, source_col: str = "source", id_col: str = "doc_id"
     and the others take the excess.  Adds ``size`` (words ending at ASCII white
     space, null texts have none), ``source_size``, ``target`` (words of the
     row's source in the mix) and ``copies``.  The same seed gives the same mix.
-    Rows that share an identifier and a length are taken together, so a source
-    overshoots by at most their words.
+    Repeated identifiers are drawn one by one like any others, and so are equal
+    rows, by their place in the input; where that changes between reads, as after
+    a shuffle, their number is met nearly.
     """
     return unpacked(_mixed(docs, source_col, id_col, text_col, weights, share, limit, seed), *ADDED)
 

@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 from sensorqa.llm.common import materialised, packed, unpacked
 from sensorqa.llm.components import connected_components
 from sensorqa.llm.pigeonhole import Partition, plan_partitions
+from sensorqa.operators.joins import broadcast_if_small
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 HASH_SEED = 42
 #: Fingerprints the search plan is costed on.
 SAMPLE_ROWS = 2048
-#: A bucket with more rows is compared in tiles; so is one with more than 1/4096 of all probes.
+#: A bucket with more rows is compared in tiles of about this size, each by a task of its own.
 BUCKET_ROWS = 50_000
 SHINGLES_AT_ONCE = 1 << 17
 #: Buckets up to this size are compared pair by pair in one numpy pass over many buckets.
@@ -141,12 +142,10 @@ def near_links(prints: DataFrame, distance: int = MAX_DISTANCE, bucket_rows: int
     probes = probes.select("print", F.explode("p.flips").alias("flip"), "p.number", "p.mask").select(
         "print", F.xxhash64("number", F.col("print").bitwiseAND(F.col("mask")).bitwiseXOR(F.col("flip"))).alias("bucket"))
 
-    limit = max(bucket_rows, rows * sum(len(p.flips()) for p in plan) // 4096)
-    # At most 4096 buckets can hold more than 1/4096 of the probes each.
-    large = (probes.groupBy("bucket").agg(F.count("*").alias("n")).where(F.col("n") > limit)
-             .select("bucket", F.ceil(F.col("n") / limit).cast("int").alias("slots")))
+    large = materialised(probes.groupBy("bucket").agg(F.count("*").alias("n")).where(F.col("n") > bucket_rows)
+                         .select("bucket", F.ceil(F.col("n") / bucket_rows).cast("int").alias("slots")), "simhash-large-buckets")
     slot = F.pmod(F.xxhash64("print", F.lit(1)), F.col("slots"))
-    tiled = probes.join(F.broadcast(large), "bucket", "left").withColumn("slot", slot).select(
+    tiled = probes.join(broadcast_if_small(large), "bucket", "left").withColumn("slot", slot).select(
         "print", F.explode(F.when(F.col("slots").isNull(), F.array("bucket")).otherwise(F.transform(
             F.sequence(F.lit(0), F.col("slots") - 1),
             lambda other: F.xxhash64("bucket", F.least(other, "slot"), F.greatest(other, "slot"))))).alias("bucket"))

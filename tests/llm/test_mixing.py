@@ -52,6 +52,17 @@ def test_targets_and_picks(spark):
         assert abs(taken[source] - want[source]) <= 60
 
 
+@pytest.mark.parametrize("ident", [7, None])
+@pytest.mark.parametrize("same_text", [False, True])
+def test_targets_are_met_when_identifiers_and_rows_repeat(spark, ident, same_text):
+    rows = [(ident, sentence(0 if same_text else i, 5), ("a", "b")[i % 3 == 0], None, None, None) for i in range(999)]
+    out = mark_mix(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()
+    for source in ("a", "b"):
+        own = [r for r in out if r.source == source]
+        # Equal rows differ by their place only, which a shuffled input may change between two reads.
+        assert abs(sum(r["copies"] * 5 for r in own) - own[0].target) <= (0.05 * own[0].target if same_text else 5)
+
+
 def test_reruns_agree_in_any_row_order(spark):
     rows = many_rows()
     mixes = []
