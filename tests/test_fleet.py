@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import bisect
 from collections import defaultdict
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 from fractions import Fraction
 from itertools import combinations
@@ -117,7 +117,6 @@ def test_similar_stretches(once, monkeypatch, chunk):
                     best = mark, distance
         if best:
             expected[probe] = best
-    from datetime import timezone
     got = {r.probe_id: (r.start_utc, r.distance) for r in series.similar_stretches(aligned, 100, start.replace(tzinfo=timezone.utc), hours=24).collect()}
     assert {p: s for p, (s, _) in got.items()} == {p: s for p, (s, _) in expected.items()}
     assert all(d == pytest.approx(expected[p][1]) for p, (_, d) in got.items())
