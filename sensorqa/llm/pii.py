@@ -9,7 +9,9 @@ word shapes, trained on a small labelled table.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -37,6 +39,26 @@ EXAMPLES = (
     "7 7 7 7", "100 200 300", "12 eggs and 6 apples", "a1b2 c3d4 e5f6", "0.25 0.5 0.75",
 )
 
+#: Phone numbers without a country code as people write them, # for a digit.
+PHONE_FORMS = (
+    "### ### ####", "###-###-####", "###.###.####", "(###) ###-####", "(###) ### ####", "### ####", "###-####", "#######", "##########", "###########",
+    "### ########", "### #### ####", "#### #######", "#### ######", "##### ######", "#### ### ####", "###/#######", "####/######", "## ## ## ## ##",
+)
+#: Words before a phone number, and words before other numbers written alike.
+PHONE_LEADS = ("call", "phone", "tel", "telefon", "mobile", "cell", "ring", "fax", "dial", "text", "contact", "whatsapp", "number is", "call me at", "reach us on", "or")
+OTHER_LEADS = ("order", "id", "invoice", "code", "ref", "size", "about", "from", "with", "of", "the", "item", "paid", "account", "key", "number", "population", "was", "and", "to", "in")
+ENDS = ("", "now", "please", "today", "for details", "and ask", "people", "was found")
+
+
+def phone_lines() -> list[str]:
+    """Each written form after words that announce a phone number, marked, and after other words, not marked."""
+    lines = []
+    for i, form in enumerate(f.replace("#", "5") for f in PHONE_FORMS):
+        lines += [f"{lead} {{phone:{form}}} {ENDS[(i + j) % len(ENDS)]}" for j, lead in enumerate(PHONE_LEADS)]
+        lines += [f"{lead} {form} {ENDS[(i + j) % len(ENDS)]}" for j, lead in enumerate(OTHER_LEADS)]
+    return lines
+
+
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
@@ -91,16 +113,18 @@ def _shape(word: str) -> str:
 
 
 def token_features(words: Sequence[str]) -> list[list[str]]:
-    """Shape features of each word and its neighbours."""
+    """Shape features of each word and its neighbours, and for numbers the last word before them."""
     bare = [w.strip(".,;:!?\"'%&*$#") for w in words]
     shapes = ["^", *map(_shape, bare), "$"]
     lower = ["^", *(b.lower() if b.isalpha() and len(b) < 9 else "" for b in bare), "$"]
     digits = [sum(c.isdecimal() for c in b) for b in bare]
+    leads = list(accumulate(zip(lower[1:-1], digits), lambda lead, own: lead if own[1] else own, initial=("", 0)))
     return [["any", f"s={shapes[i]}", f"d={min(digits[i - 1], 17)}", f"s-={shapes[i - 1]}", f"s+={shapes[i + 1]}", f"s-s={shapes[i - 1]} {shapes[i]}",
-             f"ss+={shapes[i]} {shapes[i + 1]}", f"w-={lower[i - 1]}", f"w={lower[i]}"] for i in range(1, len(words) + 1)]
+             f"ss+={shapes[i]} {shapes[i + 1]}", f"w-={lower[i - 1]}", f"w={lower[i]}",
+             *([f"l={leads[i - 1][0]}"] if digits[i - 1] else [])] for i in range(1, len(words) + 1)]
 
 
-def train_tagger(examples: Sequence[str] = EXAMPLES) -> Crf:
+def train_tagger(examples: Sequence[str] = (*EXAMPLES, *phone_lines())) -> Crf:
     """Trains on lines with marked personal data; state 0 is other text, then each kind's first and later words."""
     sequences, states = [], []
     for line in examples:
@@ -117,6 +141,8 @@ def train_tagger(examples: Sequence[str] = EXAMPLES) -> Crf:
 
 def _plausible(kind: str, text: str) -> bool:
     digits = _DIGITS.sub("", text)
+    if kind != "email" and any(c.isalpha() for c in text):
+        return False
     if kind == "card":
         return 13 <= len(digits) <= 19 and luhn(digits)
     if kind == "phone":
@@ -152,6 +178,8 @@ def find_spans(texts: Sequence[str | None], tagger: Crf) -> list[tuple[list[Span
     for i, text in enumerate(texts):
         windows += [(i, w) for w in _windows(text) if w]
     more: list[list[Span]] = [[] for _ in texts]
+    starts = [sorted(a for _, a, _ in b) for b in base]
+    reach = [list(accumulate((e for _, _, e in sorted(b, key=lambda s: s[1])), max, initial=0)) for b in base]
     tags = tagger.decode([token_features([texts[i][a:b] for a, b in w]) for i, w in windows])
     for (i, words), states in zip(windows, tags):
         at = 0
@@ -165,7 +193,7 @@ def find_spans(texts: Sequence[str | None], tagger: Crf) -> list[tuple[list[Span
                 raw = texts[i][start:stop]
                 start += len(raw) - len(raw.lstrip(".,;:!?\"'%&*$#"))
                 stop -= len(raw) - len(raw.rstrip(".,;:!?\"'%&*$#"))
-                free = all(stop <= a or b <= start for _, a, b in base[i])
+                free = reach[i][bisect_left(starts[i], stop)] <= start
                 if start < stop and free and _plausible(KINDS[kind], texts[i][start:stop]):
                     more[i].append((KINDS[kind], start, stop))
             at = end
@@ -179,7 +207,7 @@ def _listed(spans: list[Span]) -> str:
 ADDED = (*(f"n_{k}" for k in KINDS), "base_spans", "spans")
 
 
-def mark_personal_data(docs: DataFrame, text_col: str = "text", examples: Sequence[str] = EXAMPLES) -> DataFrame:
+def mark_personal_data(docs: DataFrame, text_col: str = "text", examples: Sequence[str] = (*EXAMPLES, *phone_lines())) -> DataFrame:
     """All rows of ``docs`` with the personal data in their texts.
 
     Adds the number of pattern matches per kind (``n_email``, ``n_ip``,

@@ -52,6 +52,26 @@ def test_the_tagger_adds_other_written_forms_only():
     assert right >= 0.9 * len(plain)
 
 
+def test_held_out_phone_lines():
+    """Lines with other wording than the training lines: at least 0.9 of the numbers are found whole, and 0.9 of the finds are right."""
+    numbers = ["415 555 0199", "0171 5550123", "030 55501234", "07911 123456", "(303) 555-0142", "212-555-0147", "040/5550177", "089 5550 1234"]
+    lines = [(before.format(n), n) for n in numbers for before in ("you can call {} tonight", "Phone: {}.", "her mobile {} rings", "office tel {} or visit")]
+    lines += [(text, None) for text in (
+        "key AKIA1234567890ABCD is set", "order 2023 1100 4500 shipped", "a population of 120 000 people", "ref AB12 345 6789", "paid 1 200 000 euro", "in 1999 and 2004 it rained",
+        "invoice 48213377 is closed", "hash 1f3a5550199 matches", "between 100 200 and 3000", "the code 415 555 019 failed", "lines 1200-1450 were cut", "size 100 200 3000")]
+    found = [(want, [t[a:b] for _, a, b in more]) for (t, want), (_, more) in zip(lines, find_spans([t for t, _ in lines], train_tagger()))]
+    right = sum(want in spans for want, spans in found)
+    assert right >= 0.9 * len(numbers) * 4, [f for f in found if f[0] and f[0] not in f[1]]
+    assert right >= 0.9 * sum(len(spans) for _, spans in found), [f for f in found if set(f[1]) - {f[0]}]
+
+
+def test_added_spans_keep_clear_of_patterns():
+    text = "call +1 (212) 555-0134 or 415 555 0199, mail a@b.cc " * 50
+    (base, more), = find_spans([text], train_tagger())
+    assert len(base) == 100 and len(more) == 50
+    assert all(b <= c or d <= a for _, a, b in more for _, c, d in base)
+
+
 def test_table_with_odd_rows(spark):
     rows = [*odd_rows(), (900, "é a@b.cc 10.0.0.1, 4111-1111-1111-1111 +44 20 7946 0123", "s", None, None, None)]
     out = {r.doc_id: r for r in mark_personal_data(spark.createDataFrame(rows, SCHEMA)).collect()}
