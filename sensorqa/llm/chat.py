@@ -24,8 +24,11 @@ def maximal_conversations(turns: DataFrame, conv_col: str = "conv_id", turn_col:
     smallest identifier stays) and ``text``, the rendered turns.  Turns are taken
     in order of turn number (null last), role and text; turns equal in all of
     them count once.  Null roles and texts count as empty.  Each row
-    without a conversation identifier is a conversation of its own.  Turn marks inside a text are
-    broken up, so a text cannot open or close a turn.
+    without a conversation identifier is a conversation of its own.  A rendered
+    conversation is one value, so the turns of one identifier must fit a row of
+    Spark (2 GB): identifiers that stand for no conversation, such as 0, belong
+    nulled first.  Turn marks inside a text are broken up, so a text cannot open
+    or close a turn.
     """
     role, text = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in (role_col, text_col))
     rows = turns.select(F.col(conv_col).alias("conv_id"), F.col(turn_col).alias("turn"), role.alias("role"), text.alias("text"))

@@ -19,7 +19,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorqa.llm.common import materialised
+from sensorqa.llm.common import materialised, packed, unpacked
 
 TREES = 20
 DEPTH = 3
@@ -113,5 +113,25 @@ def train_rules(labelled: DataFrame, statistics: list[str], label_col: str = "la
     return RuleEnsemble(tuple(r for r, _ in chosen), tuple(w for _, w in chosen), float(fitted.intercept))
 
 
+def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "label") -> DataFrame:
+    """All rows of ``docs`` with ``score``, the probability of label 1 by rules learned from ``labels``.
+
+    ``labels`` holds identifiers and their 0/1 label, the larger one where an
+    identifier repeats; a label without a document, or a null, is not used.
+    Documents are told apart by statistics of their whole text only, and a null
+    text counts as empty.  The text column is left out of the result, so that
+    texts are read once and never written again.  A column that is already named
+    ``score`` is replaced.
+    """
+    stats = text_statistics(F.col("doc")[text_col])
+    kept = F.struct(*[F.col("doc")[c].alias(c) for c in docs.columns if c != text_col])
+    rows = materialised(packed(docs).select(kept.alias("doc"), F.struct(*[c.alias(n) for n, c in stats.items()]).alias("statistics")),
+                        "quality-statistics")
+    known = labels.groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).alias("label"))
+    labelled = rows.select(F.col("doc")[id_col].alias("id"), "statistics.*").join(known, "id")
+    rules = train_rules(labelled, list(stats))
+    return unpacked(rows.select("doc", "statistics.*").withColumn("score", rules.score()), "score")
+
+
 def _log_odds(share: float) -> float:
     return log(share / (1 - share))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorqa.llm import chat, decontamination, exact_dedup, html_text, lm_scoring, mixing, packing, pii, quality, simhash, toxicity
-from sensorqa.llm.common import broadcast_if_small, materialised
+from sensorqa.llm.common import broadcast_if_small
 from sensorqa.tables import read_table
 
 #: Toxic junk and toxic prose come first; the overall verdict is judged with both in view.
@@ -60,14 +60,10 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of each document; a quarter of the identifiers is held out from training."""
-    stats = quality.text_statistics(F.col("text"))
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 4 == 2
-    docs = materialised(read_table(spark, folder, "documents").select("doc_id", held_out.alias("held_out"), *[
-        c.alias(n) for n, c in stats.items()]), "quality-statistics")
-    labels = read_table(spark, folder, "labels").groupBy("doc_id").agg(F.max("quality").alias("label"))
-    rules = quality.train_rules(docs.where("not held_out").join(labels, "doc_id"), list(stats))
-    return docs.select("doc_id", "held_out", rules.score().alias("score")).withColumn(
-        "predicted", (F.col("score") >= 0.7).cast("int"))
+    labels = read_table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label")).where(~held_out)
+    scored = quality.score_quality(read_table(spark, folder, "documents").select("doc_id", "text"), labels)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
 def target_likeness(spark: SparkSession, folder: str) -> DataFrame:

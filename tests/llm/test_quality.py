@@ -5,7 +5,7 @@ from __future__ import annotations
 from corpus import odd_docs, sentence
 from pyspark.sql import functions as F
 
-from sensorqa.llm.quality import Rule, text_statistics, train_rules, tree_rules
+from sensorqa.llm.quality import Rule, score_quality, text_statistics, train_rules, tree_rules
 
 
 def scored(df):
@@ -27,6 +27,19 @@ def test_held_out_junk_is_told_apart(spark):
     assert all(0 <= r.score <= 1 for r in odd)
 
 
+def test_tables_with_odd_rows_and_clashing_names(spark):
+    """Columns named like a statistic keep their values; every row is scored once, whether its text is null, empty or long."""
+    docs = odd_docs(spark).withColumnsRenamed({"source": "chars", "size": "score"}).withColumn("digits", F.lit("own"))
+    labels = spark.createDataFrame([(i, i % 2) for i in range(12)] + [(3, None), (4, 1), (None, 1), (999, 0)], "doc_id long, label int")
+    out = score_quality(docs, labels)
+    assert out.columns == ["doc_id", "chars", "doc", "kept", "digits", "score"]
+    kept = ["doc_id", "chars", "doc", "kept", "digits"]
+    rows = out.collect()
+    assert sorted(map(repr, (r[:5] for r in rows))) == sorted(map(repr, map(tuple, docs.select(*kept).collect())))
+    assert all(0 <= r.score <= 1 for r in rows)
+    assert score_quality(docs.limit(0), labels).collect() == []
+
+
 def test_one_label_or_none(spark):
     docs = scored(spark.createDataFrame([("a", 1), ("b", None)], "text string, label int"))
     assert docs.select(train_rules(docs, NAMES).score().alias("s")).first().s == 0.75
