@@ -49,6 +49,24 @@ def qa_by_probe_day(clean: DataFrame) -> DataFrame:
     )
 
 
+def quality_levels(daily: DataFrame) -> DataFrame:
+    """Counts per probe and day, per probe, per day and of the fleet, from one pass over :func:`qa_by_probe_day`.
+
+    ``level`` names the kind of row; a probe or day that a level sums over is null.
+    ``probes`` and ``faulty_probes`` count different probes, all of them and those
+    with any fault.  The input is far smaller than the readings and its days add
+    up, so stored days serve again when new ones come.  No rows on empty input.
+    """
+    faults = [c for c in QA_COUNT_COLUMNS if c != "total_rows"]
+    faulty = F.when(F.greatest(*faults) > 0, F.col("probe_id"))
+    rows = daily.withColumns({"probe": F.col("probe_id"), "faulty": faulty})
+    grouped = rows.groupingSets([["probe_id", "day"], ["probe_id"], ["day"], []], "probe_id", "day").agg(
+        F.grouping_id().alias("summed"), F.count_distinct("probe").alias("probes"), F.count_distinct("faulty").alias("faulty_probes"),
+        *[F.sum(c).alias(c) for c in QA_COUNT_COLUMNS])
+    level = F.element_at(F.array(*map(F.lit, ("probe_day", "probe", "day", "fleet"))), (F.col("summed") + 1).cast("int"))
+    return grouped.select(level.alias("level"), "probe_id", "day", "probes", "faulty_probes", *QA_COUNT_COLUMNS)
+
+
 def out_of_range_rows(raw: DataFrame, column: str = "raw_moisture_pct", cfg: Rules = DEFAULT_RULES) -> DataFrame:
     """Raw readings whose value lies outside lo..hi, by probe and time."""
     v = F.col(column)

@@ -133,6 +133,11 @@ def qa_by_probe_day(spark: SparkSession, folder: str) -> DataFrame:
     return reports.qa_by_probe_day(clean.clean_view(_telemetry(spark, folder)))
 
 
+def quality_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts per probe and day, per probe, per day and of the fleet."""
+    return reports.quality_levels(reports.qa_by_probe_day(clean.clean_view(_telemetry(spark, folder))))
+
+
 def out_of_range_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Raw readings with impossible moisture."""
     return reports.out_of_range_rows(_telemetry(spark, folder))
