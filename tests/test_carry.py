@@ -32,3 +32,10 @@ def test_carried_values_equal_a_search(spark, width, backward, earlier_only):
 def test_an_empty_table_stays_empty(spark):
     df = spark.createDataFrame([], "probe_id int, t long")
     assert carried(df, {"known": F.col("t")}, F.col("t")).collect() == []
+
+
+def test_values_of_both_ways_come_from_one_pass(spark):
+    df = spark.createDataFrame([(1, 0, 5), (1, 3, None), (1, 9, 7), (None, 4, 1)], "probe_id int, t long, v int")
+    known = F.when(F.col("v").isNotNull(), F.struct("t", "v"))
+    got = {r.t: (r.before and r.before.v, r.after and r.after.v) for r in carried(df, {"before": known}, F.col("t"), width=2, opposite={"after": known}).collect()}
+    assert got == {0: (5, 5), 3: (5, 7), 9: (7, 7), 4: (1, 1)}

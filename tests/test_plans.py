@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from sensorqa import queries as q
+from sensorqa.operators import series
 from sensorqa.plans import clean
 from sensorqa.tables import read_table
 
@@ -39,3 +42,8 @@ def test_chart_series_filters_the_scan_by_panel_probes(spark, sf_mid):
     plan = _plan(q.anomaly_series(spark, sf_mid))
     pushed = [line for line in plan.splitlines() if "PushedFilters" in line][0]
     assert "In(probe_id" in pushed
+
+
+def test_the_common_clock_reads_its_input_few_times(spark, sf_small):
+    readings = clean.clean_view_range_only(read_table(spark, sf_small, "telemetry")).withColumn("frozen_temp_flag", F.lit(False))
+    assert _plan(series.aligned_series(readings)).count("FileScan") <= 4
