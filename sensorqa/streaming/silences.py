@@ -38,11 +38,15 @@ def split_stretches(stretches: DataFrame, times: DataFrame) -> DataFrame:
     news = times.select("probe_id", "at", F.lit(None).cast(known.schema["stretch"].dataType).alias("stretch"), F.col("at").alias("reading"))
     rows = carried(known.union(news), {"stretch": F.col("stretch"), "before": F.col("reading")}, F.col("at"), earlier_only=True)
     inside = rows.where(F.col("reading").isNotNull() & (F.col("reading") < F.col("stretch.until"))).select("probe_id", "stretch.*", "before", "reading")
-    upto = inside.select("probe_id", F.greatest("since", "before").alias("since"), F.col("reading").alias("until"), "limit")
-    after = inside.groupBy(*STRETCH).agg(F.max("reading").alias("last")).select("probe_id", F.col("last").alias("since"), "until", "limit")
-    untouched = stretches.join(inside, ["probe_id", "since"], "left_anti").select(*STRETCH)
-    parts = untouched.union(upto).union(after)
-    return parts.where((F.col("until") - F.col("since") > F.col("limit")) | (F.col("since") == -FAR) | (F.col("until") == FAR))
+    kept = lambda part: (part["until"] - part["since"] > part["limit"]) | (part["since"] == -FAR) | (part["until"] == FAR)
+    part = lambda since, until: F.struct(since.alias("since"), until.alias("until"), F.col("limit"))
+    upto = part(F.greatest("since", "before"), F.col("reading"))
+    # Few parts are longer than the limit, so a stretch's parts fit one row and the readings are gone through once.
+    split = inside.groupBy("probe_id", "since").agg(F.collect_set(F.when(kept(upto), upto)).alias("parts"), F.max("reading").alias("last"))
+    after = part(F.coalesce("last", "since"), F.col("until"))
+    parts = stretches.join(split, ["probe_id", "since"], "left").select(
+        "probe_id", F.explode(F.concat(F.coalesce("parts", F.array().cast("array<struct<since:bigint,until:bigint,limit:bigint>>")), F.array(after))).alias("part"))
+    return parts.where(kept(F.col("part"))).select("probe_id", "part.*")
 
 
 def run_silence_alerts(spark: SparkSession, stream: DataFrame, limits: DataFrame, table_dir: str, checkpoint: str, earliest: str = EARLIEST) -> DataFrame:
@@ -52,7 +56,7 @@ def run_silence_alerts(spark: SparkSession, stream: DataFrame, limits: DataFrame
     """
     def write_version(batch: DataFrame, batch_id: int) -> None:
         recent = batch.where(F.col("timestamp_utc") >= F.lit(earliest).cast("timestamp"))
-        times = recent.select("probe_id", epoch_micros(recent, "timestamp_utc").alias("at")).distinct()
+        times = recent.select("probe_id", epoch_micros(recent, "timestamp_utc").alias("at"))
         own = batch.sparkSession
         before = own.read.parquet(table_dir).where(F.col("batch_id") < batch_id) if path_exists(own, table_dir) else None
         last = before.agg(F.max("batch_id").alias("id"), F.max("newest").alias("newest")).first() if before is not None else None

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sensorqa.streaming import silences
 from sensorqa.streaming.sources import readings_stream
 from sensorqa.schema import RAW_SCHEMA
+from sensorqa.tables import read_table
 from sensorqa.workspace import scratch_path
 
 START = datetime(2026, 6, 1, tzinfo=timezone.utc)
@@ -47,3 +48,10 @@ def test_alerts_do_not_depend_on_order_batches_or_restarts(spark, scratch):
         got = silences.run_silence_alerts(spark, readings_stream(spark, source, files_per_batch=1), known, table, checkpoint).collect()
         assert sorted((r.probe_id, minutes(r.silent_since), minutes(r.back_utc) or 0) for r in got) == sorted(
             (p, a, b or 0) for p, a, b in expected(rows[:done], limits))
+
+
+def test_silences_go_through_new_readings_once(spark, sf_small):
+    known = spark.createDataFrame([(1, -silences.FAR, silences.FAR, 3)], "probe_id int, since long, until long, limit long")
+    times = read_table(spark, sf_small, "telemetry").select("probe_id", F.unix_micros("timestamp_utc").alias("at"))
+    # The second scan only sums up each cell of time.
+    assert silences.split_stretches(known, times)._jdf.queryExecution().executedPlan().toString().count("FileScan") <= 2
