@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from math import isqrt
+
+import numpy as np
 
 #: Elements whose content is never shown as text.  Without an end tag they reach to the end of the page.
 UNSEEN = frozenset("script style noscript title iframe textarea".split())
@@ -103,8 +105,6 @@ class Slot:
 
 #: Elements nested deeper than this count as one with the element around them.
 DEEPEST = 100
-#: Two outlines with more pairs of slots than this are aligned in one pass.
-MOST_PAIRS = 250_000
 
 
 def slots_of(nodes: list[Node], label: str, depth: int = 0) -> Slot:
@@ -124,49 +124,87 @@ def slots_of(nodes: list[Node], label: str, depth: int = 0) -> Slot:
 
 
 def align(a: Slot, b: Slot) -> list[tuple[Slot, Slot]]:
-    """Pairs of slots that keep order and ancestry.
+    """The largest set of pairs of slots that keeps order and ancestry, by simple tree matching.
 
-    Simple tree matching finds the largest set.  For two very large outlines, whose
-    pairs cannot all be compared, each slot takes the next one of its label.
+    Slots of one shape are compared once, whatever their number, and only some
+    rows of the table of sizes are kept, so outlines of any size fit.
     """
-    if a.label != b.label:
-        return []
-    if len(numbered(a)) * len(numbered(b)) <= MOST_PAIRS:
-        return _largest(a, b)[1]
-    pairs, at = [(a, b)], 0
-    places: dict[str, list[int]] = {}
-    for i, y in enumerate(b.below):
-        places.setdefault(y.label, []).append(i)
-    for x in a.below:
-        same = places.get(x.label, [])
-        i = bisect_left(same, at)
-        if i < len(same):
-            pairs += align(x, b.below[same[i]])
-            at = same[i] + 1
-    return pairs
-
-
-def _largest(a: Slot, b: Slot) -> tuple[int, list[tuple[Slot, Slot]]]:
-    """Simple tree matching: the number of pairs and the pairs."""
-    rows, columns = len(a.below), len(b.below)
-    size = [[0] * (columns + 1) for _ in range(rows + 1)]
-    below = {}
-    for i, x in enumerate(a.below):
-        for j, y in enumerate(b.below):
-            size[i + 1][j + 1] = max(size[i][j + 1], size[i + 1][j])
-            if x.label == y.label:
-                below[i, j] = found = _largest(x, y)
-                size[i + 1][j + 1] = max(size[i + 1][j + 1], size[i][j] + found[0])
-    parts, i, j = [], rows, columns
-    while i and j:
-        if size[i][j] == size[i - 1][j]:
-            i -= 1
-        elif size[i][j] == size[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            parts.append(below[i, j][1])
-    return size[-1][-1] + 1, [(a, b), *(pair for part in reversed(parts) for pair in part)]
+    return _Matching().pairs(a, b) if a.label == b.label else []
+
+
+class _Matching:
+    """Sizes of the largest matchings between the shapes of two outlines."""
+
+    def __init__(self) -> None:
+        self.shapes: dict[tuple, int] = {}
+        self.shape_of: dict[int, int] = {}
+        self.sizes: dict[tuple[int, int], int] = {}
+
+    def shape(self, slot: Slot) -> int:
+        if id(slot) not in self.shape_of:
+            self.shape_of[id(slot)] = self.shapes.setdefault((slot.label, *map(self.shape, slot.below)), len(self.shapes))
+        return self.shape_of[id(slot)]
+
+    def size(self, a: Slot, b: Slot) -> int:
+        """Pairs between two slots of one label."""
+        if not a.below or not b.below:
+            return 1
+        both = self.shape(a), self.shape(b)
+        if both not in self.sizes:
+            if both[0] == both[1]:
+                self.sizes[both] = len(numbered(a))
+            else:
+                row, after = np.zeros(len(b.below) + 1, np.int32), self.rows(b.below)
+                for x in a.below:
+                    row = after(row, x)
+                self.sizes[both] = int(row[-1]) + 1
+        return self.sizes[both]
+
+    def rows(self, columns: list[Slot]) -> Callable[[np.ndarray, Slot], np.ndarray]:
+        """The step from one row of the table of sizes to the next."""
+        places: dict[str, list[int]] = {}
+        for j, y in enumerate(columns):
+            places.setdefault(y.label, []).append(j)
+        gains: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+        def after(row: np.ndarray, x: Slot) -> np.ndarray:
+            if x.label not in places:
+                return row
+            if (shape := self.shape(x)) not in gains:
+                same = places[x.label]
+                gains[shape] = np.array(same), np.array([self.size(x, columns[j]) for j in same], np.int32)
+            at, gain = gains[shape]
+            best = row.copy()
+            best[at + 1] = np.maximum(best[at + 1], row[at] + gain)
+            return np.maximum.accumulate(best)
+
+        return after
+
+    def pairs(self, a: Slot, b: Slot) -> list[tuple[Slot, Slot]]:
+        if self.shape(a) == self.shape(b):
+            return list(zip(numbered(a), numbered(b)))
+        after, step = self.rows(b.below), isqrt(len(a.below)) + 1
+        row = np.zeros(len(b.below) + 1, np.int32)
+        kept = []
+        for i, x in enumerate(a.below):
+            if i % step == 0:
+                kept.append(row)
+            row = after(row, x)
+        matched, j = [], len(b.below)
+        for k in reversed(range(len(kept))):
+            part, table = a.below[k * step:(k + 1) * step], [kept[k]]
+            for x in part:
+                table.append(after(table[-1], x))
+            i = len(part)
+            while i and j:
+                if table[i][j] == table[i - 1][j]:
+                    i -= 1
+                elif table[i][j] == table[i][j - 1]:
+                    j -= 1
+                else:
+                    i, j = i - 1, j - 1
+                    matched.append((part[i], b.below[j]))
+        return [(a, b), *(pair for x, y in reversed(matched) for pair in self.pairs(x, y))]
 
 
 def numbered(slot: Slot) -> list[Slot]:

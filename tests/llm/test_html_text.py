@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from corpus import sentence
 
-from sensorqa.llm.dom import align, parse, slots_of
+from sensorqa.llm.dom import align, numbered, parse, slots_of
 from sensorqa.llm.html_text import extract_main_text, main_text
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style></head><body><header class="top">Site</header>
@@ -89,12 +89,13 @@ def test_deep_and_wide_pages_keep_their_whole_text(monkeypatch):
         assert main_text(page, page.replace("w1", "v1"), frozenset({9})) == text
 
 
-def test_large_outlines_align_in_one_pass(monkeypatch):
+def test_large_outlines_align_in_one_pass():
     html = "".join(f"<div class=c{i % 5}><p>{i}</p><ul><li>x</ul></div>" for i in range(60))
     a, b = slots_of([parse(html)[0]], ""), slots_of([parse(html + "<hr>")[0]], "")
-    exact = {(id(x), id(y)) for x, y in align(a, b)}
-    monkeypatch.setattr("sensorqa.llm.dom.MOST_PAIRS", 0)
-    assert {(id(x), id(y)) for x, y in align(a, b)} == exact
+    assert [(x.label, id(x)) for x, _ in align(a, b)] == [(y.label, id(x)) for x, y in zip(numbered(a), numbered(b))]
+    rest = "".join(f"<div class=c{i}>{i}</div>" for i in range(600))
+    a, b = slots_of([parse("<p>moved</p>" + rest)[0]], ""), slots_of([parse(rest + "<p>moved</p>")[0]], "")
+    assert [x.label for x, _ in align(a, b)] == ["", *[f"div c{i}" for i in range(600)]]
 
 
 def test_names_and_open_controls_do_not_hide_article_text():
