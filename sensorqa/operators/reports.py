@@ -156,17 +156,15 @@ def dropout_episodes(raw: DataFrame, cfg: Rules = DEFAULT_RULES, grid_seconds: f
 
     marked = raw.withColumn(
         "_dropout", F.when(is_dropout("battery_v", ["raw_moisture_pct", "raw_temp_c"], cfg.low_battery), F.lit(True)))
-    spec = RunSpec(value="_dropout", ties="rows", extra_min_max=("battery_v",),
-                   start_col="_ep_start", id_col="_ep_id", length_col="_ep_len")
-    runs = label_runs(marked, spec, grid_seconds=grid_seconds).runs
-    return runs.where(F.col("_ep_len") > 0).select(
-        "probe_id",
-        F.col("first_time").alias("episode_start"),
-        F.col("last_time").alias("episode_end"),
-        F.col("_ep_len").alias("dropout_rows"),
-        F.col("min_battery_v").alias("min_battery_v"),
-        F.col("max_battery_v").alias("max_battery_v"),
-    ).orderBy("probe_id", "episode_start")
+    spec = RunSpec(value="_dropout", ties="rows", start_col="_ep_start", id_col="_ep_id", length_col="_ep_len")
+    dropouts = label_runs(marked, spec, grid_seconds=grid_seconds).rows.where("_dropout")
+    return dropouts.groupBy("probe_id", "_ep_id").agg(
+        F.min("timestamp_utc").alias("episode_start"),
+        F.max("timestamp_utc").alias("episode_end"),
+        F.count(F.lit(1)).alias("dropout_rows"),
+        F.min("battery_v").alias("min_battery_v"),
+        F.max("battery_v").alias("max_battery_v"),
+    ).drop("_ep_id").orderBy("probe_id", "episode_start")
 
 
 def probe_drilldown(raw: DataFrame, cfg: Rules = DEFAULT_RULES, grid_seconds: float | None = None) -> DataFrame:
