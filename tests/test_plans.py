@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from sensorqa import queries as q
-from sensorqa.operators import series
+from sensorqa.operators import health, runs, series
 from sensorqa.plans import clean
 from sensorqa.tables import read_table
 
@@ -20,6 +22,13 @@ def test_clean_view_shuffles_by_probe_and_time_and_runs_no_python(spark, sf_mid)
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
+def test_labelled_readings_are_dealt_once_by_segment(spark, sf_mid):
+    readings = read_table(spark, sf_mid, "telemetry")
+    for df in (runs.attach_run_length(readings), health.without_reloads(readings)):
+        dealt = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", _plan(df))
+        assert {re.sub(r"#\d+L?", "", by) for by in dealt} == {"_seq_key, _seq_seg", "probe_id"}
+
+
 def test_row_wise_layers_do_not_shuffle(spark, sf_mid):
     for df in (q.clean_view_range_only(spark, sf_mid), q.clean_view_range_dropout(spark, sf_mid),
                q.invalid_flag(spark, sf_mid)):
