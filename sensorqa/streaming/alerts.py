@@ -51,8 +51,15 @@ def alert_step(min_run: int, lateness_micros: int, end_micros: int = int(END_OF_
     Python workers by value.
     """
 
+    def _whole(values):
+        """Whole numbers of a column that may have gaps, which pandas gives as floats or objects."""
+        if values.dtype == np.int64:
+            return values
+        gaps = pd.isna(values)
+        return np.where(gaps, _NULL_TEMP, np.where(gaps, 0, values).astype(np.int64))
+
     def _walk_runs(probe, f_ts, f_id, f_temp, last_temp, run_len, run_start, min_run):
-        """Runs over final readings in order, continuing the stored run; returns alerts and the new run state."""
+        """Runs over final readings in order, continuing the stored run; returns alerts, if any, and the new run state."""
         present = f_temp != _NULL_TEMP
         prev = np.concatenate([[_NULL_TEMP if last_temp is None else last_temp], f_temp[:-1]])
         cont = present & (f_temp == prev)
@@ -63,7 +70,7 @@ def alert_step(min_run: int, lateness_micros: int, end_micros: int = int(END_OF_
         length = np.where(present, carried + idx - np.where(group == 0, 0, first) + 1, 0)
         start_ts = np.where(group == 0, run_start if run_start is not None else 0, f_ts[first])
         hit = present & (length == min_run)
-        alerts = pd.DataFrame({
+        alerts = None if not hit.any() else pd.DataFrame({
             "probe_id": np.full(int(hit.sum()), probe, dtype=np.int32),
             "raw_temp_c": [Decimal(int(v)).scaleb(-2) for v in f_temp[hit]],
             "run_start": start_ts[hit],
@@ -87,10 +94,10 @@ def alert_step(min_run: int, lateness_micros: int, end_micros: int = int(END_OF_
         else:
             max_ts, last_temp, run_len, run_start = None, None, 0, None
             b_ts = b_id = b_temp = np.empty(0, dtype=np.int64)
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values("ingestion_id", kind="stable")
-        ts = pdf["ts_us"].to_numpy(dtype=np.int64)
-        ids = pdf["ingestion_id"].to_numpy(dtype=np.int64)
-        temps = pdf["temp_c100"].fillna(_NULL_TEMP).to_numpy(dtype=np.int64)
+        parts = [(b["ts_us"].to_numpy(dtype=np.int64), b["ingestion_id"].to_numpy(dtype=np.int64), _whole(b["temp_c100"].to_numpy())) for b in batches]
+        ts, ids, temps = parts[0] if len(parts) == 1 else map(np.concatenate, zip(*parts))
+        arrived = np.argsort(ids, kind="stable")
+        ts, ids, temps = ts[arrived], ids[arrived], temps[arrived]
 
         # A marker releases what is buffered and leaves no trace of its own time.
         real = ts < end_micros
@@ -112,7 +119,7 @@ def alert_step(min_run: int, lateness_micros: int, end_micros: int = int(END_OF_
         if flush and len(b_ts):
             max_ts = max(max_ts, int(b_ts.max()) + lateness_micros + 1)  # later readings go on from here
 
-        alerts = pd.DataFrame(columns=["probe_id", "raw_temp_c", "run_start", "alert_ts", "alert_ingestion_id"])
+        alerts = None
         if max_ts is not None and len(b_ts):
             final = b_ts < max_ts - lateness_micros
             order = np.lexsort((b_id[final], b_ts[final]))
@@ -123,7 +130,8 @@ def alert_step(min_run: int, lateness_micros: int, end_micros: int = int(END_OF_
             b_ts, b_id, b_temp = b_ts[~final], b_id[~final], b_temp[~final]
         state.update((max_ts, last_temp, int(run_len), run_start, b_ts.tolist(), b_id.tolist(),
                       [None if t == _NULL_TEMP else t for t in b_temp.tolist()]))
-        yield alerts
+        if alerts is not None:
+            yield alerts
 
     return step
 

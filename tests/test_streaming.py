@@ -10,7 +10,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from builders import NAIVE_START, golden, readings
+from builders import NAIVE_START, golden, readings, temps
 from sensorqa.operators import reports
 from sensorqa.plans.clean import clean_view
 from sensorqa.streaming import alerts, counts, flags, reconcile
@@ -132,3 +132,11 @@ def test_a_stream_goes_on_after_its_end_was_marked(spark):
         part.coalesce(1).write.mode("append").parquet(src)
         out = alerts.run_frozen_alerts(spark, readings_stream(spark, src), sink, ckpt)
     assert [r.alert_ingestion_id for r in out.collect()] == [112]
+
+
+def test_reconciliation_labels_the_readings_once(spark):
+    readings = temps(spark, ["20.00"] * 12 + ["21.00"] * 3 + ["20.00"] * 12)
+    alerts = readings.where(F.col("ingestion_id").isin(12, 14)).select("probe_id", F.col("ingestion_id").alias("alert_ingestion_id"))
+    got = reconcile.reconcile_alerts(readings, alerts)
+    assert "Window" not in got._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in got.collect()] == [(1, 2, 2, 1)]
