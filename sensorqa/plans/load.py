@@ -69,10 +69,11 @@ def plan_load(lines: DataFrame) -> LoadPlan:
     """Validates numbered lines (``file_name, line_no, line``) file by file.
 
     The lines are checkpointed first, so validation and the write see the
-    same rows and the files are parsed only once.
+    same rows and the files are read only once.  So are the typed fields:
+    conversion costs far more than reading them again.
     """
     lines = lines.checkpoint(eager=True)
-    typed = conform.typed_fields(landing.split_fields(lines))
+    typed = conform.typed_fields(landing.split_fields(lines)).checkpoint(eager=True)
     problems = problems_of(typed)
     per_file = lines.groupBy("file_name").agg(F.count_if(F.col("line_no") > 1).cast("long").alias("data_lines"))
     bad = problems.groupBy(F.col("file_name").alias("_bf")).agg(

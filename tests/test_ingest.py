@@ -223,3 +223,11 @@ def test_field_count_equals_that_of_a_csv_reader(spark):
     df = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines, 2)], "file_name string, line_no long, line string")
     got = {r.line_no: r.field_count for r in landing.split_fields(df).collect()}
     assert got == {i: len(next(csv.reader([line]))) for i, line in enumerate(lines, 2)}
+
+
+def test_upload_fields_are_converted_once(spark):
+    lines = spark.createDataFrame([("a.csv", 1, "header"), ("a.csv", 2, "1,2026-06-01 10:00,20.1,13.2,3.9")], "file_name string, line_no long, line string")
+    plan = load.plan_load(lines)
+    assert plan.accepted_rows.count() == 1
+    assert "regexp" not in plan.accepted_rows._jdf.queryExecution().executedPlan().toString()
+    assert "regexp" not in plan.problems._jdf.queryExecution().executedPlan().toString()
