@@ -21,6 +21,7 @@ from sensorqa.functions.rules import is_dropout
 from sensorqa.functions.timecols import DAY_MICROS
 from sensorqa.operators.joins import broadcast_if_small
 from sensorqa.operators.runs import frozen_flag_column, temperature_runs
+from sensorqa.operators.sequences import assign_segments
 from sensorqa.schema import DEFAULT_RULES, Rules
 
 
@@ -118,6 +119,7 @@ def fault_injection_check(df: DataFrame, dropout_windows: DataFrame, spike_point
     ``affected_rows``: rows this fault won in its own step; ``detected_rows``:
     those that end flagged by the rule its kind should trigger.
     """
+    df = assign_segments(df, "timestamp_utc", grid_seconds)
     s1 = inject_dropout(df, dropout_windows, cfg.dropout_voltage, fault_col="_f_dropout")
     s2 = inject_spikes(s1, spike_points, fault_col="_f_spike")
     s3 = inject_flatline(s2, flatline_windows, cfg.flatline_value, fault_col="_f_flatline")
