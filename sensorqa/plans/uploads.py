@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorqa.operators.reports import qa_counts
+from sensorqa.operators.sequences import SEGMENT, assign_segments
 from sensorqa.plans.clean import clean_readings
 from sensorqa.plans.publish import read_clean_table, refresh_clean_table
 from sensorqa.schema import DEFAULT_RULES, READING_COLUMNS, Rules
@@ -44,9 +45,10 @@ def upload_quality(staged: DataFrame, uploads: DataFrame, cfg: Rules = DEFAULT_R
     before the upload counts.  ``reloaded_rows`` are readings that the table
     already held under a smaller id, equal in every reading column.
     """
+    staged = assign_segments(staged, "timestamp_utc")  # equal readings share a segment, so all steps use one shuffle
     key = ["file_name", "first_ingestion_id", "last_ingestion_id"]
     counts = join_uploads(clean_readings(staged, cfg=cfg, keep_ingestion_id=True), uploads).groupBy(*key).agg(*qa_counts())
-    originals = staged.groupBy(*READING_COLUMNS).agg(F.min("ingestion_id").alias("ingestion_id"))
+    originals = staged.groupBy(*SEGMENT, *READING_COLUMNS).agg(F.min("ingestion_id").alias("ingestion_id"))
     new = join_uploads(originals, uploads).groupBy("file_name").agg(F.count(F.lit(1)).alias("_new"))
     reloaded = F.col("total_rows") - F.coalesce("_new", F.lit(0))
     return counts.join(new, "file_name", "left").withColumn("reloaded_rows", reloaded).drop("_new")
