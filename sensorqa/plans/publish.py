@@ -135,7 +135,7 @@ def _with_last_break(stage: DataFrame, cuts: DataFrame, cut: str, out: str) -> D
 
 
 def _replace_partitions(rows: DataFrame, table: str) -> None:
-    """Replaces only the partitions that ``rows`` fall into.
+    """Replaces only the partitions that ``rows`` fall into, once all of them are written; so they may come from the table itself.
 
     Writes into a table ignore the writer's option for this, so the session's
     setting is changed for the time of the write.
@@ -144,7 +144,7 @@ def _replace_partitions(rows: DataFrame, table: str) -> None:
     before = conf.get(mode)
     conf.set(mode, "dynamic")
     try:
-        gathered(rows, "probe_bucket", "month").write.insertInto(table, overwrite=True)
+        rows.write.insertInto(table, overwrite=True)
     finally:
         conf.set(mode, before)
 
@@ -178,8 +178,8 @@ def refresh_clean_table(spark: SparkSession, clean_table: str, staged: DataFrame
     old_touched = old.join(F.broadcast(touched), "probe_bucket").where(F.col("_since").isNull() | (F.col("month") >= F.col("_since")))
     kept = old_touched.join(side, "probe_id", "left").where(
         F.col("_t0").isNull() | (F.col("_boundary").isNotNull() & (F.col("timestamp_utc") < F.col("_boundary"))))
-    new_parts = kept.select(*old.columns).unionByName(fresh.select(*old.columns)).checkpoint(eager=True)
-    _replace_partitions(new_parts, clean_table)
+    # Rows that stay are read by partition, so only the others need to be gathered.
+    _replace_partitions(kept.select(*old.columns).unionByName(gathered(fresh.select(*old.columns), "probe_bucket", "month")), clean_table)
     spark.catalog.refreshTable(clean_table)
     return read_clean_table(spark, clean_table)
 
