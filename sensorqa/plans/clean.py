@@ -29,11 +29,12 @@ def clean_readings(df: DataFrame, rules: tuple[str, ...] = ALL_RULES, cfg: Rules
     unknown = set(rules) - set(ALL_RULES)
     if unknown:
         raise ValueError(f"unknown rules: {sorted(unknown)}")
-    out = with_clean_moisture(df, lo=cfg.moisture_lo, hi=cfg.moisture_hi)
+    out = df
+    if "frozen" in rules:  # first, so that only raw values are shuffled
+        out = with_frozen_flag(out, min_run=cfg.min_run, grid_seconds=grid_seconds, whole_rows=True)
+    out = with_clean_moisture(out, lo=cfg.moisture_lo, hi=cfg.moisture_hi)
     if "dropout" in rules:
         out = with_dropout_flag(out, below=cfg.low_battery)
-    if "frozen" in rules:
-        out = with_frozen_flag(out, min_run=cfg.min_run, grid_seconds=grid_seconds)
     cols = [c for c in CLEAN_COLUMNS if c in out.columns]
     if keep_ingestion_id:
         cols = ["ingestion_id", *cols]

@@ -8,6 +8,7 @@ import pytest
 
 from builders import temps
 from sensorqa.operators import health, parts, sequences
+from sensorqa.plans import clean
 
 
 @pytest.fixture()
@@ -30,3 +31,13 @@ def test_labelled_readings_are_dealt_into_parts_by_their_number(spark, small_par
     assert sequences.assign_segments(readings, "timestamp_utc").rdd.getNumPartitions() == 20
     dealt = re.findall(r"Exchange hashpartitioning\(_seq_key#\d+L?, _seq_seg#\d+L?, (\d+)\)", _plan(health.health_timeline(readings)))
     assert set(dealt) == {"20"}
+
+
+@pytest.mark.parametrize("job", [lambda r: clean.clean_readings(r, keep_ingestion_id=True)])
+def test_readings_are_shuffled_once_for_labels_and_summaries(spark, job):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan shows which shuffles are shared before it runs
+    try:
+        plan = _plan(job(temps(spark, ["20.00"] * 30)))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(re.findall(r"- Exchange hashpartitioning\(_seq_key#\d+L?, _seq_seg#\d+L?, \d+\), REPARTITION_BY_NUM", plan)) == 1
