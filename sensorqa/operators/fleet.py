@@ -118,7 +118,7 @@ def affected_probes(raw: DataFrame, days: int = 7, earliest: str = EARLIEST) ->
 
     Everything is counted from one row per probe and day.
     """
-    rows = with_dropout_flag(with_clean_moisture(temperature_runs(raw).rows)).withColumn("frozen_temp_flag", frozen_flag_column()).withColumn(
+    rows = with_dropout_flag(with_clean_moisture(temperature_runs(raw, whole_rows=True).rows)).withColumn("frozen_temp_flag", frozen_flag_column()).withColumn(
         "invalid_moisture_flag", is_invalid("raw_moisture_pct", "clean_moisture_pct"))
     recent = _since(rows, earliest)
     daily = recent.groupBy("probe_id", utc_day(recent, "timestamp_utc").alias("day")).agg(*[F.max(f).alias(f) for f in FAULT_FLAGS.values()])
@@ -130,7 +130,7 @@ def affected_probes(raw: DataFrame, days: int = 7, earliest: str = EARLIEST) ->
         F.count_if(F.col("ago") == 0).alias("reporting_probes"), *[F.count_if(f"today_{f}").alias(n) for n, f in FAULT_FLAGS.items()],
         F.count(F.lit(1)).alias(f"reporting_probes_{days}d"), *[F.count_if(f).alias(f"{n}_{days}d") for n, f in FAULT_FLAGS.items()])
     # Days after the last reading see it too, but are not asked for; days without any probe in reach are.
-    span = recent.agg(F.min("timestamp_utc").alias("a"), F.max("timestamp_utc").alias("z")).where("a is not null")
+    span = _since(raw, earliest).agg(F.min("timestamp_utc").alias("a"), F.max("timestamp_utc").alias("z")).where("a is not null")
     calendar = span.select(F.explode(F.sequence(utc_day(span, "a"), utc_day(span, "z"))).alias("day"))
     return calendar.join(counts, "day", "left").select("day", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts.columns[1:]])
 

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from builders import temps
-from sensorqa.operators import health, parts, sequences
+from sensorqa.operators import fleet, health, parts, sequences
 from sensorqa.plans import clean
 
 
@@ -33,7 +33,7 @@ def test_labelled_readings_are_dealt_into_parts_by_their_number(spark, small_par
     assert set(dealt) == {"20"}
 
 
-@pytest.mark.parametrize("job", [lambda r: clean.clean_readings(r, keep_ingestion_id=True)])
+@pytest.mark.parametrize("job", [lambda r: clean.clean_readings(r, keep_ingestion_id=True), fleet.affected_probes])
 def test_readings_are_shuffled_once_for_labels_and_summaries(spark, job):
     spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan shows which shuffles are shared before it runs
     try:
