@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sensorqa.functions.timecols import utc_day
+from sensorqa.functions.timecols import epoch_micros, utc_day
 from sensorqa.operators import health, reports
 from sensorqa.operators.joins import broadcast_if_small
 from sensorqa.plans import clean, load
@@ -17,6 +17,8 @@ from sensorqa.sources import export, staging
 #: The clean table has as many probe buckets as give each about so many readings, and at least so many.
 CLEAN_BUCKET_ROWS, LEAST_BUCKETS = 20_000_000, 16
 BUCKETS_PROPERTY = "sensorqa.probe_buckets"
+#: Ranges of changed hours are broadcast up to this size as JSON, several times what they take in memory.
+RANGE_BYTES = 256 << 20
 
 QA_SUMMARY_SCHEMA = T.StructType([T.StructField(c, T.LongType()) for c in QA_COUNT_COLUMNS])
 PROBE_SUMMARY_SCHEMA = T.StructType([T.StructField("probe_id", T.IntegerType()), *QA_SUMMARY_SCHEMA.fields])
@@ -96,9 +98,13 @@ def write_clustered(raw: DataFrame, table: str, bucket_rows: int = 5_000_000) ->
     return raw.sparkSession.table(table)
 
 
+def _bucket(probe: str, buckets: int) -> Column:
+    return F.pmod(F.hash(probe), F.lit(buckets))
+
+
 def _with_partitions(rows: DataFrame, buckets: int) -> DataFrame:
     """Adds the clean table's partition columns: a probe bucket and the UTC month."""
-    return rows.withColumn("probe_bucket", F.pmod(F.hash("probe_id"), F.lit(buckets))).withColumn(
+    return rows.withColumn("probe_bucket", _bucket("probe_id", buckets)).withColumn(
         "month", F.trunc(utc_day(rows, "timestamp_utc"), "month"))
 
 
@@ -126,12 +132,35 @@ def read_clean_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table).select("ingestion_id", *clean.CLEAN_COLUMNS)
 
 
-def _with_last_break(stage: DataFrame, cuts: DataFrame, cut: str, out: str) -> DataFrame:
-    """Adds ``out``: each probe's latest reading before ``cut`` whose temperature is NULL or differs from the last one there."""
-    before = stage.join(broadcast_if_small(cuts), "probe_id").where(F.col("timestamp_utc") < F.col(cut))
-    last = before.groupBy("probe_id").agg(F.max_by("raw_temp_c", F.struct("timestamp_utc", "ingestion_id")).alias("_last"))
-    breaks = before.join(last, "probe_id").where(~F.coalesce(F.col("raw_temp_c") == F.col("_last"), F.lit(False)))
-    return cuts.join(breaks.groupBy("probe_id").agg(F.max("timestamp_utc").alias(out)), "probe_id", "left")
+def _hour(rows: DataFrame) -> Column:
+    return F.floor(epoch_micros(rows, "timestamp_utc") / health.HOUR_MICROS)
+
+
+def _reach_of_changes(staged: DataFrame, changed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Ranges of hours per probe: those whose flags may change, and those that decide these flags.
+
+    In a *varied* hour, one with a missing or two different temperatures, a run
+    ends and another begins.  So a changed reading reaches no further than the
+    next varied hour on either side, and the runs of that hour no further than
+    the varied hour after it.
+    """
+    hours = changed.select("probe_id", _hour(changed).alias("hour")).distinct().withColumn("_changed", F.lit(True)).checkpoint(eager=True)
+    temp, probes = F.col("raw_temp_c"), broadcast_if_small(hours.select("probe_id").distinct())
+    seen = staged.join(probes, "probe_id", "left_semi").groupBy("probe_id", _hour(staged).alias("hour")).agg(
+        ((F.count(temp) < F.count(F.lit(1))) | (F.min(temp) < F.max(temp))).cast("int").alias("_varied"))
+    by_time = Window.partitionBy("probe_id").orderBy("hour")
+    upto = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    onward = by_time.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # An hour that lost all its readings is in ``hours`` alone.
+    rows = seen.join(hours, ["probe_id", "hour"], "full").withColumn("_varied", F.coalesce("_varied", F.lit(0)))
+    rows = rows.withColumn("_upto", F.sum("_varied").over(upto)).withColumn("_before", F.col("_upto") - F.col("_varied"))
+    # Varied hours between this one and the nearest change.
+    between = F.least(F.col("_before") - F.max(F.when(F.col("_changed"), F.col("_upto"))).over(upto),
+                      F.min(F.when(F.col("_changed"), F.col("_before"))).over(onward) - F.col("_upto"))
+    rows = rows.withColumn("_between", between).withColumns({f"_range_{most}": F.count_if(F.col("_between") > most).over(upto) for most in (0, 1)})
+    rows = rows.where("_between <= 1").select("probe_id", "hour", "_between", "_range_0", "_range_1").checkpoint(eager=True)
+    return tuple(rows.where(F.col("_between") <= most).groupBy(F.col("probe_id").alias("_probe"), f"_range_{most}").agg(
+        F.min("hour").alias("_first"), F.max("hour").alias("_last")).drop(f"_range_{most}") for most in (0, 1))
 
 
 def _replace_partitions(rows: DataFrame, table: str) -> None:
@@ -153,31 +182,24 @@ def refresh_clean_table(spark: SparkSession, clean_table: str, staged: DataFrame
     """Brings the clean table up to date after readings were added to staging or taken out.
 
     ``staged`` holds the staging rows after the change, ``changed`` the readings
-    that came or went.  Flags change only where runs change.  For each probe in
-    ``changed``, with ``t0`` its earliest changed reading, every run that ends
-    before the last *break* before ``t0`` (a NULL or a change of temperature) is
-    untouched.  So only the probe's rows from that break on are replaced.  They
-    are recomputed from one break earlier, so that the run the break row belongs
-    to is seen whole.  With no such break the probe's whole history is read.
-    Only the partitions from the break's month on in the probes' buckets are
-    written again (dynamic partition overwrite).
+    that came or went.  Flags change only where runs change, so only the hours
+    that a change can reach are computed again, from the readings around them.
+    Only the partitions that hold such hours are written again (dynamic partition
+    overwrite).
     """
     buckets = int(spark.sql(f"SHOW TBLPROPERTIES {clean_table} ('{BUCKETS_PROPERTY}')").first()["value"])
-    starts = changed.groupBy("probe_id").agg(F.min("timestamp_utc").alias("_t0")).checkpoint(eager=True)
-    bounds = _with_last_break(staged, starts, "_t0", "_boundary")
-    bounds = _with_last_break(staged, bounds, "_boundary", "_from").checkpoint(eager=True)
-    side = broadcast_if_small(bounds)
-
-    since = lambda bound: F.col(bound).isNull() | (F.col("timestamp_utc") >= F.col(bound))
-    region = staged.join(side, "probe_id").where(since("_from")).select(*staged.columns)
-    fresh = _with_partitions(clean.clean_readings(region, keep_ingestion_id=True).join(side, "probe_id").where(since("_boundary")), buckets)
-    months = _with_partitions(bounds.withColumn("timestamp_utc", F.coalesce("_boundary", F.lit(0).cast("timestamp"))), buckets)
-    touched = months.groupBy("probe_bucket").agg(
-        F.when(F.count_if(F.col("_boundary").isNull()) == 0, F.min("month")).alias("_since")).checkpoint(eager=True)
+    stale, around = _reach_of_changes(staged, changed)
+    stale_side, around_side = broadcast_if_small(stale, RANGE_BYTES), broadcast_if_small(around, RANGE_BYTES)
+    within = lambda rows: (F.col("probe_id") == F.col("_probe")) & _hour(rows).between(F.col("_first"), F.col("_last"))
+
+    region = staged.join(around_side, within(staged), "left_semi")
+    fresh = clean.clean_readings(region, keep_ingestion_id=True)
+    fresh = _with_partitions(fresh.join(stale_side, within(fresh), "left_semi"), buckets)
+    month = lambda hour: F.trunc(F.date_from_unix_date(F.floor(F.col(hour) / 24).cast("int")), "month")
+    touched = stale.select(_bucket("_probe", buckets).alias("probe_bucket"),
+                           F.explode(F.sequence(month("_first"), month("_last"), F.expr("INTERVAL 1 MONTH"))).alias("month")).distinct()
     old = spark.table(clean_table)
-    old_touched = old.join(F.broadcast(touched), "probe_bucket").where(F.col("_since").isNull() | (F.col("month") >= F.col("_since")))
-    kept = old_touched.join(side, "probe_id", "left").where(
-        F.col("_t0").isNull() | (F.col("_boundary").isNotNull() & (F.col("timestamp_utc") < F.col("_boundary"))))
+    kept = old.join(F.broadcast(touched), ["probe_bucket", "month"], "left_semi").join(stale_side, within(old), "left_anti")
     # Rows that stay are read by partition, so only the others need to be gathered.
     _replace_partitions(kept.select(*old.columns).unionByName(gathered(fresh.select(*old.columns), "probe_bucket", "month")), clean_table)
     spark.catalog.refreshTable(clean_table)

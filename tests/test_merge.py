@@ -80,6 +80,34 @@ def test_random_histories_with_ties_equal_a_full_rewrite(spark, seed):
     assert merged == full
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_changes_scattered_over_many_hours_equal_a_full_rewrite(spark, seed):
+    rng = random.Random(seed)
+    temp = lambda: rng.choice([A] * 30 + [B, None])
+    rows = [(i, i % 6, 20 * rng.randrange(300), "20.00", temp(), "3.90") for i in range(1200)]
+    db = scratch_database(spark)
+    table, clean_table = f"{db}.staging", f"{db}.clean"
+    staging.fill_staging(spark, table, readings(spark, rows[:1180]))
+    publish.write_clean_table(spark.table(table), clean_table)
+    publish.merge_clean_table(spark, clean_table, table, readings(spark, rows[1180:]))
+    gone = {r[0] for r in rng.sample(rows, 15)} | {r[0] for r in rows if r[1] == 2 and r[2] // 60 == 40}
+    left = readings(spark, [r for r in rows if r[0] not in gone])
+    got = publish.refresh_clean_table(spark, clean_table, left, readings(spark, [r for r in rows if r[0] in gone]))
+    full = clean.clean_readings(left, keep_ingestion_id=True).select(*got.columns)
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, full.collect()))
+
+
+def test_only_hours_near_a_change_are_computed_again(spark, monkeypatch):
+    old = readings(spark, [(k + 1, 1, 20 * k, "20.00", A if k % 5 else B, "3.90") for k in range(300)])
+    table = f"{scratch_database(spark)}.clean"
+    publish.write_clean_table(old, table)
+    late = readings(spark, [(301, 1, 65, "20.00", A, "3.90")])
+    seen, compute = [], clean.clean_readings
+    monkeypatch.setattr(clean, "clean_readings", lambda rows, **options: seen.append(rows.count()) or compute(rows, **options))
+    assert publish.refresh_clean_table(spark, table, old.unionByName(late), late).count() == 301
+    assert seen[0] < 30
+
+
 def test_every_bucket_of_the_clustered_table_reads_in_order(spark):
     rows = [(i, i % 40, (i * 37) % 1000, "20.00", A, "3.90") for i in range(2000)]
     table = f"{scratch_database(spark)}.clustered"
